@@ -60,4 +60,4 @@ def contains_ignore_case(c: Column | str, needle: Column | str) -> Column:
     """Case-insensitive containment that also folds accented capitals; null gives false."""
     hay = F.lower(col_of(c))
     pat = F.lower(col_of(needle))
-    return F.coalesce(F.locate(pat, hay) > 0, F.lit(False))
+    return F.coalesce(hay.contains(pat), F.lit(False))
