@@ -76,19 +76,19 @@ def sheet_targets(rows: DataFrame, specs: DataFrame, rules: LayoutRules = RULES)
     )
 
 
-def _first_row(cond: Column) -> Column:
-    return F.min(F.when(cond, F.struct(F.col("row_idx").alias("row_idx"), F.col("cells").alias("cells"))))
-
-
 def locate_wide(rows: DataFrame, targets: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     """For wide-layout targets with a header: header, period and value rows of each spec-sheet.
 
-    Columns: spec_id, layout, path, sheet, header_row, last_row, header_cells, period_cells,
-    block_end (quarters), n_markers, n_block_rows, value_row, value_cells, match
-    (``label``/``code``, null when no row qualifies), plus the spec's metadata.
+    Columns: the spec's keys and metadata, header_row, last_row, block_end (quarters),
+    n_markers, value_row, match (``label``/``code``, null when no row qualifies), and the
+    cells of the header, period and value rows.
+
+    Row positions are found with an integer-only aggregate (hash-aggregated, combined
+    map-side); only then are the two or three rows each spec-sheet needs fetched with a
+    join on (path, sheet, row_idx), so no cell arrays travel through the aggregation.
     """
     wide = targets.where(F.col("layout").isin(QUARTERS_ACROSS, MONTHS_ACROSS) & F.col("header_row").isNotNull())
-    joined = rows.join(wide, ["path", "sheet"])
+    joined = rows.select("path", "sheet", "row_idx", "cells").join(wide, ["path", "sheet"])
     h, r = F.col("header_row"), F.col("row_idx")
     c0 = strip(cell(0))
     is_q = F.col("layout") == QUARTERS_ACROSS
@@ -97,21 +97,19 @@ def locate_wide(rows: DataFrame, targets: DataFrame, rules: LayoutRules = RULES)
     label_row = code_row & contains_ignore_case(strip(cell(1)), F.col("row_label"))
     month_row = ~is_q & (r > h + 1) & (c0 == F.col("row_label"))
     keys = ["spec_id", "layout", "path", "sheet", "header_row", "last_row", "row_code", "row_label", *META]
-    agg = joined.groupBy(*keys).agg(
-        F.first(F.when(r == h, F.col("cells")), ignorenulls=True).alias("header_cells"),
-        F.first(F.when(r == h + 1, F.col("cells")), ignorenulls=True).alias("period_cells"),
+    positions = joined.groupBy(*keys).agg(
         F.min(F.when(marker_after, r)).alias("__marker"),
         F.count_distinct(F.when(marker_after, r)).alias("n_markers"),
-        _first_row(label_row).alias("__label"),
-        _first_row(code_row).alias("__code"),
-        _first_row(month_row).alias("__month"),
+        F.min(F.when(label_row, r)).alias("__label"),
+        F.min(F.when(code_row, r)).alias("__code"),
+        F.min(F.when(month_row, r)).alias("__month"),
     )
     block_end = F.when(is_q, F.coalesce(F.col("__marker"), F.col("last_row") + 1))
 
     def in_block(candidate: str) -> Column:
-        return F.coalesce(F.col(f"{candidate}.row_idx") < F.col("block_end"), F.lit(False))
+        return F.coalesce(F.col(candidate) < F.col("block_end"), F.lit(False))
 
-    chosen = (
+    value_row = (
         F.when(~is_q, F.col("__month"))
         .when(in_block("__label"), F.col("__label"))
         .when(in_block("__code"), F.col("__code"))
@@ -121,20 +119,35 @@ def locate_wide(rows: DataFrame, targets: DataFrame, rules: LayoutRules = RULES)
         .when(is_q & in_block("__label"), F.lit("label"))
         .when(is_q & in_block("__code"), F.lit("code"))
     )
-    return (
-        agg.withColumn("block_end", block_end)
-        .withColumn("__chosen", chosen)
-        .select(
-            *keys,
-            "header_cells",
-            "period_cells",
-            "block_end",
-            "n_markers",
-            F.col("__chosen.row_idx").alias("value_row"),
-            F.col("__chosen.cells").alias("value_cells"),
-            match.alias("match"),
+    found = (
+        positions.withColumn("block_end", block_end)
+        .withColumn("value_row", value_row)
+        .withColumn("match", match)
+        .select(*keys, "block_end", "n_markers", "value_row", "match")
+    )
+    wanted = found.select(
+        "spec_id",
+        "path",
+        "sheet",
+        F.explode(
+            F.array(
+                F.struct(F.lit("header").alias("role"), F.col("header_row").alias("row_idx")),
+                F.struct(F.lit("period").alias("role"), (F.col("header_row") + 1).alias("row_idx")),
+                F.struct(F.lit("value").alias("role"), F.col("value_row").alias("row_idx")),
+            )
+        ).alias("__pick"),
+    ).select("spec_id", "path", "sheet", "__pick.role", "__pick.row_idx").where(F.col("row_idx").isNotNull())
+    fetched = (
+        wanted.join(rows.select("path", "sheet", "row_idx", "cells"), ["path", "sheet", "row_idx"])
+        .groupBy("spec_id", "path", "sheet")
+        .agg(
+            *[
+                F.first(F.when(F.col("role") == role, F.col("cells")), ignorenulls=True).alias(f"{role}_cells")
+                for role in ("header", "period", "value")
+            ]
         )
     )
+    return found.join(fetched, ["spec_id", "path", "sheet"], "left")
 
 
 def header_positions(df: DataFrame, keys: list[str]) -> DataFrame:
