@@ -36,15 +36,14 @@ def describe_values(df: DataFrame, column: str = "value", probabilities=QUARTILE
     """count, mean, sample std, min, exact linearly interpolated quartiles, max of a column.
 
     For n sorted values x0..x(n-1) and h = (n-1)p the p-quantile is
-    x(floor h) + (h - floor h) * (x(floor h + 1) - x(floor h)).
+    x(floor h) + (h - floor h) * (x(floor h + 1) - x(floor h)).  n enters the plan as a
+    scalar subquery; the values at the needed ranks are picked from running totals over
+    the distinct values.
     """
     vals = _values(df, column)
-    moments = _moments(vals)
+    n = vals.select(F.count(F.lit(1))).scalar()
     weighted = vals.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
     cum = with_running_total(weighted, [F.col("v").asc()], "w", "upto")
-    # Attach n (a one-row aggregate, broadcast) to every distinct value.
-    n = moments.select(F.col("count").alias("n"), F.lit(1).alias("__one"))
-    ranks = cum.withColumn("__one", F.lit(1)).join(F.broadcast(n), "__one")
     first_rank = F.col("upto") - F.col("w")  # 0-based rank of the value's first copy
     last_rank = F.col("upto") - 1
 
@@ -52,28 +51,17 @@ def describe_values(df: DataFrame, column: str = "value", probabilities=QUARTILE
         return F.max(F.when((first_rank <= k) & (k <= last_rank), F.col("v")))
 
     picks = []
-    for i, p in enumerate(probabilities):
-        h = (F.col("n") - 1) * F.lit(p)
+    for p in probabilities:
+        h = (n - 1) * F.lit(p)
         lo = F.floor(h)
-        hi = F.least(lo + 1, F.col("n") - 1)
-        picks += [
-            F.first(h, ignorenulls=True).alias(f"__h{i}"),
-            F.first(lo, ignorenulls=True).alias(f"__lo{i}"),
-            value_at(lo).alias(f"__a{i}"),
-            value_at(hi).alias(f"__b{i}"),
-        ]
-    at_ranks = ranks.agg(*picks)
-    quantiles = [
-        (F.col(f"__a{i}") + (F.col(f"__h{i}") - F.col(f"__lo{i}")) * (F.col(f"__b{i}") - F.col(f"__a{i}"))).alias(
-            f"q{int(p * 100)}"
-        )
-        for i, p in enumerate(probabilities)
-    ]
-    both = moments.withColumn("__one", F.lit(1)).join(
-        F.broadcast(at_ranks.select(*quantiles).withColumn("__one", F.lit(1))), "__one", "left"
-    )
-    return both.select(
-        F.col("count").cast("long"), "mean", "std", "min", *[f"q{int(p * 100)}" for p in probabilities], "max"
+        hi = F.least(lo + 1, n - 1)
+        a, b = value_at(lo), value_at(hi)
+        picks.append((a + (F.max(h) - F.max(lo)) * (b - a)).alias(f"q{int(p * 100)}"))
+    at_ranks = cum.agg(*picks)
+    quantiles = [at_ranks.select(f"q{int(p * 100)}").scalar().alias(f"q{int(p * 100)}") for p in probabilities]
+    moments = _moments(vals)
+    return moments.select(
+        F.col("count").cast("long"), "mean", "std", "min", *quantiles, "max"
     )
 
 
