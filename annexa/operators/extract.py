@@ -342,7 +342,11 @@ def build_indicators(rows: DataFrame, specs: DataFrame, rules: LayoutRules = RUL
     names and drops null values.  Sheets failing the layout check contribute nothing.
     """
     targets = sheet_targets(rows, specs, rules)
-    located = locate_wide(rows, targets, rules)
+    return build_from(rows, targets, locate_wide(rows, targets, rules), rules)
+
+
+def build_from(rows: DataFrame, targets: DataFrame, located: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
+    """The tidy build from already computed targets and located rows (see build_indicators)."""
     parts = [
         extract_quarterly_wide(located),
         extract_monthly_wide(located),

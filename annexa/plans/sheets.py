@@ -125,14 +125,20 @@ def run_build(rows: DataFrame, specs: DataFrame, out: str, strict: bool = False)
     """
     spark = rows.sparkSession
     s = spec_sheets(rows, specs)
-    failures = X.layout_check(s.targets, s.located).where(F.col("status") != "ok")
     if strict:
-        bad = failures.limit(20).collect()
+        bad = X.layout_check(s.targets, s.located).where(F.col("status") != "ok").limit(20).collect()
         if bad:
             listed = ", ".join(f"{r.path}!{r.sheet} (spec {r.spec_id}: {r.status})" for r in bad)
             raise LayoutError(f"spec'd sheets failing the layout check: {listed}")
+    # Targets and located rows are small (a few rows per spec'd sheet); writing them once
+    # cuts the lineage so the failure report and the build do not rescan the sheet rows.
+    s.targets.write.mode("overwrite").parquet(f"{out}/targets")
+    targets = spark.read.parquet(f"{out}/targets")
+    s.located.write.mode("overwrite").parquet(f"{out}/located")
+    located = spark.read.parquet(f"{out}/located")
+    failures = X.layout_check(targets, located).where(F.col("status") != "ok")
     failures.write.mode("overwrite").parquet(f"{out}/layout_failures")
-    built = X.build_indicators(s.rows, specs)
+    built = X.build_from(s.rows, targets, located)
     built.write.mode("overwrite").parquet(f"{out}/tidy_parquet")
     tidy = spark.read.parquet(f"{out}/tidy_parquet")
     write_csv(tidy.select(*TIDY_HEADER), f"{out}/tidy_csv")
@@ -163,7 +169,7 @@ def built_yearly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extraction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = load_spec_sheets(spark, tables_dir)
     checks = X.layout_check(s.targets, s.located)
-    built = X.build_indicators(s.rows, s.specs)
+    built = X.build_from(s.rows, s.targets, s.located)
     return X.extraction_summary(s.specs, s.targets, checks, built)
 
 

@@ -279,3 +279,19 @@ def test_merge_is_order_free_and_idempotent(t1):
 
     assert rows(once) == rows(other) == rows(twice)
     assert all(r["loaded_at"] == dt.datetime(2025, 1, 1) for r in once.collect())
+
+
+def test_strict_build_fails_before_writing(spark, tmp_path):
+    import os
+
+    from annexa.plans.sheets import LayoutError, run_build
+
+    grid = [list(r) for r in G1]
+    grid[5][0] = grid[6][0] = "AN113"
+    out = str(tmp_path / "build")
+    with pytest.raises(LayoutError):
+        run_build(sheet(spark, grid, name="Cuadro 5"), specs_df(spark, [Q_SPEC]), out, strict=True)
+    assert not os.path.exists(out)
+    result = run_build(sheet(spark, G1, name="Cuadro 5"), specs_df(spark, [Q_SPEC]), out, strict=True)
+    assert result.tidy.count() == 7 and result.failures.count() == 0
+    assert spark.read.text(f"{out}/tidy_csv").count() == 8
