@@ -255,3 +255,62 @@ def series_gaps(df: DataFrame) -> DataFrame:
         F.when(F.col("frequency") == "trimestral", F.last_day("month")).otherwise(F.col("month")).alias("date"),
     )
     return expected.join(present, ["indicator", "frequency", "date"], "left_anti")
+
+
+def revision_summary(df: DataFrame) -> DataFrame:
+    """Per indicator, how much periods moved between their first and latest landing.
+
+    For each (date, indicator) with a non-null date the first landing is the row with the
+    smallest (loaded_at, line_no) and the latest the largest; a period is revised when
+    both values are non-null and differ.  One row per indicator with at least one period
+    landed more than once: periods, periods_relanded, periods_revised, and the mean and
+    largest absolute revision (latest minus first) over revised periods.
+    """
+    order = F.struct("loaded_at", "line_no")
+    per_period = (
+        df.where(F.col("date").isNotNull())
+        .select("date", "indicator", "loaded_at", "line_no", nan_to_null("value").alias("value"))
+        .groupBy("indicator", "date")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min_by("value", order).alias("first_value"),
+            F.max_by("value", order).alias("latest_value"),
+        )
+    )
+    change = F.abs(F.col("latest_value") - F.col("first_value"))
+    revised = F.col("first_value").isNotNull() & F.col("latest_value").isNotNull() & (change > 0)
+    return (
+        per_period.groupBy("indicator")
+        .agg(
+            F.count(F.lit(1)).alias("periods"),
+            F.count_if(F.col("n") > 1).alias("periods_relanded"),
+            F.count_if(revised).alias("periods_revised"),
+            F.avg(F.when(revised, change)).alias("mean_abs_revision"),
+            F.max(F.when(revised, change)).alias("max_abs_revision"),
+        )
+        .where(F.col("periods_relanded") > 0)
+    )
+
+
+def series_coverage(df: DataFrame) -> DataFrame:
+    """Per series (indicator, lower-cased frequency): span, expected on-grid periods, periods
+    present and the share present - the summary side of ``series_gaps``."""
+    f = F.lower("frequency")
+    on_grid = F.when(f == "mensual", is_month_start("date")).when(f == "trimestral", is_quarter_end("date"))
+    present = (
+        df.where(F.col("date").isNotNull() & nan_to_null("value").isNotNull())
+        .select("indicator", f.alias("frequency"), "date", on_grid.alias("__grid"))
+        .where(F.coalesce(F.col("__grid"), F.lit(False)))
+        .groupBy("indicator", "frequency", "date")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    spans = present.groupBy("indicator", "frequency").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("present")
+    )
+    months = F.months_between(F.trunc("last_date", "month"), F.trunc("first_date", "month")).cast("long")
+    expected = F.when(F.col("frequency") == "mensual", months + 1).otherwise(F.floor(months / 3) + 1)
+    return spans.select(
+        "indicator", "frequency", "first_date", "last_date",
+        expected.cast("long").alias("expected"), F.col("present").cast("long"),
+        (F.col("present") / expected).alias("coverage"),
+    )

@@ -130,6 +130,33 @@ SELECT e.indicator, e.frequency, e.date FROM expected e
 ANTI JOIN present p ON e.indicator = p.indicator AND e.frequency = p.frequency AND e.date = p.date
 """
 
+REVISION_SUMMARY_SQL = f"""
+WITH p AS (
+  SELECT indicator, date, count(*) AS n,
+         arg_min(value, (loaded_at, line_no)) AS first_value, arg_max(value, (loaded_at, line_no)) AS latest_value
+  FROM {NAN_SAFE_OBS} WHERE date IS NOT NULL GROUP BY indicator, date)
+SELECT indicator, count(*) AS periods, count(*) FILTER (WHERE n > 1) AS periods_relanded,
+       count(*) FILTER (WHERE abs(latest_value - first_value) > 0) AS periods_revised,
+       avg(abs(latest_value - first_value)) FILTER (WHERE abs(latest_value - first_value) > 0) AS mean_abs_revision,
+       max(abs(latest_value - first_value)) FILTER (WHERE abs(latest_value - first_value) > 0) AS max_abs_revision
+FROM p GROUP BY indicator HAVING count(*) FILTER (WHERE n > 1) > 0
+"""
+
+SERIES_COVERAGE_SQL = f"""
+WITH present AS (
+  SELECT DISTINCT indicator, lower(frequency) AS frequency, date FROM {NAN_SAFE_OBS}
+  WHERE date IS NOT NULL AND value IS NOT NULL AND (
+    (lower(frequency) = 'mensual' AND day(date) = 1)
+    OR (lower(frequency) = 'trimestral' AND month(date) % 3 = 0 AND date = last_day(date)))),
+s AS (SELECT indicator, frequency, min(date) AS first_date, max(date) AS last_date, count(*) AS present
+      FROM present GROUP BY 1, 2),
+e AS (SELECT *, (year(last_date) - year(first_date)) * 12 + month(last_date) - month(first_date) AS m FROM s)
+SELECT indicator, frequency, first_date, last_date,
+       CASE WHEN frequency = 'mensual' THEN m + 1 ELSE m // 3 + 1 END AS expected, present,
+       present / (CASE WHEN frequency = 'mensual' THEN m + 1 ELSE m // 3 + 1 END) AS coverage
+FROM e
+"""
+
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality job: seven checks over the tidy table, also written as ``check: value`` lines."""
@@ -202,3 +229,13 @@ def date_anchor_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.series_gaps(tables.observations(spark, tables_dir))
+
+
+def revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per indicator: periods relanded and revised, and the size of the revisions."""
+    return Q.revision_summary(tables.observations(spark, tables_dir))
+
+
+def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: span, expected and present periods, share present."""
+    return Q.series_coverage(tables.observations(spark, tables_dir))

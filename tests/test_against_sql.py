@@ -20,6 +20,8 @@ CASES = [
     (audit.indicator_metadata_variants, audit.INDICATOR_METADATA_VARIANTS_SQL),
     (audit.series_gaps, audit.SERIES_GAPS_SQL),
     (audit.date_anchor_check, audit.DATE_ANCHOR_CHECK_SQL),
+    (audit.revision_summary, audit.REVISION_SUMMARY_SQL),
+    (audit.series_coverage, audit.SERIES_COVERAGE_SQL),
     (dashboard.describe_values, dashboard.DESCRIBE_VALUES_SQL),
     (dashboard.indicator_catalog, dashboard.INDICATOR_CATALOG_SQL),
     (dashboard.yearly_mean, dashboard.YEARLY_MEAN_SQL),
