@@ -229,8 +229,9 @@ def extract_quarterly_long(rows: DataFrame, targets: DataFrame, rules: LayoutRul
     data = (
         rows.join(sheets, ["path", "sheet"])
         .where(F.col("row_idx") >= F.col("header_row") + 2)
-        .dropDuplicates(["path", "sheet", "row_idx"])
-        .select("path", "sheet", "row_idx", "cells", integer_part(cell(1)).alias("year_number"))
+        .select("path", "sheet", "row_idx", "cells")
+        .distinct()
+        .withColumn("year_number", integer_part(cell(1)))
     )
     filled = fill_down(data, ["path", "sheet"], "row_idx", "year_number", "year")
     periods = filled.withColumn("quarter", quarter_number(cell(2))).where(

@@ -70,8 +70,13 @@ def header_test(layout: str, rules: LayoutRules = RULES) -> Column:
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """One row per (path, sheet, row_idx); copies of a row are identical, so any one is kept."""
-    return rows.dropDuplicates(["path", "sheet", "row_idx"])
+    """Exact repeated rows counted once.
+
+    Deduplicating on every column (copies of a row are identical) needs no aggregation
+    buffer, so Spark hash-aggregates it; keeping one ``cells`` per key instead would force
+    a sort-based aggregate over the whole table.
+    """
+    return rows.select("path", "sheet", "row_idx", "cells").distinct()
 
 
 def header_rows(rows: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
@@ -84,7 +89,7 @@ def header_rows(rows: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     passing = (
         rows.select("path", "sheet", "row_idx", *flags)
         .where(" OR ".join(LAYOUTS))
-        .dropDuplicates(["path", "sheet", "row_idx"])
+        .distinct()
     )
     per_layout = passing.select(
         "path",
@@ -122,7 +127,7 @@ def sheet_preview(rows: DataFrame, max_rows: int = 120, min_cells: int = 3, show
         rows.where(F.col("row_idx") < max_rows)
         .withColumn("n_nonnull", F.size(F.array_compact("cells")))
         .where(F.col("n_nonnull") >= min_cells)
-        .dropDuplicates(["path", "sheet", "row_idx"])
+        .distinct()
     )
     rank = F.row_number().over(Window.partitionBy(*SHEET_KEY).orderBy("row_idx"))
     return (
