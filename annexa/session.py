@@ -43,8 +43,9 @@ def build_session(master: str | None = None, app_name: str = "annexa",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Uses the session's ``spark.checkpoint.dir``; when unset, registers a private
-    folder so that local runs and tests work the same way.
+    Uses the session's ``spark.checkpoint.dir``; when unset in local mode (a laptop or a
+    test), registers a private folder so that local runs work the same way.  On a cluster
+    the setting is required, since a machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="annexa-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

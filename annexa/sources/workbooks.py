@@ -3,9 +3,9 @@
 The landing folder is a table of files ``(path, modified_at, length, content)`` - what
 ``spark.read.format("binaryFile")`` returns for a folder (:func:`read_landing_folder`).
 A workbook cannot be split, so parallelism comes from the number of files: each task
-decodes the files of its partition with :mod:`annexa.sources.xlsx` and streams Arrow
-batches of sheet rows out.  Files are spread over tasks by a hash of their path, and
-Arrow input batches are kept small so that a task holds few file contents at once.
+decodes the files of its input split with :mod:`annexa.sources.xlsx` and streams Arrow
+batches of sheet rows out.  Arrow input batches are kept small so that a task holds few
+file contents at once.
 """
 
 from __future__ import annotations
@@ -106,16 +106,16 @@ def _decode_batches(batches, schema: pa.Schema, chunk: int = 20_000):
         yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
 
-def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:
+def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode every file into file statuses, sheets and sheet rows (see DECODED_SCHEMA).
 
+    Files are decoded in the tasks that read them: scans already split their input by
+    bytes (``spark.sql.files.maxPartitionBytes``), so file contents are never shuffled.
     Run the action under :func:`arrow_batch_rows` (as :func:`write_decoded` does) so that
     a task holds only a few file contents at a time.
     """
-    n = partitions or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = to_arrow_schema(DECODED_SCHEMA)
-    spread = files.select("path", "content").repartition(n, "path")
-    return spread.mapInArrow(lambda it: _decode_batches(it, schema), DECODED_SCHEMA)
+    return files.select("path", "content").mapInArrow(lambda it: _decode_batches(it, schema), DECODED_SCHEMA)
 
 
 def write_decoded(files: DataFrame, out: str) -> DataFrame:
