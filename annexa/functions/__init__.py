@@ -4,11 +4,13 @@ from annexa.functions.files import base_name, content_sha256, glob_to_regex, iso
 from annexa.functions.periods import (
     MONTH_LABELS,
     QUARTER_LABELS,
+    coerce_date,
     is_month_start,
     is_quarter_end,
     month_number,
     month_start,
     period_date,
+    period_label,
     quarter_end,
     quarter_number,
 )
@@ -29,6 +31,7 @@ __all__ = [
     "QUARTER_LABELS",
     "WHITESPACE_CLASS",
     "base_name",
+    "coerce_date",
     "contains_ignore_case",
     "content_sha256",
     "glob_to_regex",
@@ -42,6 +45,7 @@ __all__ = [
     "name_matches",
     "nan_to_null",
     "period_date",
+    "period_label",
     "quarter_end",
     "quarter_number",
     "strip",

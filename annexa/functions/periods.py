@@ -68,3 +68,13 @@ def is_quarter_end(d: Column | str) -> Column:
 
 def is_month_start(d: Column | str) -> Column:
     return F.dayofmonth(col_of(d)) == 1
+
+
+def period_label(year: Column | str, quarter: Column | str) -> Column:
+    """``2005Q1`` from a year and a quarter, both truncated to integers."""
+    return F.concat(col_of(year).cast("int").cast("string"), F.lit("Q"), col_of(quarter).cast("int").cast("string"))
+
+
+def coerce_date(c: Column | str) -> Column:
+    """A date, or a text holding one (``YYYY-MM-DD``, optionally with a time), else null."""
+    return F.to_date(col_of(c).try_cast("timestamp"))

@@ -48,6 +48,19 @@ def _zero(c: Column) -> Column:
     return F.coalesce(c, F.lit(0)).cast("long")
 
 
+def dataset_summary(df: DataFrame) -> DataFrame:
+    """Row count, distinct indicators and first and last date of a tidy table."""
+    per_indicator = df.groupBy("indicator").agg(
+        F.count(F.lit(1)).alias("n"), F.min("date").alias("lo"), F.max("date").alias("hi")
+    )
+    return per_indicator.agg(
+        _zero(F.sum("n")).alias("rows"),
+        F.count(F.lit(1)).cast("long").alias("n_indicators"),
+        F.min("lo").alias("min_date"),
+        F.max("hi").alias("max_date"),
+    )
+
+
 def quality_by_indicator(df: DataFrame) -> DataFrame:
     """The seven quality checks per indicator (n_indicators is left out: it is 1)."""
     return key_counts(df).groupBy("indicator").agg(

@@ -69,6 +69,11 @@ def header_test(layout: str, rules: LayoutRules = RULES) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
+def name_columns(rows: DataFrame, positions: dict[str, int], keep=("path", "sheet", "row_idx")) -> DataFrame:
+    """Cells taken by 0-based position and named, e.g. ``{"year": 1, "quarter": 2}``."""
+    return rows.select(*keep, *[cell(i).alias(name) for name, i in positions.items()])
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Exact repeated rows counted once.
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from annexa.functions.text import nan_to_null, strip
+from annexa.functions.periods import coerce_date
+from annexa.functions.text import nan_to_null, strip, to_number
 
 TIDY_COLUMNS = ("date", "value", "indicator", "source", "unit", "frequency")
 
@@ -31,6 +32,44 @@ TIDY_SCHEMA = T.StructType(
 UPSERT_COLUMNS = ("date", "indicator", "value", "source", "unit", "frequency", "loaded_at", "line_no")
 
 
+def to_tidy(df: DataFrame, date: Column | str, value: Column | str, indicator, source, unit,
+            frequency) -> DataFrame:
+    """The tidy schema from any frame: metadata given as texts or Columns (so one job can
+    carry many series), the date and value coerced, rows without a date dropped and rows
+    without a value kept."""
+
+    def as_col(x) -> Column:
+        return x if isinstance(x, Column) else (F.col(x) if x in df.columns else F.lit(x))
+
+    out = df.select(
+        coerce_date(as_col(date)).alias("date"),
+        to_number(as_col(value).cast("string")).alias("value"),
+        as_col(indicator).cast("string").alias("indicator"),
+        as_col(source).cast("string").alias("source"),
+        as_col(unit).cast("string").alias("unit"),
+        as_col(frequency).cast("string").alias("frequency"),
+    )
+    return out.where(F.col("date").isNotNull())
+
+
+def drop_incomplete(df: DataFrame, columns) -> DataFrame:
+    """Rows with a value (NaN counting as missing) in every listed column."""
+    cond = F.lit(True)
+    for c in columns:
+        x = F.col(c)
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            x = nan_to_null(x)
+        cond = cond & x.isNotNull()
+    return df.where(cond)
+
+
+def sort_rows(df: DataFrame, columns, ascending=True) -> DataFrame:
+    """Sort by several columns, each ascending or descending, nulls last."""
+    flags = ascending if isinstance(ascending, (list, tuple)) else [ascending] * len(columns)
+    order = [F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last() for c, up in zip(columns, flags)]
+    return df.orderBy(*order)
+
+
 def clean_observations(df: DataFrame) -> DataFrame:
     """Strip indicator names and drop rows without a date or a value (NaN counts as missing)."""
     return df.withColumn("indicator", strip("indicator")).where(

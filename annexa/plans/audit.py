@@ -9,9 +9,9 @@ state the same results in plain SQL over the tables, for checking.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from annexa.operators import quality as Q
+from annexa.operators.tidy import sort_rows
 from annexa.plans.sql_common import NAN_SAFE_OBS, strip_sql
 from annexa.session import run_folder
 from annexa.sources import tables
@@ -188,7 +188,7 @@ def write_duplicate_report(tidy: DataFrame, out: str) -> DataFrame:
     """Write the duplicates job's three outputs under ``out`` and return the member rows."""
     spark = tidy.sparkSession
     members = Q.duplicate_rows(tidy)
-    ordered = members.orderBy(F.col("indicator").asc_nulls_last(), F.col("date").asc_nulls_last())
+    ordered = sort_rows(members, ["indicator", "date"])
     write_csv(ordered, f"{out}/duplicates_rows")
     Q.duplicates_by_indicator(tidy).write.mode("overwrite").parquet(f"{out}/duplicates_by_indicator")
     Q.duplicate_conflicts(tidy).write.mode("overwrite").parquet(f"{out}/duplicate_conflicts")

@@ -16,10 +16,6 @@ from annexa.sources import workbooks as WB
 from annexa.sources.csv_files import read_csv, write_csv
 
 
-class NoInputFiles(RuntimeError):
-    """Raised when no raw file matches the workbook glob."""
-
-
 MANIFEST_CHANGES_SQL = """
 WITH cur AS (SELECT path, lower(sha256(content)) AS current_sha256, octet_length(content) AS current_size
              FROM workbook_files WHERE contains(regexp_replace(path, '^.*/', ''), '.xls')),
@@ -54,7 +50,7 @@ def write_manifest(files: DataFrame, out: str, ingested_at: str | None = None,
     spark = files.sparkSession
     manifest = FO.file_manifest(files, glob, ingested_at or FO.run_time_text())
     if manifest.isEmpty():
-        raise NoInputFiles(f"no raw file matches {glob!r}")
+        raise WB.NoInputFiles(f"no raw file matches {glob!r}")
     write_csv(manifest, out)
     return read_csv(spark, out, manifest.schema)
 

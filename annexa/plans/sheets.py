@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annexa.operators import extract as X
+from annexa.operators import quality as Q
 from annexa.operators import sheets as SH
 from annexa.operators import summaries as S
 from annexa.session import run_folder
@@ -142,12 +143,7 @@ def run_build(rows: DataFrame, specs: DataFrame, out: str, strict: bool = False)
     built.write.mode("overwrite").parquet(f"{out}/tidy_parquet")
     tidy = spark.read.parquet(f"{out}/tidy_parquet")
     write_csv(tidy.select(*TIDY_HEADER), f"{out}/tidy_csv")
-    summary = tidy.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("indicator").alias("n_indicators"),
-        F.min("date").alias("min_date"),
-        F.max("date").alias("max_date"),
-    )
+    summary = Q.dataset_summary(tidy)
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     return BuildResult(tidy, spark.read.parquet(f"{out}/layout_failures"), spark.read.parquet(f"{out}/summary"))
 

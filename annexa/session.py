@@ -7,7 +7,6 @@ session has none (a laptop or a test) is a private folder created and registered
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,14 +66,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     root = spark.conf.get("spark.annexa.outputDir", None) or f"{checkpoint_root(spark).rstrip('/')}/annexa-runs"
     return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
-
-def local_path(uri: str) -> str | None:
-    """The local file-system path of a ``file:`` URI or plain path, else None."""
-    if uri.startswith("file:"):
-        rest = uri[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)

@@ -71,6 +71,21 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> Da
     return files.load(folder).select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
 
 
+class NoInputFiles(RuntimeError):
+    """Raised when no raw file matches the workbook glob."""
+
+
+def scan_raw_files(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DataFrame:
+    """The files of a landing folder whose names match ``glob``, failing when there are none.
+
+    Spark's file listing skips empty files and names starting with ``_`` or ``.``.
+    """
+    files = read_landing_folder(spark, folder, glob)
+    if files.select("path").isEmpty():
+        raise NoInputFiles(f"no file under {folder} matches {glob!r}")
+    return files
+
+
 def matching_files(files: DataFrame, glob: str = WORKBOOK_GLOB) -> DataFrame:
     """Files whose base name matches ``glob`` (case-sensitive)."""
     return files.where(name_matches("path", glob))
