@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from annexa.functions.periods import month_number, period_date, quarter_number
 from annexa.functions.text import contains_ignore_case, integer_part, is_numeric, strip, to_number
+from annexa.sources.tables import spread
 from annexa.operators.sheets import (
     LAYOUTS,
     MONTHS_ACROSS,
@@ -56,7 +57,7 @@ def spec_sheet_names(specs: DataFrame) -> list[str]:
 
 def spec_rows(rows: DataFrame, specs: DataFrame) -> DataFrame:
     """Sheet rows of the sheets some spec names (filter pushed into the scan)."""
-    return rows.where(F.col("sheet").isin(spec_sheet_names(specs)))
+    return spread(rows.where(F.col("sheet").isin(spec_sheet_names(specs))))
 
 
 def sheet_targets(rows: DataFrame, specs: DataFrame, rules: LayoutRules = RULES) -> DataFrame:

@@ -60,11 +60,13 @@ def with_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
 
 
 def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str,
-                       num_partitions: int | None = None) -> DataFrame:
+                       num_partitions: int | None = None, total_name: str | None = None) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over all rows up to and including this one in ``order``.
 
     Inside each range partition the cumulative sum is taken over Arrow batches with numpy,
     carried across batches of the same partition; partition totals supply the offsets.
+    With ``total_name``, every row also carries the grand total, taken from the same
+    per-partition table.
     """
     n = _partitions(df, num_partitions)
     ranged = (
@@ -87,5 +89,8 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name
             yield pa.RecordBatch.from_arrays(batch.columns + [pa.array(sums, pa.int64())], schema=out_schema_arrow)
 
     local = ranged.mapInArrow(cumulative, out_schema)
-    result = local.join(F.broadcast(_offsets(sizes)), _PART)
+    offsets = _offsets(sizes)
+    if total_name:
+        offsets = offsets.withColumn(total_name, F.sum(_SIZE).over(Window.partitionBy()))
+    result = local.join(F.broadcast(offsets), _PART)
     return result.withColumn(name, F.col(name) + F.col(_OFFSET)).drop(_PART, _SIZE, _OFFSET)

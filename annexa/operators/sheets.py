@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annexa.functions.text import is_numeric, strip
+from annexa.sources.tables import spread
 
 SHEET_KEY = ("path", "sheet")
 
@@ -92,7 +93,7 @@ def header_rows(rows: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     """
     flags = [header_test(lay, rules).alias(lay) for lay in LAYOUTS]
     passing = (
-        rows.select("path", "sheet", "row_idx", *flags)
+        spread(rows).select("path", "sheet", "row_idx", *flags)
         .where(" OR ".join(LAYOUTS))
         .distinct()
     )

@@ -36,32 +36,31 @@ def describe_values(df: DataFrame, column: str = "value", probabilities=QUARTILE
     """count, mean, sample std, min, exact linearly interpolated quartiles, max of a column.
 
     For n sorted values x0..x(n-1) and h = (n-1)p the p-quantile is
-    x(floor h) + (h - floor h) * (x(floor h + 1) - x(floor h)).  n enters the plan as a
-    scalar subquery; the values at the needed ranks are picked from running totals over
-    the distinct values.
+    x(floor h) + (h - floor h) * (x(floor h + 1) - x(floor h)).  The values at the needed
+    ranks are picked from running totals over the distinct values; the quartiles join the
+    one-row moments as a single scalar subquery.
     """
     vals = _values(df, column)
-    n = vals.select(F.count(F.lit(1))).scalar()
     weighted = vals.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    cum = with_running_total(weighted, [F.col("v").asc()], "w", "upto")
+    cum = with_running_total(weighted, [F.col("v").asc()], "w", "upto", total_name="n")
+    n = F.col("n")
     first_rank = F.col("upto") - F.col("w")  # 0-based rank of the value's first copy
     last_rank = F.col("upto") - 1
 
     def value_at(k: Column) -> Column:
         return F.max(F.when((first_rank <= k) & (k <= last_rank), F.col("v")))
 
+    names = [f"q{int(p * 100)}" for p in probabilities]
     picks = []
-    for p in probabilities:
+    for p, name in zip(probabilities, names):
         h = (n - 1) * F.lit(p)
         lo = F.floor(h)
         hi = F.least(lo + 1, n - 1)
         a, b = value_at(lo), value_at(hi)
-        picks.append((a + (F.max(h) - F.max(lo)) * (b - a)).alias(f"q{int(p * 100)}"))
-    at_ranks = cum.agg(*picks)
-    quantiles = [at_ranks.select(f"q{int(p * 100)}").scalar().alias(f"q{int(p * 100)}") for p in probabilities]
-    moments = _moments(vals)
-    return moments.select(
-        F.col("count").cast("long"), "mean", "std", "min", *quantiles, "max"
+        picks.append((a + (F.max(h) - F.max(lo)) * (b - a)).alias(name))
+    quartiles = cum.agg(F.struct(*picks).alias("q")).scalar()
+    return _moments(vals).select(
+        F.col("count").cast("long"), "mean", "std", "min", *[quartiles[name].alias(name) for name in names], "max"
     )
 
 

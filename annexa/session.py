@@ -13,6 +13,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Broadcast a join side only when its size was measured at run time (AQE), never from
+    # file-size estimates, which understate nested arrays; explicit hints on bounded tables
+    # (series specs, per-partition offsets, one-row aggregates) still apply.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    # Jobs build large expression trees; recording the Python call site of every Column
+    # call makes plan construction several times slower on the driver.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
