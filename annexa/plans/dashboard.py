@@ -66,6 +66,11 @@ SELECT line_no, date, value, {strip_sql('indicator')} AS indicator, source, unit
 FROM {NAN_SAFE_OBS} WHERE date IS NOT NULL AND value IS NOT NULL
 """
 
+EXPORT_TIDY_SQL = f"""
+SELECT date, value, {strip_sql('indicator')} AS indicator, source, unit, frequency
+FROM {NAN_SAFE_OBS} WHERE date IS NOT NULL AND value IS NOT NULL
+"""
+
 DEDUPE_OBSERVATIONS_SQL = f"""
 SELECT line_no, date, value, indicator, source, unit, frequency, loaded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY date, indicator ORDER BY line_no) AS rn FROM {NAN_SAFE_OBS})

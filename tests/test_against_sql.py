@@ -32,6 +32,7 @@ CASES = [
     (dashboard.dashboard_refresh, dashboard.YEARLY_MEAN_SQL),
     (dashboard.clean_observations, dashboard.CLEAN_OBSERVATIONS_SQL),
     (dashboard.dedupe_observations, dashboard.DEDUPE_OBSERVATIONS_SQL),
+    (dashboard.export_tidy, dashboard.EXPORT_TIDY_SQL),
     (dashboard.upsert_observations, dashboard.UPSERT_OBSERVATIONS_SQL),
     (sheets.header_rows, sheets_sql.HEADER_ROWS_SQL),
     (sheets.row_density, sheets_sql.ROW_DENSITY_SQL),
