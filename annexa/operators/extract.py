@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from annexa.functions.periods import month_number, period_date, quarter_number
 from annexa.functions.text import contains_ignore_case, integer_part, is_numeric, strip, to_number
+from annexa.operators.ranking import broadcast_if_small
 from annexa.sources.tables import spread
 from annexa.operators.sheets import (
     LAYOUTS,
@@ -69,8 +70,8 @@ def sheet_targets(rows: DataFrame, specs: DataFrame, rules: LayoutRules = RULES)
         *[F.min(F.when(header_test(lay, rules), F.col("row_idx"))).alias(f"__h_{lay}") for lay in LAYOUTS],
     )
     header = F.coalesce(*[F.when(F.col("layout") == lay, F.col(f"__h_{lay}")) for lay in LAYOUTS])
-    # Specs are a handful of configuration rows: broadcasting them is bounded.
-    joined = sheets.join(F.broadcast(specs), "sheet")
+    # Specs are configuration: broadcast them after checking that they are few.
+    joined = sheets.join(broadcast_if_small(specs, MAX_SPECS), "sheet")
     return joined.select(
         "spec_id", "layout", "path", "sheet", header.alias("header_row"), "last_row", "max_width",
         "row_code", "row_label", "measure_pos", *META,
