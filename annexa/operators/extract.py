@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annexa.functions.periods import month_number, period_date, quarter_number
-from annexa.functions.text import contains_ignore_case, integer_part, is_numeric, strip, to_number
+from annexa.functions.text import contains_ignore_case, is_numeric, strip, to_number
 from annexa.operators.ranking import broadcast_if_small
 from annexa.sources.tables import spread
 from annexa.operators.sheets import (
@@ -39,6 +39,7 @@ from annexa.operators.sheets import (
     cell,
     fill_down,
     header_test,
+    year_of_label,
 )
 
 EXTRACT_COLUMNS = (
@@ -152,7 +153,7 @@ def locate_wide(rows: DataFrame, targets: DataFrame, rules: LayoutRules = RULES)
     return found.join(fetched, ["spec_id", "path", "sheet"], "left")
 
 
-def header_positions(df: DataFrame, keys: list[str]) -> DataFrame:
+def header_positions(df: DataFrame, keys: list[str], rules: LayoutRules = RULES) -> DataFrame:
     """Explode a header row and the period row below it into one row per column position.
 
     Positions start after the label columns (2 for quarters, 1 for months) and run to the
@@ -174,26 +175,26 @@ def header_positions(df: DataFrame, keys: list[str]) -> DataFrame:
     return (
         exploded.withColumn("year_label", year_label)
         .withColumn("period_label", period_label)
-        .withColumn("year_number", integer_part(year_label))
+        .withColumn("year_number", year_of_label(year_label, rules))
         .withColumn("year", F.last("year_number", ignorenulls=True).over(carried))
         .withColumn("period", period)
         .withColumn("date", period_date(F.col("layout"), F.col("year"), F.col("period")))
     )
 
 
-def _spec_positions(located: DataFrame) -> DataFrame:
+def _spec_positions(located: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     found = located.where(F.col("match").isNotNull())
-    keyed = header_positions(found, ["spec_id", "path", "sheet"])
+    keyed = header_positions(found, ["spec_id", "path", "sheet"], rules)
     return keyed.withColumn("value", to_number(F.get(F.col("value_cells"), F.col("position"))))
 
 
-def extract_quarterly_wide(located: DataFrame) -> DataFrame:
+def extract_quarterly_wide(located: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     """Quarterly series from quarters-across sheets: one row per kept column position.
 
     Positions need a year, a quarter and a numeric value; when a (year, quarter) repeats
     (a provisional year label inherits the previous year) the leftmost position wins.
     """
-    rows = _spec_positions(located.where(F.col("layout") == QUARTERS_ACROSS)).where(
+    rows = _spec_positions(located.where(F.col("layout") == QUARTERS_ACROSS), rules).where(
         F.col("year").isNotNull() & F.col("period").isNotNull() & F.col("value").isNotNull()
     )
     first = Window.partitionBy("spec_id", "path", "sheet", "year", "period").orderBy("position")
@@ -201,10 +202,10 @@ def extract_quarterly_wide(located: DataFrame) -> DataFrame:
     return kept.select(*EXTRACT_COLUMNS)
 
 
-def extract_monthly_wide(located: DataFrame) -> DataFrame:
+def extract_monthly_wide(located: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     """Monthly series from months-across sheets: one row per position with a year and a month,
     the value null when the cell is not a number; repeated dates are all kept."""
-    rows = _spec_positions(located.where(F.col("layout") == MONTHS_ACROSS)).where(
+    rows = _spec_positions(located.where(F.col("layout") == MONTHS_ACROSS), rules).where(
         F.col("year").isNotNull() & F.col("period").isNotNull()
     )
     return rows.select(*EXTRACT_COLUMNS)
@@ -233,7 +234,7 @@ def extract_quarterly_long(rows: DataFrame, targets: DataFrame, rules: LayoutRul
         .where(F.col("row_idx") >= F.col("header_row") + 2)
         .select("path", "sheet", "row_idx", "cells")
         .distinct()
-        .withColumn("year_number", integer_part(cell(1)))
+        .withColumn("year_number", year_of_label(cell(1), rules))
     )
     filled = fill_down(data, ["path", "sheet"], "row_idx", "year_number", "year")
     periods = filled.withColumn("quarter", quarter_number(cell(2))).where(
@@ -351,8 +352,8 @@ def build_indicators(rows: DataFrame, specs: DataFrame, rules: LayoutRules = RUL
 def build_from(rows: DataFrame, targets: DataFrame, located: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     """The tidy build from already computed targets and located rows (see build_indicators)."""
     parts = [
-        extract_quarterly_wide(located),
-        extract_monthly_wide(located),
+        extract_quarterly_wide(located, rules),
+        extract_monthly_wide(located, rules),
         extract_quarterly_long(rows, targets, rules),
     ]
     combined = parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annexa.functions.text import is_numeric, strip
+from annexa.functions.text import integer_part, is_numeric, strip
 from annexa.sources.tables import spread
 
 SHEET_KEY = ("path", "sheet")
@@ -41,11 +41,26 @@ class LayoutRules:
     header_search_rows: int = 80
     # Periods-down sheets need at least this many columns in their widest row.
     min_periods_down_width: int = 9
+    # How a year label that is not a plain number (2024p, 2023pr) is read: "strict" takes
+    # the previous year (merged-cell fill), "leading_digits" reads its first four digits.
+    year_labels: str = "strict"
 
 
 RULES = LayoutRules()
 
 
+def year_of_label(label: Column, rules: LayoutRules = RULES) -> Column:
+    """The year a header label states: its integer part when numeric; with
+    ``year_labels="leading_digits"`` also the first four digits of labels like ``2024p``."""
+    numeric = integer_part(label)
+    if rules.year_labels == "strict":
+        return numeric
+    if rules.year_labels != "leading_digits":
+        raise ValueError(f"unknown year_labels {rules.year_labels!r}")
+    digits = F.regexp_extract(strip(label), r"^([0-9]{4})", 1)
+    return F.coalesce(numeric, F.when(digits != "", digits.cast("int")))
+
+
 def cell(i: int) -> Column:
     """Cell ``i`` of the row, null when the row is shorter."""
     return F.get(F.col("cells"), i)

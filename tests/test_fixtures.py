@@ -295,3 +295,14 @@ def test_strict_build_fails_before_writing(spark, tmp_path):
     result = run_build(sheet(spark, G1, name="Cuadro 5"), specs_df(spark, [Q_SPEC]), out, strict=True)
     assert result.tidy.count() == 7 and result.failures.count() == 0
     assert spark.read.text(f"{out}/tidy_csv").count() == 8
+
+
+def test_leading_digit_year_labels(spark):
+    from annexa.operators.sheets import LayoutRules
+
+    s = located(spark, G1, Q_SPEC, "Cuadro 5")
+    got = dates_values(X.extract_quarterly_wide(s.located, LayoutRules(year_labels="leading_digits")))
+    assert got == [
+        ("2022-03-31", 10.0), ("2022-06-30", 11.0), ("2022-12-31", 13.0), ("2023-03-31", 20.0),
+        ("2023-09-30", 22.0), ("2023-12-31", 23.0), ("2024-03-31", 30.0), ("2024-06-30", 31.0),
+    ]
