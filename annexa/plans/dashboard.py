@@ -15,7 +15,7 @@ from annexa.operators.quality import with_clean_values
 from annexa.plans.sql_common import NAN_SAFE_OBS, strip_sql
 from annexa.session import run_folder
 from annexa.sources import tables
-from annexa.sources.csv_files import TIDY_HEADER, write_csv
+from annexa.sources.csv_files import TIDY_HEADER, write_tidy_csv
 
 YEARLY_MEAN_SQL = f"""
 SELECT CAST(year(date) AS INTEGER) AS year, indicator, avg(value) AS value
@@ -156,7 +156,7 @@ def export_tidy_table(tidy: DataFrame, out: str) -> DataFrame:
     rows = tidy.select(*TIDY_HEADER)
     rows.write.mode("overwrite").parquet(f"{out}/parquet")
     written = spark.read.parquet(f"{out}/parquet")
-    write_csv(written, f"{out}/csv")
+    write_tidy_csv(written, f"{out}/csv")
     return written
 
 

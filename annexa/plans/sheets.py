@@ -15,7 +15,7 @@ from annexa.operators import sheets as SH
 from annexa.operators import summaries as S
 from annexa.session import run_folder
 from annexa.sources import tables
-from annexa.sources.csv_files import TIDY_HEADER, write_csv
+from annexa.sources.csv_files import write_tidy_csv
 
 
 class LayoutError(RuntimeError):
@@ -142,7 +142,7 @@ def run_build(rows: DataFrame, specs: DataFrame, out: str, strict: bool = False)
     built = X.build_from(s.rows, targets, located)
     built.write.mode("overwrite").parquet(f"{out}/tidy_parquet")
     tidy = spark.read.parquet(f"{out}/tidy_parquet")
-    write_csv(tidy.select(*TIDY_HEADER), f"{out}/tidy_csv")
+    write_tidy_csv(tidy, f"{out}/tidy_csv")
     summary = Q.dataset_summary(tidy)
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     return BuildResult(tidy, spark.read.parquet(f"{out}/layout_failures"), spark.read.parquet(f"{out}/summary"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from annexa.functions.text import NUMERIC_PATTERN
+from annexa.functions.text import NUMERIC_PATTERN, WHITESPACE_CLASS
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -50,6 +50,48 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def csv_field(c) -> F.Column:
+    """A value as a field of the tidy CSV dialect: empty for null; quoted (quotes doubled)
+    when it holds a comma, a quote, a line break or leading or trailing white space."""
+    text = F.col(c) if isinstance(c, str) else c
+    needs_quotes = text.rlike(f'[,"\r\n]|^{WHITESPACE_CLASS}|{WHITESPACE_CLASS}$')
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(text)
+
+
+def tidy_csv_lines(df: DataFrame) -> DataFrame:
+    """Each tidy row as one CSV line (column ``value``); dates as ``YYYY-MM-DD``."""
+    fields = []
+    for name in TIDY_HEADER:
+        dtype = df.schema[name].dataType
+        if isinstance(dtype, T.DateType):
+            fields.append(F.coalesce(F.date_format(name, "yyyy-MM-dd"), F.lit("")))
+        else:
+            fields.append(csv_field(F.col(name).cast("string")))
+    return df.select(F.concat_ws(",", *fields).alias("value"))
+
+
+def _with_header(batches, header: str):
+    schema = pa.schema([("value", pa.string())])
+    yield pa.RecordBatch.from_pydict({"value": [header]}, schema=schema)
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0)], schema=schema)
+
+
+def write_tidy_csv(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with the tidy columns as CSV files in the project's dialect.
+
+    Lines are formatted with Spark expressions; a pass over each partition's Arrow
+    batches puts the header first in every part file (an empty table still gets one).
+    """
+    lines = tidy_csv_lines(df)
+    if lines.rdd.getNumPartitions() == 0:
+        lines = lines.sparkSession.createDataFrame([], "value string").repartition(1)
+    header = ",".join(TIDY_HEADER)
+    with_header = lines.mapInArrow(lambda it: _with_header(it, header), "value string")
+    with_header.write.mode("overwrite").text(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a folder written by :func:`write_csv` with a declared schema."""
     return spark.read.schema(schema).options(**CSV_WRITE_OPTIONS).option("multiLine", "true").csv(path)
@@ -213,7 +255,9 @@ def csv_export_rejects(exports: DataFrame) -> DataFrame:
     return rejected_rows(checked_records(exports))
 
 
-def read_csv_folder_as_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV files as ``path, body`` rows, ready for :func:`read_tidy_csv`."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+def read_csv_folder_as_bodies(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """A folder of CSV files as ``path, body`` rows, ready for :func:`read_tidy_csv`.
+
+    Spark's file listing skips ``_SUCCESS`` markers and hidden checksum files."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     return files.select("path", F.decode("content", "UTF-8").alias("body"))

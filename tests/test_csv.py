@@ -59,10 +59,12 @@ def test_export_reads_back(spark, tmp_path):
         "date date, value double, indicator string, source string, unit string, frequency string",
     )
     out = str(tmp_path / "csv")
-    C.write_csv(rows, out)
+    C.write_tidy_csv(rows.repartition(3), out)
     back = C.read_tidy_csv(C.read_csv_folder_as_bodies(spark, out)).drop("path", "line_no")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
     assert C.csv_export_rejects(C.read_csv_folder_as_bodies(spark, out)).count() == 0
+    text = "\n".join(r[0] for r in spark.read.text(out).collect())
+    assert '" padded "' in text and '"with ""quotes"", commas"' in text and ",1.0E7," in text
     empty = str(tmp_path / "empty")
-    C.write_csv(rows.where(F.lit(False)), empty)
-    assert spark.read.text(empty).collect()[0][0] == HEADER
+    C.write_tidy_csv(rows.where(F.lit(False)), empty)
+    assert [r[0] for r in spark.read.text(empty).collect()] == [HEADER]
