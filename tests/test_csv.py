@@ -68,3 +68,17 @@ def test_export_reads_back(spark, tmp_path):
     empty = str(tmp_path / "empty")
     C.write_tidy_csv(rows.where(F.lit(False)), empty)
     assert [r[0] for r in spark.read.text(empty).collect()] == [HEADER]
+
+
+def test_export_law_on_tables(spark, sf001, tmp_path):
+    from annexa.operators import tidy as TD
+    from annexa.operators.quality import with_clean_values
+    from annexa.plans.dashboard import export_tidy_table
+    from annexa.sources import tables
+
+    tidy = with_clean_values(TD.clean_observations(tables.observations(spark, sf001)))
+    written = export_tidy_table(tidy, str(tmp_path / "export"))
+    back = C.read_tidy_csv(C.read_csv_folder_as_bodies(spark, str(tmp_path / "export" / "csv")))
+    assert C.csv_export_rejects(C.read_csv_folder_as_bodies(spark, str(tmp_path / "export" / "csv"))).count() == 0
+    assert back.drop("path", "line_no").exceptAll(written).count() == 0
+    assert written.exceptAll(back.drop("path", "line_no")).count() == 0
