@@ -42,6 +42,36 @@ def stream_table(spark: SparkSession, folder: str, schema: T.StructType, glob: s
     return reader.parquet(folder)
 
 
+LANDING_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
+def stream_landing_folder(spark: SparkSession, folder: str, glob: str = "*",
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Raw files landing in a folder, as ``path, modified_at, length, content``."""
+    reader = spark.readStream.format("binaryFile").schema(LANDING_SCHEMA).option("pathGlobFilter", glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.option("recursiveFileLookup", "true").load(folder)
+    return files.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+
+
+def stream_csv_folder(spark: SparkSession, folder: str, glob: str = "*.csv",
+                      files_per_batch: int | None = None) -> DataFrame:
+    """CSV files landing in a folder, one row per file: ``path, body``."""
+    reader = spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.option("recursiveFileLookup", "true").load(folder)
+    return lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+
+
 def _batch_folder(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch_id={batch_id}"
 

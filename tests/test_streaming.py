@@ -66,3 +66,33 @@ def test_file_manifest_lists_each_file_once(spark, sf001, tmp_path):
     matching = [r["path"] for r in files.where(F.col("path").contains(".xls")).select("path").collect()
                 if ".xls" in r["path"].rsplit("/", 1)[-1]]
     assert sorted(listed) == sorted(matching)
+
+
+def test_folder_streams(spark, sf001, tmp_path):
+    """Raw workbook files and CSV exports landing in folders, in two rounds."""
+    import os
+
+    land, csv_dir = tmp_path / "land", tmp_path / "csv"
+    land.mkdir()
+    csv_dir.mkdir()
+    raw = tables.workbook_files(spark, sf001).select("path", "content").collect()
+    bodies = tables.csv_exports(spark, sf001).select("path", "body").collect()
+    manifest = J.StreamPaths(str(tmp_path / "m"), str(tmp_path / "m_ck"))
+    ingest = J.StreamPaths(str(tmp_path / "c"), str(tmp_path / "c_ck"))
+    for half in (0, 1):
+        for i, r in enumerate(raw):
+            if i % 2 == half:
+                (land / os.path.basename(r["path"])).write_bytes(bytes(r["content"]))
+        for i, r in enumerate(bodies):
+            if i % 2 == half:
+                (csv_dir / os.path.basename(r["path"])).write_text(r["body"], encoding="utf-8", newline="")
+        J.run_file_manifest(J.stream_landing_folder(spark, str(land)), manifest)
+        J.run_read_tidy_csv(J.stream_csv_folder(spark, str(csv_dir)), ingest)
+    listed = sorted(os.path.basename(r["path"]) for r in J.read_batches(spark, manifest.out).collect())
+    # Spark's file listing skips empty files and names starting with "_" or ".".
+    expected = sorted(os.path.basename(r["path"]) for r in raw
+                      if ".xls" in os.path.basename(r["path"]) and len(r["content"]) > 0
+                      and not os.path.basename(r["path"]).startswith(("_", ".")))
+    assert listed == expected
+    got = J.read_batches(spark, f"{ingest.out}/rows").count()
+    assert got == C.read_tidy_csv(tables.csv_exports(spark, sf001)).count()
