@@ -14,10 +14,12 @@ A series spec names a sheet, a layout and where the series sits:
 Operators taking ``rows`` expect the sheet rows already limited to the spec'd sheets
 (:func:`spec_rows`).
 
-Plan shape: the specs table is tiny configuration; its sheet names filter the sheet rows
-at the Parquet scan.  One aggregate per (path, sheet) finds header rows and extents; one
-aggregate per (spec, path, sheet) picks the header, period and value rows.  Only those
-rows are exploded to positions, and the year fill runs inside each spec-sheet partition.
+Plan shape: the specs table is small configuration; its sheet names filter the sheet rows
+at the Parquet scan.  One aggregate per (path, sheet) finds header rows and extents; an
+integer-only aggregate per (spec, path, sheet) finds the block end and the value row; a
+join then fetches just the header, period and value rows.  Only those rows are exploded
+to column positions, and the year fill runs inside each spec-sheet partition.  Years
+written down the rows are filled in blocks, so one very long sheet spreads over tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +30,6 @@ from pyspark.sql import functions as F
 from annexa.functions.periods import month_number, period_date, quarter_number
 from annexa.functions.text import contains_ignore_case, is_numeric, strip, to_number
 from annexa.operators.ranking import broadcast_if_small
-from annexa.sources.tables import spread
 from annexa.operators.sheets import (
     LAYOUTS,
     MONTHS_ACROSS,
@@ -41,6 +42,7 @@ from annexa.operators.sheets import (
     header_test,
     year_of_label,
 )
+from annexa.sources.tables import spread
 
 EXTRACT_COLUMNS = (
     "spec_id", "path", "sheet", "position", "date", "value", "indicator", "source", "unit", "frequency",
