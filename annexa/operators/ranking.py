@@ -4,8 +4,12 @@ A window with ``orderBy`` but no ``partitionBy`` moves every row to a single par
 Instead, rows are range-partitioned on the sort key and sorted inside each partition;
 each row's position is its index inside the partition plus the number of rows in all
 earlier partitions.  Only the per-partition counts (one row per partition, a bound set
-by the partition count) are broadcast.  Both uses of the range exchange are the same
-exchange, so Spark computes the partition bounds once and reuses the shuffle output.
+by the partition count) are broadcast.
+
+The range-partitioned rows are used twice (for the partition sizes and for the ranks),
+and range bounds come from sampling, so the rows are materialized once with a reliable
+checkpoint in the session's checkpoint folder: both uses then read the same partitions,
+also after an executor is lost.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from annexa.session import checkpoint_root
+
 _PART = "__part"
 _ROW = "__row"
 _SIZE = "__size"
@@ -39,6 +45,12 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder and read back, partitions unchanged."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _offsets(sizes: DataFrame) -> DataFrame:
     # One row per partition: a proven, configuration-bounded size, safe to broadcast.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -53,7 +65,7 @@ def with_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     in an arbitrary order, as ``row_number`` would.
     """
     n = _partitions(df, num_partitions)
-    ranged = (
+    ranged = _materialized(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
@@ -77,7 +89,7 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name
     per-partition table.
     """
     n = _partitions(df, num_partitions)
-    ranged = (
+    ranged = _materialized(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
