@@ -124,11 +124,8 @@ def locate_wide(rows: DataFrame, targets: DataFrame, rules: LayoutRules = RULES)
         .when(is_q & in_block("__label"), F.lit("label"))
         .when(is_q & in_block("__code"), F.lit("code"))
     )
-    found = (
-        positions.withColumn("block_end", block_end)
-        .withColumn("value_row", value_row)
-        .withColumn("match", match)
-        .select(*keys, "block_end", "n_markers", "value_row", "match")
+    found = positions.withColumn("block_end", block_end).select(
+        *keys, "block_end", "n_markers", value_row.alias("value_row"), match.alias("match")
     )
     wanted = found.select(
         "spec_id",
@@ -174,14 +171,15 @@ def header_positions(df: DataFrame, keys: list[str], rules: LayoutRules = RULES)
     period_label = F.get(F.col("period_cells"), F.col("position"))
     carried = Window.partitionBy(*keys).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     period = F.when(is_q, quarter_number(period_label)).otherwise(month_number(period_label))
-    return (
-        exploded.withColumn("year_label", year_label)
-        .withColumn("period_label", period_label)
-        .withColumn("year_number", year_of_label(year_label, rules))
-        .withColumn("year", F.last("year_number", ignorenulls=True).over(carried))
-        .withColumn("period", period)
-        .withColumn("date", period_date(F.col("layout"), F.col("year"), F.col("period")))
+    labelled = exploded.select(
+        "*",
+        year_label.alias("year_label"),
+        period_label.alias("period_label"),
+        year_of_label(year_label, rules).alias("year_number"),
+        period.alias("period"),
     )
+    with_year = labelled.withColumn("year", F.last("year_number", ignorenulls=True).over(carried))
+    return with_year.withColumn("date", period_date(F.col("layout"), F.col("year"), F.col("period")))
 
 
 def _spec_positions(located: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
