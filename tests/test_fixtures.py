@@ -57,7 +57,7 @@ G3 = [
     [None, None, "II", "110", "111", "-", "113", "114", "118"],
     [None, "2000", "Total", "5", "5", "5", "5", "5", "5"],
     [None, None, "I", "120", "121", "122", "123", "124", "128"],
-    [None, "Fuente: DANE"],
+    [None, "Fuente: oficina de estadística"],
 ]
 
 Q_SPEC = (1, "quarters_across", "Cuadro 5", "AN112", "Otros edificios y estructuras", None,
