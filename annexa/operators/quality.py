@@ -77,8 +77,8 @@ def quality_report(df: DataFrame) -> DataFrame:
     """One row of quality checks over the whole table.
 
     no_null_date and no_null_value count null dates and values (the check names are the
-    established ones, although they count nulls); duplicate_date_indicator counts rows beyond the first of each
-    key; min_date and max_date ignore null dates.
+    established ones, although they count nulls); duplicate_date_indicator counts rows
+    beyond the first of each key; min_date and max_date ignore null dates.
     """
     per_indicator = quality_by_indicator(df)
     return per_indicator.agg(
