@@ -327,3 +327,24 @@ def series_coverage(df: DataFrame) -> DataFrame:
         expected.cast("long").alias("expected"), F.col("present").cast("long"),
         (F.col("present") / expected).alias("coverage"),
     )
+
+
+def late_landings(df: DataFrame, min_days: int = 30) -> DataFrame:
+    """Rows that landed at least ``min_days`` days after the first landing of their
+    (date, indicator) period (rows with a null date are left out): line_no, date,
+    indicator, first_loaded_at, loaded_at and delay_days.  How late relandings and
+    revisions arrive is what a streaming merge's lateness allowance must cover.
+
+    The first landing per period comes from a map-side combined aggregate matched back
+    on the key; AQE broadcasts it when small and splits a hot period when not.
+    """
+    keyed = df.where(F.col("date").isNotNull())
+    firsts = keyed.groupBy("date", "indicator").agg(F.min("loaded_at").alias("first_loaded_at"))
+    delay = (F.unix_timestamp("loaded_at") - F.unix_timestamp("first_loaded_at")) / 86400.0
+    return (
+        keyed.select("line_no", "date", "indicator", "loaded_at")
+        .join(firsts, ["date", "indicator"])
+        .withColumn("delay_days", delay)
+        .where(F.col("delay_days") >= min_days)
+        .select("line_no", "date", "indicator", "first_loaded_at", "loaded_at", "delay_days")
+    )

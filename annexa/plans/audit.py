@@ -157,6 +157,15 @@ SELECT indicator, frequency, first_date, last_date,
 FROM e
 """
 
+LATE_LANDINGS_SQL = """
+WITH f AS (SELECT date, indicator, min(loaded_at) AS first_loaded_at FROM observations
+           WHERE date IS NOT NULL GROUP BY date, indicator)
+SELECT o.line_no, o.date, o.indicator, f.first_loaded_at, o.loaded_at,
+       (epoch(o.loaded_at) - epoch(f.first_loaded_at)) / 86400.0 AS delay_days
+FROM observations o JOIN f ON o.date = f.date AND o.indicator = f.indicator
+WHERE (epoch(o.loaded_at) - epoch(f.first_loaded_at)) / 86400.0 >= 30
+"""
+
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality job: seven checks over the tidy table, also written as ``check: value`` lines."""
@@ -239,3 +248,8 @@ def revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: span, expected and present periods, share present."""
     return Q.series_coverage(tables.observations(spark, tables_dir))
+
+
+def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows landing 30 days or more after the first landing of their period."""
+    return Q.late_landings(tables.observations(spark, tables_dir))

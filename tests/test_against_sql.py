@@ -22,6 +22,7 @@ CASES = [
     (audit.date_anchor_check, audit.DATE_ANCHOR_CHECK_SQL),
     (audit.revision_summary, audit.REVISION_SUMMARY_SQL),
     (audit.series_coverage, audit.SERIES_COVERAGE_SQL),
+    (audit.late_landings, audit.LATE_LANDINGS_SQL),
     (dashboard.describe_values, dashboard.DESCRIBE_VALUES_SQL),
     (dashboard.indicator_catalog, dashboard.INDICATOR_CATALOG_SQL),
     (dashboard.yearly_mean, dashboard.YEARLY_MEAN_SQL),
