@@ -4,14 +4,13 @@ The landing folder is a table of files ``(path, modified_at, length, content)``
 ``spark.read.format("binaryFile")`` returns for a folder (:func:`read_landing_folder`).
 A workbook cannot be split, so parallelism comes from the number of files: each task
 decodes the files of its input split with :mod:`annexa.sources.xlsx` and streams Arrow
-batches of sheet rows out.  Arrow input batches are kept small so that a task holds few
-file contents at once.
+batches of sheet rows out.  Spark cuts the Arrow batches handed to Python by bytes
+(``spark.sql.execution.arrow.maxBytesPerBatch``, 64 MB by default), so a task holds
+only a few file contents at a time however many files its split has.
 """
 
 from __future__ import annotations
 
-import contextlib
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,25 +45,6 @@ INVENTORY_SCHEMA = T.StructType(
     ]
 )
 
-# Rows per Arrow batch handed to the decoder: each row carries a whole file.
-FILES_PER_BATCH = 8
-
-
-@contextlib.contextmanager
-def arrow_batch_rows(spark: SparkSession, n: int):
-    """Temporarily cap the rows per Arrow batch (restored afterwards)."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """A folder of raw files as ``path, modified_at, length, content``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
@@ -126,8 +106,6 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
     Files are decoded in the tasks that read them: scans already split their input by
     bytes (``spark.sql.files.maxPartitionBytes``), so file contents are never shuffled.
-    Run the action under :func:`arrow_batch_rows` (as :func:`write_decoded` does) so that
-    a task holds only a few file contents at a time.
     """
     schema = to_arrow_schema(DECODED_SCHEMA)
     return files.select("path", "content").mapInArrow(lambda it: _decode_batches(it, schema), DECODED_SCHEMA)
@@ -135,10 +113,8 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 def write_decoded(files: DataFrame, out: str) -> DataFrame:
     """Decode ``files`` once into a Parquet table at ``out`` and return it read back."""
-    spark = files.sparkSession
-    with arrow_batch_rows(spark, FILES_PER_BATCH):
-        decode_workbooks(files).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    decode_workbooks(files).write.mode("overwrite").parquet(out)
+    return files.sparkSession.read.parquet(out)
 
 
 def sheet_rows_of(decoded: DataFrame) -> DataFrame:
