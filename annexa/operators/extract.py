@@ -53,10 +53,10 @@ MAX_SPECS = 10_000
 
 def spec_sheet_names(specs: DataFrame) -> list[str]:
     """Sheet names the specs read; specs are configuration, checked to stay small."""
-    names = [r[0] for r in specs.select("sheet").distinct().limit(MAX_SPECS + 1).collect()]
-    if len(names) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} spec'd sheet names; specs are expected to be configuration")
-    return names
+    rows = specs.select("sheet").limit(MAX_SPECS + 1).collect()
+    if len(rows) > MAX_SPECS:
+        raise ValueError(f"more than {MAX_SPECS} series specs; specs are expected to be configuration")
+    return sorted({r[0] for r in rows})
 
 
 def spec_rows(rows: DataFrame, specs: DataFrame) -> DataFrame:
