@@ -16,12 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from annexa.session import checkpoint_root
 
@@ -83,32 +79,17 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name
                        num_partitions: int | None = None, total_name: str | None = None) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over all rows up to and including this one in ``order``.
 
-    Inside each range partition the cumulative sum is taken over Arrow batches with numpy,
-    carried across batches of the same partition; partition totals supply the offsets.
-    With ``total_name``, every row also carries the grand total, taken from the same
-    per-partition table.
+    Inside each range partition the cumulative sum is a window partitioned by the
+    partition id (so each window partition is one range partition, bounded by the
+    partition count); partition totals supply the offsets.  With ``total_name``, every
+    row also carries the grand total, taken from the same per-partition table.  The order
+    should be total (rows tied in it receive sums in an arbitrary order).
     """
     n = _partitions(df, num_partitions)
-    ranged = _materialized(
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PART, F.spark_partition_id())
-    )
+    ranged = _materialized(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
     sizes = ranged.groupBy(_PART).agg(F.sum(weight).cast("long").alias(_SIZE))
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField(name, T.LongType(), False)])
-    out_schema_arrow = to_arrow_schema(out_schema)
-    weight_idx = ranged.columns.index(weight)
-
-    def cumulative(batches):
-        carry = 0
-        for batch in batches:
-            w = batch.column(weight_idx).to_numpy(zero_copy_only=False).astype(np.int64)
-            sums = np.cumsum(w) + carry
-            if len(sums):
-                carry = int(sums[-1])
-            yield pa.RecordBatch.from_arrays(batch.columns + [pa.array(sums, pa.int64())], schema=out_schema_arrow)
-
-    local = ranged.mapInArrow(cumulative, out_schema)
+    upto_here = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn(name, F.sum(weight).over(upto_here).cast("long"))
     offsets = _offsets(sizes)
     if total_name:
         offsets = offsets.withColumn(total_name, F.sum(_SIZE).over(Window.partitionBy()))

@@ -1,5 +1,5 @@
 """Physical-plan checks: built-in expressions only (Python runs only in the Arrow-batched
-decoders and running totals), filters and column pruning reach the Parquet scans, and no
+workbook decoder and CSV tokenizer), filters and column pruning reach the Parquet scans, and no
 window without partitioning runs over data rows."""
 
 from __future__ import annotations
@@ -41,11 +41,11 @@ def test_no_python_and_no_global_window(spark, data_root, job):
 
 def test_python_only_in_arrow_callbacks(spark, data_root):
     d = f"{data_root}/sf0.001"
-    for df in (exports.read_tidy_csv(spark, d), files.workbook_sheet_inventory(spark, d),
-               dashboard.describe_values(spark, d)):
+    for df in (exports.read_tidy_csv(spark, d), files.workbook_sheet_inventory(spark, d)):
         plan = plan_of(df)
         assert "MapInArrow" in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "MapInArrow" not in plan_of(dashboard.describe_values(spark, d))
 
 
 def test_spec_sheet_filter_reaches_the_scan(spark, data_root):
