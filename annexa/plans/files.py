@@ -88,8 +88,7 @@ def refresh(files: DataFrame, specs: DataFrame, out: str, strict: bool = False,
     manifest (CSV), decoded workbooks (Parquet), tidy build (Parquet and CSV), duplicate
     report (CSV) and quality report (text).  Returns the quality checks of the tidy table."""
     spark = files.sparkSession
-    write_manifest(files, f"{out}/manifest", ingested_at)
-    manifest = spark.read.option("header", True).csv(f"{out}/manifest").select("path")
+    manifest = write_manifest(files, f"{out}/manifest", ingested_at).select("path")
     workbooks = files.join(manifest, "path", "left_semi")
     decoded = WB.write_decoded(workbooks, f"{out}/decoded")
     built = run_build(WB.sheet_rows_of(decoded), specs, f"{out}/build", strict=strict)
