@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m annexa quality_report /data/tables /data/out/quality_report
+    spark-submit --py-files annexa.zip annexa/__main__.py quality_report /data/tables /data/out/quality_report
     python -m annexa build_indicators /data/tables /data/out/tidy --master local[8]
 
 The job name is any ``(spark, tables_dir)`` job of :mod:`annexa.plans`; ``--list`` prints them.
