@@ -404,3 +404,22 @@ def release_conflicts(built: DataFrame) -> DataFrame:
         )
         .where((F.col("n_paths") >= 2) & (F.col("n_values") >= 2))
     )
+
+
+def year_label_variants(located: DataFrame) -> DataFrame:
+    """Columns of the spec'd wide sheets whose period date depends on how year labels are
+    read: the strict reading (a non-numeric label such as ``2024p`` takes the previous
+    year) against reading the label's leading four digits.  One row per spec-sheet
+    column whose two dates differ: spec_id, path, sheet, layout, position, year_label,
+    strict_date, leading_digits_date.
+    """
+    keys = ["spec_id", "path", "sheet"]
+    found = located.where(F.col("match").isNotNull())
+    strict = header_positions(found, keys, RULES).select(
+        *keys, "layout", "position", "year_label", F.col("date").alias("strict_date")
+    )
+    digits = header_positions(found, keys, LayoutRules(year_labels="leading_digits")).select(
+        *keys, "position", F.col("date").alias("leading_digits_date")
+    )
+    both = strict.join(digits, [*keys, "position"])
+    return both.where(~F.col("strict_date").eqNullSafe(F.col("leading_digits_date")))

@@ -88,6 +88,11 @@ def year_label_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.year_label_anomalies(load_spec_sheets(spark, tables_dir).located)
 
 
+def year_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns whose period date differs between strict and leading-digit year readings."""
+    return X.year_label_variants(load_spec_sheets(spark, tables_dir).located)
+
+
 def header_layout_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.header_layout_drift(load_spec_sheets(spark, tables_dir).targets)
 

@@ -248,3 +248,30 @@ SELECT s.spec_id, s.indicator, coalesce(n_sheets, 0) AS n_sheets, coalesce(n_ok,
        coalesce(n_dates, 0) AS n_dates, min_date, max_date
 FROM series_specs s LEFT JOIN ck USING (spec_id) LEFT JOIN br USING (spec_id)
 """
+
+
+def _period_date(year: str) -> str:
+    return (f"CASE WHEN {year} IS NULL OR period IS NULL THEN NULL "
+            f"WHEN layout = 'quarters_across' THEN last_day(make_date({year}, period * 3, 1)) "
+            f"ELSE make_date({year}, period, 1) END")
+
+
+_DIGITS = "TRY_CAST(regexp_extract(" + _s("hc[position + 1]") + ", '^([0-9]{4})', 1) AS INTEGER)"
+
+YEAR_LABEL_VARIANTS_SQL = f"""WITH {LOCATED},
+hx AS (SELECT loc.*, p AS position FROM loc,
+       LATERAL (SELECT unnest(generate_series(CASE WHEN layout = 'quarters_across' THEN 2 ELSE 1 END,
+                greatest(coalesce(len(hc), 0), coalesce(len(pc), 0)) - 1)) AS p)
+       WHERE match IS NOT NULL),
+hy AS (SELECT spec_id, path, sheet, layout, CAST(position AS INTEGER) AS position, hc[position + 1] AS year_label,
+              last_value({_int('hc[position + 1]')} IGNORE NULLS) OVER w AS y_strict,
+              last_value(coalesce({_int('hc[position + 1]')}, {_DIGITS}) IGNORE NULLS) OVER w AS y_digits,
+              CASE WHEN layout = 'quarters_across' THEN {_quarter('pc[position + 1]')}
+                   ELSE {_month('pc[position + 1]')} END AS period
+       FROM hx
+       WINDOW w AS (PARTITION BY spec_id, path, sheet ORDER BY position
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT spec_id, path, sheet, layout, position, year_label,
+       {_period_date('y_strict')} AS strict_date, {_period_date('y_digits')} AS leading_digits_date
+FROM hy WHERE ({_period_date('y_strict')}) IS DISTINCT FROM ({_period_date('y_digits')})
+"""

@@ -47,6 +47,7 @@ CASES = [
     (sheets.period_columns, sheets_sql.PERIOD_COLUMNS_SQL),
     (sheets.year_label_anomalies, sheets_sql.YEAR_LABEL_ANOMALIES_SQL),
     (sheets.header_layout_drift, sheets_sql.HEADER_LAYOUT_DRIFT_SQL),
+    (sheets.year_label_variants, sheets_sql.YEAR_LABEL_VARIANTS_SQL),
     (sheets.extract_quarterly_wide, sheets_sql.EXTRACT_QUARTERLY_WIDE_SQL),
     (sheets.extract_monthly_wide, sheets_sql.EXTRACT_MONTHLY_WIDE_SQL),
     (sheets.extract_quarterly_long, sheets_sql.EXTRACT_QUARTERLY_LONG_SQL),

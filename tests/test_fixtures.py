@@ -306,3 +306,11 @@ def test_leading_digit_year_labels(spark):
         ("2022-03-31", 10.0), ("2022-06-30", 11.0), ("2022-12-31", 13.0), ("2023-03-31", 20.0),
         ("2023-09-30", 22.0), ("2023-12-31", 23.0), ("2024-03-31", 30.0), ("2024-06-30", 31.0),
     ]
+
+
+def test_year_label_variants(spark):
+    s = located(spark, G1, Q_SPEC, "Cuadro 5")
+    got = sorted((r["position"], r["year_label"], r["strict_date"], r["leading_digits_date"])
+                 for r in X.year_label_variants(s.located).collect())
+    assert got == [(10, "2024p", dt.date(2023, 3, 31), dt.date(2024, 3, 31)),
+                   (11, None, dt.date(2023, 6, 30), dt.date(2024, 6, 30))]
