@@ -19,38 +19,7 @@ from pyspark.sql import functions as F
 from annexa.operators import extract as X
 from annexa.operators import files as FO
 from annexa.sources import workbooks as WB
-
-COMMIT_MARKER = "_COMMITTED"
-
-
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
-            if fs.exists(marker):
-                versions.append(int(name[2:]))
-    return sorted(versions)
-
-
-def _commit(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(folder, COMMIT_MARKER)
-    marker.getFileSystem(conf).create(marker, True).close()
-
-
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = _committed_versions(spark, root)
-    return versions[-1] if versions else None
-
+from annexa.sources.versions import commit, latest_version
 
 def read_current(spark: SparkSession, root: str, part: str = "tidy") -> DataFrame:
     """A part (``tidy`` or ``manifest``) of the latest committed version."""
@@ -66,7 +35,7 @@ def write_version(tidy: DataFrame, manifest: DataFrame, root: str, version: int)
     folder = f"{root.rstrip('/')}/v={version}"
     tidy.write.mode("overwrite").parquet(f"{folder}/tidy")
     manifest.write.mode("overwrite").parquet(f"{folder}/manifest")
-    _commit(spark, folder)
+    commit(spark, folder)
 
 
 def incremental_refresh(files: DataFrame, specs: DataFrame, root: str, scratch: str,

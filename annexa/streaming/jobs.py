@@ -23,6 +23,7 @@ from annexa.functions.files import base_name, content_sha256, name_matches
 from annexa.operators import quality as Q
 from annexa.operators import tidy as TD
 from annexa.sources import csv_files as C
+from annexa.sources.versions import commit, latest_version
 
 
 @dataclass(frozen=True)
@@ -133,7 +134,8 @@ def run_upsert(observations: DataFrame, paths: StreamPaths, available_now: bool
     """Keep the latest landing per (date, indicator) as rows stream in, late rows included.
 
     The state store holds the current winner of every key; each batch appends the keys it
-    changed to ``out/changes``.  :func:`read_upserted` merges the change log into the table.
+    changed to ``out/changes``.  :func:`read_upserted` merges the change log into the table;
+    :func:`compact_upserted` folds the log into a snapshot so reads stay short.
     """
     prepared = TD.prepare_upsert(observations)
     winners = prepared.groupBy("date", "indicator").agg(
@@ -205,9 +207,44 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder).drop("batch_id")
 
 
+def _changes_after(spark: SparkSession, out: str, batch_id: int | None) -> DataFrame:
+    changes = spark.read.parquet(f"{out}/changes")
+    if batch_id is not None:
+        changes = changes.where(F.col("batch_id") > batch_id)
+    return changes.drop("batch_id")
+
+
 def read_upserted(spark: SparkSession, out: str) -> DataFrame:
-    """The current tidy table: the latest landing per key over the change log."""
-    return TD.latest_per_key(spark.read.parquet(f"{out}/changes").drop("batch_id"))
+    """The current tidy table: the newest compacted snapshot (if any) merged with the
+    changes of later batches, the latest landing per key winning."""
+    snapshot = latest_version(spark, f"{out}/current")
+    later = _changes_after(spark, out, snapshot)
+    if snapshot is None:
+        return TD.latest_per_key(later)
+    base = spark.read.parquet(f"{out}/current/v={snapshot}")
+    return TD.latest_per_key(base.unionByName(later))
+
+
+def compact_upserted(spark: SparkSession, out: str) -> int | None:
+    """Write the current table as a committed snapshot covering every batch written so
+    far, so later reads skip the older changes.  Safe to run beside the stream: changes
+    of batches after the snapshot's batch are still merged on read.  Returns the batch
+    id the snapshot covers (None when no batch exists yet)."""
+    batches = spark.read.parquet(f"{out}/changes").agg(F.max("batch_id")).collect()[0][0]
+    if batches is None:
+        return None
+    previous = latest_version(spark, f"{out}/current")
+    if previous is not None and previous >= batches:
+        return previous
+    base = None if previous is None else spark.read.parquet(f"{out}/current/v={previous}")
+    changes = spark.read.parquet(f"{out}/changes").where(F.col("batch_id") <= batches)
+    if previous is not None:
+        changes = changes.where(F.col("batch_id") > previous)
+    merged = changes.drop("batch_id") if base is None else base.unionByName(changes.drop("batch_id"))
+    folder = f"{out}/current/v={batches}"
+    TD.latest_per_key(merged).write.mode("overwrite").parquet(folder)
+    commit(spark, folder)
+    return batches
 
 
 def read_latest_report(spark: SparkSession, out: str) -> DataFrame:

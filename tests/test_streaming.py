@@ -34,13 +34,18 @@ def test_upsert_and_quality_survive_restarts(spark, sf001, tmp_path):
     source = str(tmp_path / "src")
     upsert = J.StreamPaths(str(tmp_path / "upsert"), str(tmp_path / "upsert_ck"))
     quality = J.StreamPaths(str(tmp_path / "quality"), str(tmp_path / "quality_ck"))
-    for _ in _land_in_rounds(obs, source, "loaded_at", ["2024-09-01", "2025-03-01"]):
+    for landed in _land_in_rounds(obs, source, "loaded_at", ["2024-09-01", "2025-03-01"]):
         stream = J.stream_table(spark, f"{source}/landing", obs.schema, files_per_batch=1)
         J.run_upsert(stream, upsert)
         J.run_quality_report(J.stream_table(spark, f"{source}/landing", obs.schema), quality)
+        if landed == 1:
+            # Fold the first two rounds into a snapshot; the last round stays in the log.
+            assert J.compact_upserted(spark, upsert.out) is not None
     # A restart with nothing new changes nothing.
     J.run_upsert(J.stream_table(spark, f"{source}/landing", obs.schema), upsert)
     assert _rows(J.read_upserted(spark, upsert.out)) == _rows(TD.merge_latest(None, obs))
+    J.compact_upserted(spark, upsert.out)
+    assert _rows(J.read_upserted(spark, upsert.out)) == _rows(TD.merge_latest(None, obs))
     assert _rows(J.read_latest_report(spark, quality.out)) == _rows(Q.quality_report(obs))
 
 
