@@ -242,3 +242,34 @@ def fill_down(df: DataFrame, keys: list[str], order: str, value: str, out: str,
         .withColumn(out, F.coalesce(F.col("__local"), F.col("__carry")))
         .drop("__blk", "__local", "__carry")
     )
+
+
+def header_candidates(rows: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
+    """Every row passing a layout's header test, not only the first, with the block it opens.
+
+    One row per (path, sheet, layout, row_idx) passing the test: candidate, its 1-based
+    order among the sheet's candidates for that layout; block_end, the next candidate's
+    row_idx or the sheet's last row_idx + 1.  Candidates are few per sheet, so the window
+    over them is small; the sheet extents come from a map-side combined aggregate.
+    """
+    flags = [header_test(lay, rules).alias(lay) for lay in LAYOUTS]
+    spread_rows = spread(rows)
+    passing = (
+        spread_rows.select("path", "sheet", "row_idx", *flags)
+        .where(" OR ".join(LAYOUTS))
+        .distinct()
+    )
+    per_layout = passing.select(
+        "path", "sheet", "row_idx",
+        F.explode(F.filter(F.array(*[F.when(F.col(lay), F.lit(lay)) for lay in LAYOUTS]), lambda x: x.isNotNull()))
+        .alias("layout"),
+    )
+    extents = spread_rows.groupBy(*SHEET_KEY).agg(F.max("row_idx").alias("__last"))
+    order = Window.partitionBy("path", "sheet", "layout").orderBy("row_idx")
+    ranked = per_layout.withColumn("candidate", F.row_number().over(order)).withColumn(
+        "__next", F.lead("row_idx").over(order)
+    )
+    return ranked.join(extents, list(SHEET_KEY)).select(
+        "path", "sheet", "layout", "row_idx", "candidate",
+        F.coalesce(F.col("__next"), F.col("__last") + 1).alias("block_end"),
+    )

@@ -46,6 +46,11 @@ def header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SH.header_rows(tables.sheet_rows(spark, tables_dir))
 
 
+def sheet_header_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every header candidate of every sheet and layout, with the block it opens."""
+    return SH.header_candidates(tables.sheet_rows(spark, tables_dir))
+
+
 def row_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SH.row_density(tables.sheet_rows(spark, tables_dir))
 

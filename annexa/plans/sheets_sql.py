@@ -275,3 +275,16 @@ SELECT spec_id, path, sheet, layout, position, year_label,
        {_period_date('y_strict')} AS strict_date, {_period_date('y_digits')} AS leading_digits_date
 FROM hy WHERE ({_period_date('y_strict')}) IS DISTINCT FROM ({_period_date('y_digits')})
 """
+
+
+SHEET_HEADER_CANDIDATES_SQL = f"""WITH {DISTINCT_ROWS},
+c AS (SELECT path, sheet, 'quarters_across' AS layout, row_idx FROM dr WHERE {TEST_Q}
+      UNION ALL SELECT path, sheet, 'months_across', row_idx FROM dr WHERE {TEST_M}
+      UNION ALL SELECT path, sheet, 'periods_down', row_idx FROM dr WHERE {TEST_P}),
+e AS (SELECT path, sheet, max(row_idx) AS last_row FROM sheet_rows GROUP BY path, sheet)
+SELECT c.path, c.sheet, c.layout, c.row_idx,
+       CAST(row_number() OVER (PARTITION BY c.path, c.sheet, c.layout ORDER BY c.row_idx) AS INTEGER) AS candidate,
+       coalesce(lead(c.row_idx) OVER (PARTITION BY c.path, c.sheet, c.layout ORDER BY c.row_idx), e.last_row + 1)
+         AS block_end
+FROM c JOIN e ON c.path = e.path AND c.sheet = e.sheet
+"""

@@ -36,6 +36,7 @@ CASES = [
     (dashboard.export_tidy, dashboard.EXPORT_TIDY_SQL),
     (dashboard.upsert_observations, dashboard.UPSERT_OBSERVATIONS_SQL),
     (sheets.header_rows, sheets_sql.HEADER_ROWS_SQL),
+    (sheets.sheet_header_candidates, sheets_sql.SHEET_HEADER_CANDIDATES_SQL),
     (sheets.row_density, sheets_sql.ROW_DENSITY_SQL),
     (sheets.sheet_preview, sheets_sql.SHEET_PREVIEW_SQL),
     (sheets.sheet_shape_profile, sheets_sql.SHEET_SHAPE_PROFILE_SQL),
