@@ -314,3 +314,11 @@ def test_year_label_variants(spark):
                  for r in X.year_label_variants(s.located).collect())
     assert got == [(10, "2024p", dt.date(2023, 3, 31), dt.date(2024, 3, 31)),
                    (11, None, dt.date(2023, 6, 30), dt.date(2024, 6, 30))]
+
+
+def test_header_candidates(spark):
+    from annexa.operators.sheets import header_candidates
+
+    got = sorted((r["layout"], r["row_idx"], r["candidate"], r["block_end"])
+                 for r in header_candidates(sheet(spark, G1, name="Cuadro 5", copies=2)).collect())
+    assert got == [("quarters_across", 2, 1, 8), ("quarters_across", 8, 2, 11)]
