@@ -22,12 +22,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     """``df`` written once as Parquet in the shared work folder and read back.
 
     Later steps then reread a finished table after a lost executor, instead of running
-    everything before it again."""
+    everything before it again.  ``options`` go to the Parquet writer."""
     spark = df.sparkSession
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ two multinomials; every document at or above one fixed threshold is kept.  No ru
 random numbers, so reruns agree.
 
 Everything runs as Spark expressions.  Texts are read once: their counts and their n-grams'
-buckets, two bytes each on disk, are stored and serve both the corpus counts and the scores.
+buckets are stored and serve both the corpus counts and the scores.
 Only the bucket table, whose size is fixed, goes through the driver.
 """
 
@@ -28,6 +28,8 @@ MAX_REPEATED_PERCENT = 30
 BUCKETS = 1 << 16
 MIN_SCORE = -0.1
 MAX_TRUSTED = 500_000
+# Buckets are stored in rising order as bit-packed differences, about a byte each.
+PACKED = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false"}
 
 
 def _word_hashes(words: Column | str) -> Column:
@@ -47,7 +49,7 @@ def trusted_ids(labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
 
 def surface_counts(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and _grams, the
-    buckets of the text's words and word pairs.
+    sorted buckets of the text's words and word pairs.
 
     A missing text counts as empty.  n_repeat_words counts the words lying in a run of eight
     words that the text holds at least twice, its first place included."""
@@ -77,8 +79,8 @@ def surface_counts(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
             .withColumn("_words", F.transform("_texts", lambda w: F.xxhash64(w)))
             .withColumn("n_words", F.size("_words").cast("long"))
             .withColumn("_pairs", _joined("_words", 1))
-            .withColumn("_grams", F.transform(F.concat("_words", "_pairs"),
-                                              lambda h: F.pmod(h, F.lit(buckets)).cast("int")))
+            .withColumn("_grams", F.sort_array(F.transform(F.concat("_words", "_pairs"),
+                                                           lambda h: F.pmod(h, F.lit(buckets)).cast("int"))))
             .withColumn("_fours", _joined("_pairs", 2))
             .withColumn("_eights", eights).withColumn("_runs", runs).withColumn("_starts", starts)
             .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
@@ -112,14 +114,17 @@ def likelihood_ratio(ratios: list[float]) -> Column:
     return F.coalesce(F.try_divide(total, F.size("_grams").cast("double")), F.lit(0.0))
 
 
-def judged(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE, buckets: int = BUCKETS) -> DataFrame:
-    """``docs`` with the surface counts, ``score``, ``base_failed`` and ``kept``.
+def judged(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None,
+           min_score: float = MIN_SCORE, buckets: int = BUCKETS) -> DataFrame:
+    """``docs`` with the surface counts, ``score``, ``base_failed`` and ``kept``; of its own columns
+    only doc_id and ``columns``, by default all.
 
     A text fails the base rules with fewer than 20 words or with more than 30% of its words in
     repeated runs; so empty and missing texts fail.  Other texts are kept when their score
     reaches ``min_score``.  Rows that repeat each other get equal results, and columns of
     ``docs`` with these names are replaced.  An empty table gives an empty result."""
-    counted = stored(surface_counts(docs, buckets), "quality-counts")
+    own = [c for c in docs.columns if c != "doc_id" and c not in (docs.columns if columns is None else columns)]
+    counted = stored(surface_counts(docs, buckets).drop(*own), "quality-counts", **PACKED)
     ratios = bucket_ratios(counted.select("doc_id", "_grams"), trusted_ids(labels), buckets)
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
@@ -131,6 +136,6 @@ def judged(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE, buc
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and the verdict on every document."""
     docs = documents(spark, tables_dir)
-    counted = judged(docs.select("doc_id", "text"), read_table(spark, tables_dir, "labels"))
+    counted = judged(docs.select("doc_id", "text"), read_table(spark, tables_dir, "labels"), columns=[])
     return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           "base_failed", "kept", "score")
