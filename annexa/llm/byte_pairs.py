@@ -124,9 +124,7 @@ def _mapped(docs: DataFrame, columns: list[str], definition: str, fields: dict[s
                 new = [pa.array([r[i] for r in rows], types[kind]) for i, kind in enumerate(fields.values())]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *new], names=[*columns, *fields])
 
-    own = docs.select(*columns).schema
-    for name, kind in fields.items():
-        own = own.add(name, kind)
+    own = docs.select(*columns, *(F.lit(None).cast(kind).alias(name) for name, kind in fields.items())).schema
     return docs.select(*columns, whole_text().alias("_text")).mapInArrow(run, own)
 
 

@@ -26,8 +26,9 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 BUCKETS = 1 << 16
-MIN_SCORE = -0.1
+MIN_SCORE = -0.08
 MAX_TRUSTED = 500_000
+SMOOTHING = 20.0
 # Buckets are stored in rising order as bit-packed differences, about a byte each.
 PACKED = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false"}
 
@@ -88,23 +89,21 @@ def surface_counts(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
 
 
 def bucket_ratios(counted: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """Log ratio of trusted to raw probability of each bucket, with add-one smoothing.
+    """Log ratio of trusted to raw probability of each bucket.
 
     Raw counts cover every row of ``counted`` (doc_id, _grams).  ``trusted`` (doc_id) is
-    broadcast, so it must be bounded, as ``trusted_ids`` is.  Without trusted documents every
-    ratio is 0."""
+    broadcast, so it must be bounded, as ``trusted_ids`` is.  Raw counts are scaled to the size of
+    the trusted ones, then both are smoothed, which keeps rare words near 0.  Without trusted
+    documents every ratio is 0."""
     good = F.broadcast(trusted.select(F.col("doc_id").alias("_good")))
     counts = (counted.join(good, F.col("doc_id") == F.col("_good"), "left")
               .select(F.col("_good").isNotNull().cast("long").alias("_in"), F.explode("_grams").alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("_in").alias("good")).collect())
-    raw, target = [1.0] * buckets, [1.0] * buckets
+    raw, target = [0] * buckets, [0] * buckets
     for row in counts:
-        raw[row["bucket"]] += row["raw"]
-        target[row["bucket"]] += row["good"]
-    if sum(target) == buckets:
-        return [0.0] * buckets
-    offset = math.log(sum(raw) / sum(target))
-    return [round(math.log(t / r) + offset, 6) for t, r in zip(target, raw)]
+        raw[row["bucket"]], target[row["bucket"]] = row["raw"], row["good"]
+    share = sum(target) / max(1, sum(raw))
+    return [round(math.log((t + SMOOTHING) / (r * share + SMOOTHING)), 6) for t, r in zip(target, raw)]
 
 
 def likelihood_ratio(ratios: list[float]) -> Column:
