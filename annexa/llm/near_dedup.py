@@ -6,8 +6,8 @@ shingle stops as soon as its next arrival comes after every register's first.  T
 agree in a register with the probability Jaccard similarity of their weighted shingles.
 
 Texts that agree in a whole band of registers are candidates.  In each band's bucket all are
-compared with the smallest doc_id; only members that are in different groups after that are
-compared with each other.  Similarity is the Jaccard similarity of the shingle sets.
+compared with a leader, LEADER_TURNS times with different ones; only members that are in
+different groups after that are compared with each other.  Similarity is the Jaccard similarity of the shingle sets.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from annexa.operators.ranking import broadcast_if_small
 
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
+LEADER_TURNS = 1
 BLOCK_BYTES = 2 << 20
 SMALL_TABLE = 500_000
 
@@ -110,6 +111,32 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.select("a", "b", "set_a", "set_b").mapInArrow(_similar, "a long, b long")
 
 
+def _with_leaders(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a bucket's leader and each member of another group.  The first leader is the
+    smallest doc_id, the same in many buckets; later ones are drawn by hash for each bucket."""
+    order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", "band", F.lit(turn))
+    leaders = members.groupBy("band").agg(F.min(F.struct(order.alias("_o"), "doc_id", "group")).alias("_l"))
+    return (members.join(leaders, "band").where(F.col("group") != F.col("_l.group"))
+            .select(F.greatest("doc_id", "_l.doc_id").alias("a"), F.least("doc_id", "_l.doc_id").alias("b")).distinct())
+
+
+def _across_groups(members: DataFrame) -> DataFrame:
+    """All pairs of one bucket that lie in different groups and whose sizes allow the similarity."""
+    left, right = ([F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "group")] for side in "ab")
+    fits = (F.least("n_shingles_a", "n_shingles_b") >= SIMILARITY * F.greatest("n_shingles_a", "n_shingles_b"))
+    return (members.select("band", *left).join(members.select("band", *right), "band")
+            .where((F.col("doc_id_a") > F.col("doc_id_b")) & (F.col("group_a") != F.col("group_b")) & fits)
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+
+
+def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their groups so far, in the buckets that hold more than one group."""
+    placed = (members.drop("group").join(groups, F.col("doc_id") == F.col("node"), "left")
+              .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")))
+    split = placed.groupBy("band").agg(F.min("group").alias("_g"), F.max("group").alias("_h")).where("_g <> _h")
+    return placed.join(split.select("band"), "band", "left_semi")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, class_id and n_shingles of every row of ``docs`` (doc_id, text).
 
@@ -126,26 +153,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = same.select(F.col("first").alias("doc_id"))
     buckets = stored(some.select("doc_id", "n_shingles", "bands").join(first, "doc_id")
                      .select("doc_id", "n_shingles", F.explode("bands").alias("band")), "near-dedup-bands")
-    leaders = (buckets.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("_last"))
-               .where("leader <> _last").drop("_last"))
-    members = stored(buckets.join(leaders, "band"), "near-dedup-members")
-    links = stored(_verified(members.where("doc_id <> leader").select(
-        F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), docs), "near-dedup-links")
-
-    # Members of one bucket that are still in different groups
-    groups = components(links)
-    placed = (members.select("band", "doc_id", "n_shingles", "leader")
-              .join(groups, F.col("doc_id") == F.col("node"), "left")
-              .select("band", "doc_id", "leader", "n_shingles", F.coalesce("component", "doc_id").alias("group")))
-    split = placed.groupBy("band").agg(F.min("group").alias("_g"), F.max("group").alias("_h")).where("_g <> _h")
-    placed = stored(placed.join(split, "band", "left_semi").where("doc_id <> leader"), "near-dedup-open")
-    left, right = ([F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "group")] for side in "ab")
-    rest = (placed.select("band", *left).join(placed.select("band", *right), "band")
-            .where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("group_a") != F.col("group_b"))
-                   & (F.least("n_shingles_a", "n_shingles_b") >= SIMILARITY * F.greatest("n_shingles_a", "n_shingles_b")))
-            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-    more = stored(_verified(rest, docs), "near-dedup-links")
-    groups = components(links.unionByName(more)).select("node", "component")
+    bounds = buckets.groupBy("band").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high"))
+    members = stored(buckets.join(bounds.where("_low <> _high").select("band"), "band")
+                     .withColumn("group", F.col("doc_id")), "near-dedup-members")
+    links = None
+    for turn in range(LEADER_TURNS + 1):
+        pairs = _with_leaders(members, turn) if turn < LEADER_TURNS else _across_groups(members)
+        found = stored(_verified(pairs, docs), "near-dedup-links")
+        links = found if links is None else links.unionByName(found)
+        groups = components(links)
+        if turn < LEADER_TURNS:
+            members = stored(_open_buckets(members, groups), "near-dedup-members")
 
     classes = stored(same.join(groups, F.col("first") == F.col("node"), "left")
                      .where("n > 1 or component is not null")
