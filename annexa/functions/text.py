@@ -22,7 +22,7 @@ STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # A number as spreadsheets and CSV exports write it: optional sign, digits with an
 # optional point and decimals (or a point and decimals), optional exponent.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: Column | str) -> Column:

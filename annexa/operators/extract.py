@@ -42,26 +42,17 @@ from annexa.operators.sheets import (
     header_test,
     year_of_label,
 )
-from annexa.sources.tables import spread
 
 EXTRACT_COLUMNS = (
     "spec_id", "path", "sheet", "position", "date", "value", "indicator", "source", "unit", "frequency",
 )
 META = ("indicator", "source", "unit", "frequency")
-MAX_SPECS = 10_000
-
-
-def spec_sheet_names(specs: DataFrame) -> list[str]:
-    """Sheet names the specs read; specs are configuration, checked to stay small."""
-    rows = specs.select("sheet").limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} series specs; specs are expected to be configuration")
-    return sorted({r[0] for r in rows})
+SMALL_SPECS = 10_000
 
 
 def spec_rows(rows: DataFrame, specs: DataFrame) -> DataFrame:
-    """Sheet rows of the sheets some spec names (filter pushed into the scan)."""
-    return spread(rows.where(F.col("sheet").isin(spec_sheet_names(specs))))
+    """Sheet rows of the sheets some spec names."""
+    return rows.join(broadcast_if_small(specs.select("sheet").distinct(), SMALL_SPECS), "sheet", "left_semi")
 
 
 def sheet_targets(rows: DataFrame, specs: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
@@ -74,7 +65,7 @@ def sheet_targets(rows: DataFrame, specs: DataFrame, rules: LayoutRules = RULES)
     )
     header = F.coalesce(*[F.when(F.col("layout") == lay, F.col(f"__h_{lay}")) for lay in LAYOUTS])
     # Specs are configuration: broadcast them after checking that they are few.
-    joined = sheets.join(broadcast_if_small(specs, MAX_SPECS), "sheet")
+    joined = sheets.join(broadcast_if_small(specs, SMALL_SPECS), "sheet")
     return joined.select(
         "spec_id", "layout", "path", "sheet", header.alias("header_row"), "last_row", "max_width",
         "row_code", "row_label", "measure_pos", *META,

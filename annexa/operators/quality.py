@@ -55,7 +55,7 @@ def dataset_summary(df: DataFrame) -> DataFrame:
     )
     return per_indicator.agg(
         _zero(F.sum("n")).alias("rows"),
-        F.count(F.lit(1)).cast("long").alias("n_indicators"),
+        F.count("indicator").cast("long").alias("n_indicators"),
         F.min("lo").alias("min_date"),
         F.max("hi").alias("max_date"),
     )
@@ -85,7 +85,7 @@ def quality_report(df: DataFrame) -> DataFrame:
         _zero(F.sum("no_null_date")).alias("no_null_date"),
         _zero(F.sum("no_null_value")).alias("no_null_value"),
         _zero(F.sum("duplicate_date_indicator")).alias("duplicate_date_indicator"),
-        F.count(F.lit(1)).cast("long").alias("n_indicators"),
+        F.count("indicator").cast("long").alias("n_indicators"),
         F.min("min_date").alias("min_date"),
         F.max("max_date").alias("max_date"),
         _zero(F.sum("rows")).alias("rows"),

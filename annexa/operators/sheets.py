@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annexa.functions.text import integer_part, is_numeric, strip
-from annexa.sources.tables import spread
 
 SHEET_KEY = ("path", "sheet")
 
@@ -108,7 +107,7 @@ def header_rows(rows: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     """
     flags = [header_test(lay, rules).alias(lay) for lay in LAYOUTS]
     passing = (
-        spread(rows).select("path", "sheet", "row_idx", *flags)
+        rows.select("path", "sheet", "row_idx", *flags)
         .where(" OR ".join(LAYOUTS))
         .distinct()
     )
@@ -253,9 +252,8 @@ def header_candidates(rows: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     over them is small; the sheet extents come from a map-side combined aggregate.
     """
     flags = [header_test(lay, rules).alias(lay) for lay in LAYOUTS]
-    spread_rows = spread(rows)
     passing = (
-        spread_rows.select("path", "sheet", "row_idx", *flags)
+        rows.select("path", "sheet", "row_idx", *flags)
         .where(" OR ".join(LAYOUTS))
         .distinct()
     )
@@ -264,7 +262,7 @@ def header_candidates(rows: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
         F.explode(F.filter(F.array(*[F.when(F.col(lay), F.lit(lay)) for lay in LAYOUTS]), lambda x: x.isNotNull()))
         .alias("layout"),
     )
-    extents = spread_rows.groupBy(*SHEET_KEY).agg(F.max("row_idx").alias("__last"))
+    extents = rows.groupBy(*SHEET_KEY).agg(F.max("row_idx").alias("__last"))
     order = Window.partitionBy("path", "sheet", "layout").orderBy("row_idx")
     ranked = per_layout.withColumn("candidate", F.row_number().over(order)).withColumn(
         "__next", F.lead("row_idx").over(order)

@@ -34,20 +34,23 @@ UPSERT_COLUMNS = ("date", "indicator", "value", "source", "unit", "frequency", "
 
 def to_tidy(df: DataFrame, date: Column | str, value: Column | str, indicator, source, unit,
             frequency) -> DataFrame:
-    """The tidy schema from any frame: metadata given as texts or Columns (so one job can
-    carry many series), the date and value coerced, rows without a date dropped and rows
+    """The tidy schema from any frame: ``date`` and ``value`` name columns, the metadata are
+    plain texts; Columns serve for either.  The date and value are coerced, rows without a date dropped and rows
     without a value kept."""
 
-    def as_col(x) -> Column:
-        return x if isinstance(x, Column) else (F.col(x) if x in df.columns else F.lit(x))
+    def named(x) -> Column:
+        return x if isinstance(x, Column) else F.col(x)
+
+    def text(x) -> Column:
+        return (x if isinstance(x, Column) else F.lit(x)).cast("string")
 
     out = df.select(
-        coerce_date(as_col(date)).alias("date"),
-        to_number(as_col(value).cast("string")).alias("value"),
-        as_col(indicator).cast("string").alias("indicator"),
-        as_col(source).cast("string").alias("source"),
-        as_col(unit).cast("string").alias("unit"),
-        as_col(frequency).cast("string").alias("frequency"),
+        coerce_date(named(date)).alias("date"),
+        to_number(named(value).cast("string")).alias("value"),
+        text(indicator).alias("indicator"),
+        text(source).alias("source"),
+        text(unit).alias("unit"),
+        text(frequency).alias("frequency"),
     )
     return out.where(F.col("date").isNotNull())
 

@@ -15,7 +15,7 @@ from annexa.operators.tidy import sort_rows
 from annexa.plans.sql_common import NAN_SAFE_OBS, strip_sql
 from annexa.session import run_folder
 from annexa.sources import tables
-from annexa.sources.csv_files import read_csv, write_csv
+from annexa.sources.csv_files import write_csv
 
 QUALITY_REPORT_SQL = f"""
 SELECT count(*) FILTER (WHERE date IS NULL) AS no_null_date,
@@ -187,7 +187,7 @@ def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The duplicates job: writes the member rows (sorted, with header), their count per
-    indicator and the conflicting pairs, and returns the member rows read back."""
+    indicator and the conflicting pairs, and returns the member rows."""
     obs = tables.observations(spark, tables_dir)
     out = run_folder(spark, "duplicate_report")
     return write_duplicate_report(Q.with_clean_values(obs), out)
@@ -197,11 +197,12 @@ def write_duplicate_report(tidy: DataFrame, out: str) -> DataFrame:
     """Write the duplicates job's three outputs under ``out`` and return the member rows."""
     spark = tidy.sparkSession
     members = Q.duplicate_rows(tidy)
-    ordered = sort_rows(members, ["indicator", "date"])
-    write_csv(ordered, f"{out}/duplicates_rows")
+    members.write.mode("overwrite").parquet(f"{out}/duplicates")
+    members = spark.read.schema(members.schema).parquet(f"{out}/duplicates")
+    write_csv(sort_rows(members, ["indicator", "date"]), f"{out}/duplicates_rows")
     Q.duplicates_by_indicator(tidy).write.mode("overwrite").parquet(f"{out}/duplicates_by_indicator")
     Q.duplicate_conflicts(tidy).write.mode("overwrite").parquet(f"{out}/duplicate_conflicts")
-    return read_csv(spark, f"{out}/duplicates_rows", members.schema)
+    return members
 
 
 def duplicates_by_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:

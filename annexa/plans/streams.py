@@ -16,7 +16,13 @@ def _paths(spark: SparkSession, job: str) -> J.StreamPaths:
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table as a file stream.  A table of several files is a folder, streamed as it is; a
+    single file can't be a stream's source, so its folder is streamed with its name as filter."""
     schema = tables.read_table(spark, tables_dir, name).schema
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables.table_path(tables_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return J.stream_table(spark, tables.table_path(tables_dir, name), schema, files_per_batch=1)
     return J.stream_table(spark, tables_dir, schema, glob=f"{name}.parquet", files_per_batch=1)
 
 

@@ -42,7 +42,7 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -56,16 +56,3 @@ def expected_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tidy CSV files written by earlier runs: path, modified_at, body."""
     return read_table(spark, tables_dir, CSV_EXPORTS)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's cores when its scan yields fewer partitions.
-
-    A table stored as one large row group is read by a single task; for the regex-heavy
-    header tests over sheet rows that leaves the other cores idle.  Large inputs already
-    scan into many partitions and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

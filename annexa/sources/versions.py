@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 COMMIT_MARKER = "_COMMITTED"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def committed_versions(spark: SparkSession, root: str, prefix: str = "v=", marker_name: str = COMMIT_MARKER) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` under ``root`` whose marker file is there."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -21,10 +22,10 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     versions = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), marker_name)
             if fs.exists(marker):
-                versions.append(int(name[2:]))
+                versions.append(int(name[len(prefix):]))
     return sorted(versions)
 
 

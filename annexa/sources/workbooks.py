@@ -131,8 +131,8 @@ def _inventory_batches(batches, schema: pa.Schema):
         cols = {n: [] for n in schema.names}
         paths = batch.column(0).to_pylist()
         for i, path in enumerate(paths):
-            zf = xlsx.open_workbook(batch.column(1)[i].as_py())
-            sheets = xlsx.sheet_list(zf) if zf is not None else None
+            parts = xlsx.workbook_parts(batch.column(1)[i].as_py())
+            sheets = parts and parts[1]
             if sheets is None:
                 rows = [(path, "unreadable", None, None)]
             else:

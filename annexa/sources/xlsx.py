@@ -49,6 +49,10 @@ def column_index(letters: str) -> int:
     return n - 1
 
 
+# What damaged or encrypted parts of a workbook raise.
+READ_ERRORS = (zipfile.BadZipFile, ET.ParseError, KeyError, OSError, EOFError, ValueError, RuntimeError, zlib.error)
+
+
 def open_workbook(content: bytes | None) -> zipfile.ZipFile | None:
     """The zip archive when it holds a workbook part, else None."""
     if not content:
@@ -81,9 +85,9 @@ def sheet_list(zf: zipfile.ZipFile) -> list[tuple[int, str, str | None]] | None:
     the workbook part cannot be parsed."""
     try:
         root = ET.fromstring(zf.read("xl/workbook.xml"))
-    except (KeyError, ET.ParseError, zipfile.BadZipFile, OSError):
+        rels = _relationships(zf, "xl/workbook.xml")
+    except READ_ERRORS:
         return None
-    rels = _relationships(zf, "xl/workbook.xml")
     sheets = []
     sheets_el = root.find(_q("sheets"))
     if sheets_el is None:
@@ -174,6 +178,8 @@ def serial_date_text(text: str, epoch_1904: bool) -> str | None:
     except ValueError:
         return None
     base = _dt.datetime(1904, 1, 1) if epoch_1904 else _dt.datetime(1899, 12, 30)
+    if not epoch_1904 and 1 <= days < 60:
+        days += 1  # day 60 is a 29 February 1900 that never was; the days before it count from 1
     try:
         moment = base + _dt.timedelta(days=days)
     except OverflowError:
@@ -249,6 +255,19 @@ def sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str], dates: set[in
             pending_blank = row_idx + 1
 
 
+def workbook_parts(content: bytes | None):
+    """The open workbook, its sheets, shared strings, date styles and date epoch; None when any
+    of them can't be read, so that every reader agrees on which files are workbooks."""
+    zf = open_workbook(content)
+    sheets = sheet_list(zf) if zf is not None else None
+    if sheets is None:
+        return None
+    try:
+        return zf, sheets, shared_strings(zf), date_styles(zf), _uses_1904(zf)
+    except READ_ERRORS:
+        return None
+
+
 def decode_workbook(content: bytes | None) -> tuple[str, list[tuple[int, str, list | None]]]:
     """Status (``ok``/``unreadable``) and, per sheet, (position, name, rows).
 
@@ -256,23 +275,17 @@ def decode_workbook(content: bytes | None) -> tuple[str, list[tuple[int, str, li
     missing or corrupt; a sheet is read whole before any of it is returned, so a broken
     sheet yields no rows rather than some.
     """
-    zf = open_workbook(content)
-    sheets = sheet_list(zf) if zf is not None else None
-    if sheets is None:
-        return "unreadable", []
-    try:
-        strings = shared_strings(zf)
-        dates = date_styles(zf)
-        epoch = _uses_1904(zf)
-    except (zipfile.BadZipFile, ET.ParseError, OSError, EOFError, ValueError):
+    parts = workbook_parts(content)
+    if parts is None:
         return "unreadable", []
+    zf, sheets, strings, dates, epoch = parts
     out = []
     for pos, name, part in sheets:
         rows = None
         if part is not None and part in zf.namelist():
             try:
                 rows = list(sheet_rows(zf, part, strings, dates, epoch))
-            except (zipfile.BadZipFile, ET.ParseError, OSError, EOFError, ValueError, zlib.error):
+            except READ_ERRORS:
                 rows = None
         out.append((pos, name, rows))
     return "ok", out

@@ -6,7 +6,7 @@ the query's checkpoint, and writes each micro-batch under ``<out>/batch_id=N`` w
 lost or counted twice across stops and restarts.  Readers of the outputs use the
 functions at the end of this module.
 
-Stateful jobs keep their per-key state in Spark's state store (checkpointed with the
+Jobs with running counts keep their per-key state in Spark's state store (checkpointed with the
 query); for very many keys configure the RocksDB state store provider.
 """
 
@@ -23,7 +23,7 @@ from annexa.functions.files import base_name, content_sha256, name_matches
 from annexa.operators import quality as Q
 from annexa.operators import tidy as TD
 from annexa.sources import csv_files as C
-from annexa.sources.versions import commit, latest_version
+from annexa.sources.versions import commit, committed_versions, latest_version
 
 
 @dataclass(frozen=True)
@@ -133,20 +133,16 @@ def run_read_tidy_csv(exports: DataFrame, paths: StreamPaths, available_now: boo
 def run_upsert(observations: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Keep the latest landing per (date, indicator) as rows stream in, late rows included.
 
-    The state store holds the current winner of every key; each batch appends the keys it
-    changed to ``out/changes``.  :func:`read_upserted` merges the change log into the table;
+    Each batch appends its latest row of every key to ``out/changes``; nothing is held
+    between batches.  :func:`read_upserted` merges the change log into the table;
     :func:`compact_upserted` folds the log into a snapshot so reads stay short.
     """
-    prepared = TD.prepare_upsert(observations)
-    winners = prepared.groupBy("date", "indicator").agg(
-        F.max_by(F.struct(*TD.UPSERT_COLUMNS), F.struct("loaded_at", "line_no")).alias("__row")
-    )
-    rows = winners.select(*[F.col(f"__row.{c}").alias(c) for c in TD.UPSERT_COLUMNS])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(f"{paths.out}/changes", batch_id))
+        latest = TD.latest_per_key(TD.prepare_upsert(batch))
+        latest.write.mode("overwrite").parquet(_batch_folder(f"{paths.out}/changes", batch_id))
 
-    return _run(rows.writeStream.outputMode("update").foreachBatch(write_batch), paths, available_now)
+    return _run(observations.writeStream.foreachBatch(write_batch), paths, available_now)
 
 
 # -- quality report ------------------------------------------------------------------------
@@ -193,7 +189,7 @@ def report_from_counts(counts: DataFrame) -> DataFrame:
         F.coalesce(F.sum("no_null_date"), zero).cast("long").alias("no_null_date"),
         F.coalesce(F.sum("no_null_value"), zero).cast("long").alias("no_null_value"),
         F.coalesce(F.sum("duplicate_date_indicator"), zero).cast("long").alias("duplicate_date_indicator"),
-        F.count(F.lit(1)).cast("long").alias("n_indicators"),
+        F.count("indicator").cast("long").alias("n_indicators"),
         F.min("min_date").alias("min_date"),
         F.max("max_date").alias("max_date"),
         F.coalesce(F.sum("rows"), zero).cast("long").alias("rows"),
@@ -226,13 +222,15 @@ def read_upserted(spark: SparkSession, out: str) -> DataFrame:
 
 
 def compact_upserted(spark: SparkSession, out: str) -> int | None:
-    """Write the current table as a committed snapshot covering every batch written so
-    far, so later reads skip the older changes.  Safe to run beside the stream: changes
-    of batches after the snapshot's batch are still merged on read.  Returns the batch
-    id the snapshot covers (None when no batch exists yet)."""
-    batches = spark.read.parquet(f"{out}/changes").agg(F.max("batch_id")).collect()[0][0]
-    if batches is None:
+    """Write the current table as a committed snapshot covering every finished batch, so
+    later reads skip the older changes.  Safe to run beside the stream: a batch whose
+    write hasn't finished is left for the next snapshot, and changes after the snapshot's
+    batch are still merged on read.  Returns the batch id the snapshot covers (None when
+    no batch has finished yet)."""
+    finished = committed_versions(spark, f"{out}/changes", "batch_id=", "_SUCCESS")
+    if not finished:
         return None
+    batches = finished[-1]
     previous = latest_version(spark, f"{out}/current")
     if previous is not None and previous >= batches:
         return previous

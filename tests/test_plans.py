@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from annexa.operators.extract import spec_rows
 from annexa.operators import quality as Q
 from annexa.operators import summaries as S
 from annexa.plans import audit, dashboard, exports, files, sheets
@@ -48,10 +49,10 @@ def test_python_only_in_arrow_callbacks(spark, data_root):
     assert "MapInArrow" not in plan_of(dashboard.describe_values(spark, d))
 
 
-def test_spec_sheet_filter_reaches_the_scan(spark, data_root):
+def test_spec_sheets_are_chosen_before_any_shuffle(spark, data_root):
     d = f"{data_root}/sf0.001"
-    plan = plan_of(sheets.build_tidy(tables.sheet_rows(spark, d), tables.series_specs(spark, d)))
-    assert re.search(r"PushedFilters: \[In\(sheet, \[", plan)
+    plan = plan_of(spec_rows(tables.sheet_rows(spark, d), tables.series_specs(spark, d)))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
 def test_audits_read_only_needed_columns(spark, data_root):
