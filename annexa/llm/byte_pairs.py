@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from annexa.llm.common import documents, whole_text
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 100_000
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
@@ -118,8 +118,8 @@ def _mapped(docs: DataFrame, columns: list[str], definition: str, fields: dict[s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
                 rows = [digest(*encoder.encode(t)) for t in part.column("_text").to_pylist()]
                 new = [pa.array([r[i] for r in rows], types[kind]) for i, kind in enumerate(fields.values())]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *new], names=[*columns, *fields])

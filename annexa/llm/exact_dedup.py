@@ -56,7 +56,7 @@ def golomb_decode(code: bytes, k: int, count: int) -> np.ndarray:
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = pc.ascii_lower(pc.fill_null(batch.column("text"), ""))
-        hashes = [hashlib.sha256(t.encode()).hexdigest() for t in texts.to_pylist()]
+        hashes = [hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in texts]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(hashes, pa.string())],
                                          names=["doc_id", "text_sha256"])
 

@@ -29,7 +29,7 @@ from annexa.operators.ranking import broadcast_if_small
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 LEADER_TURNS = 1
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 SMALL_TABLE = 500_000
 
 
