@@ -6,8 +6,9 @@ shingle stops as soon as its next arrival comes after every register's first.  T
 agree in a register with the probability Jaccard similarity of their weighted shingles.
 
 Texts that agree in a whole band of registers are candidates.  In each band's bucket all are
-compared with a leader, LEADER_TURNS times with different ones; only members that are in
-different groups after that are compared with each other.  Similarity is the Jaccard similarity of the shingle sets.
+compared with a leader, the smallest doc_id; only buckets whose other members are in different
+groups after that are compared in full, block against block.  Similarity is the Jaccard
+similarity of the shingle sets.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,9 @@ from annexa.operators.ranking import broadcast_if_small
 
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
-LEADER_TURNS = 1
+# A block of a bucket holds about this many shingles; each member counts as MEMBER_WEIGHT more.
+BLOCK_WEIGHT, MEMBER_WEIGHT = 250_000, 250
+SHINGLES_AT_ONCE = 2048
 BLOCK_BYTES = 1 << 19
 SMALL_TABLE = 500_000
 
@@ -99,42 +103,83 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of doc_ids whose texts reach the similarity."""
-    pairs = stored(pairs, "near-dedup-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("_needed")).distinct()
-    needed = stored(needed, "near-dedup-needed")
+def _with_sets(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_id and shingles of the documents that ``rows`` (doc_id) name."""
+    needed = stored(rows.select(F.col("doc_id").alias("_needed")).distinct(), "near-dedup-needed")
     texts = docs.join(broadcast_if_small(needed, SMALL_TABLE), F.col("doc_id") == F.col("_needed"), "left_semi")
-    sets = stored(texts.mapInArrow(_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "near-dedup-sets")
+    return stored(texts.mapInArrow(_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "near-dedup-sets")
+
+
+def _links_to_leaders(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a member and the leader of one of its buckets that reach the similarity."""
+    pairs = stored(members.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), "near-dedup-pairs")
+    sets = _with_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
     both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a"))
     return both.select("a", "b", "set_a", "set_b").mapInArrow(_similar, "a long, b long")
 
 
-def _with_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a bucket's leader and each member of another group.  The first leader is the
-    smallest doc_id, the same in many buckets; later ones are drawn by hash for each bucket."""
-    order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", "band", F.lit(turn))
-    leaders = members.groupBy("band").agg(F.min(F.struct(order.alias("_o"), "doc_id", "group")).alias("_l"))
-    return (members.join(leaders, "band").where(F.col("group") != F.col("_l.group"))
-            .select(F.greatest("doc_id", "_l.doc_id").alias("a"), F.least("doc_id", "_l.doc_id").alias("b")).distinct())
-
-
-def _across_groups(members: DataFrame) -> DataFrame:
-    """All pairs of one bucket that lie in different groups and whose sizes allow the similarity."""
-    left, right = ([F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "group")] for side in "ab")
-    fits = (F.least("n_shingles_a", "n_shingles_b") >= SIMILARITY * F.greatest("n_shingles_a", "n_shingles_b"))
-    return (members.select("band", *left).join(members.select("band", *right), "band")
-            .where((F.col("doc_id_a") > F.col("doc_id_b")) & (F.col("group_a") != F.col("group_b")) & fits)
-            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-
-
-def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` with their groups so far, in the buckets that hold more than one group."""
-    placed = (members.drop("group").join(groups, F.col("doc_id") == F.col("node"), "left")
-              .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")))
-    split = placed.groupBy("band").agg(F.min("group").alias("_g"), F.max("group").alias("_h")).where("_g <> _h")
-    return placed.join(split.select("band"), "band", "left_semi")
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each of ``right``."""
+    names, column = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    row = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in (*left, *right)])
+    from_left = row < len(left)
+    common = np.isin(np.arange(len(names)), column[from_left]) & np.isin(np.arange(len(names)), column[~from_left])
+    inside = common[column]
+    row, column = row[inside], (np.cumsum(common) - 1)[column[inside]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(common.sum()), SHINGLES_AT_ONCE):
+        a, b = np.searchsorted(column, [start, start + SHINGLES_AT_ONCE])
+        has = np.zeros((len(left) + len(right), SHINGLES_AT_ONCE), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        total += has[:len(left)] @ has[len(left):].T
+    return total
+
+
+def _links_of_cell(cell: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect what is similar between two blocks of a bucket, or inside one."""
+    ids, groups = cell["doc_id"].to_numpy(), cell["group"].to_numpy()
+    sets = [np.frombuffer(x, np.uint64) for x in cell["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    low, high = (np.flatnonzero(cell["block"] == cell[side]) for side in ("low", "high"))
+    label = np.arange(len(ids))
+    if len(low) and len(high):
+        shared = shared_shingles([sets[i] for i in low], [sets[i] for i in high])
+        near = shared >= SIMILARITY * (sizes[low][:, None] + sizes[high] - shared)
+        a, b = np.nonzero(near & (groups[low][:, None] != groups[high]))
+        a, b, before = low[a], high[b], None
+        while before is None or (label != before).any():
+            before = label.copy()
+            np.minimum.at(label, a, before[b])
+            np.minimum.at(label, b, before[a])
+    linked = label != np.arange(len(ids))
+    return pd.DataFrame({"a": ids[linked], "b": ids[label[linked]]})
+
+
+def _links_across_groups(members: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between members of one bucket that their leaders left in different groups.
+
+    A bucket is cut into blocks of bounded weight, and each two blocks meet in a cell of their own,
+    so a shingle set travels once for each block and not for each pair.  Buckets with the same
+    members are compared once."""
+    placed = stored(members.join(groups, F.col("doc_id") == F.col("node"), "left")
+                    .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")),
+                    "near-dedup-placed")
+    buckets = placed.groupBy("band").agg(
+        F.min("group").alias("_g"), F.max("group").alias("_h"), F.count("*").alias("_n"), F.min("doc_id").alias("_first"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("_members"), F.sum(F.col("n_shingles") + MEMBER_WEIGHT).alias("_weight"))
+    buckets = buckets.where("_g <> _h").groupBy("_n", "_first", "_members", "_weight").agg(F.min("band").alias("band"))
+    blocks = F.ceil(F.col("_weight") / BLOCK_WEIGHT)
+    cells = (placed.join(buckets.select("band", blocks.alias("_blocks")), "band")
+             .withColumn("block", F.pmod(F.xxhash64("doc_id"), "_blocks"))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+             .select("band", "doc_id", "group", "block", F.least("block", "_other").alias("low"),
+                     F.greatest("block", "_other").alias("high")))
+    cells = stored(cells, "near-dedup-cells")
+    return (cells.join(_with_sets(cells, docs), "doc_id").groupBy("band", "low", "high")
+            .applyInPandas(_links_of_cell, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -153,17 +198,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = same.select(F.col("first").alias("doc_id"))
     buckets = stored(some.select("doc_id", "n_shingles", "bands").join(first, "doc_id")
                      .select("doc_id", "n_shingles", F.explode("bands").alias("band")), "near-dedup-bands")
-    bounds = buckets.groupBy("band").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high"))
-    members = stored(buckets.join(bounds.where("_low <> _high").select("band"), "band")
-                     .withColumn("group", F.col("doc_id")), "near-dedup-members")
-    links = None
-    for turn in range(LEADER_TURNS + 1):
-        pairs = _with_leaders(members, turn) if turn < LEADER_TURNS else _across_groups(members)
-        found = stored(_verified(pairs, docs), "near-dedup-links")
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-        if turn < LEADER_TURNS:
-            members = stored(_open_buckets(members, groups), "near-dedup-members")
+    leaders = buckets.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("_last"))
+    members = stored(buckets.join(leaders.where("leader <> _last").select("band", "leader"), "band")
+                     .where("doc_id <> leader"), "near-dedup-members")
+    groups = components(_links_to_leaders(members, docs))
+    more = _links_across_groups(members, groups, docs)
+    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     classes = stored(same.join(groups, F.col("first") == F.col("node"), "left")
                      .where("n > 1 or component is not null")

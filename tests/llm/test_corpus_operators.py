@@ -75,6 +75,29 @@ def shingles(text: str | None) -> set:
     return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} - {()}
 
 
+def test_shared_shingles_between_blocks(monkeypatch):
+    monkeypatch.setattr(near_dedup, "SHINGLES_AT_ONCE", 7)
+    rng = np.random.default_rng(5)
+    left, right = ([np.unique(rng.integers(0, 90, n)).astype(np.uint64) for n in sizes] for sizes in ((1, 40, 60), (80, 3)))
+    expected = [[len(np.intersect1d(a, b)) for b in right] for a in left]
+    assert near_dedup.shared_shingles(left, right).tolist() == expected
+
+
+def test_links_that_leaders_miss(spark, monkeypatch):
+    """Made-up texts of one bucket, whose blocks are cut so small that every two members meet across blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 300)
+    words = [f"w{i}" for i in range(200)]
+    texts = {i: " ".join(words[:100 - i % 3] if i % 2 else words[100:200 - i % 3]) for i in range(2, 14)}
+    texts[14] = "nothing like the others at all"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, _text string")
+    members = spark.createDataFrame([(7, i, len(t.split()) - 4) for i, t in texts.items()],
+                                    "band long, doc_id long, n_shingles long")
+    none = spark.createDataFrame([], "node long, component long")
+    links = near_dedup._links_across_groups(members, none, docs)
+    got = {r.node: r.component for r in near_dedup.components(links).collect()}
+    assert got == {i: 3 if i % 2 else 2 for i in range(2, 14)}
+
+
 def test_near_duplicates(docs, none):
     sets = [shingles(t) for t in TEXTS]
     group = list(range(len(TEXTS)))
