@@ -103,17 +103,15 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
 
-def _with_sets(rows: DataFrame, docs: DataFrame) -> DataFrame:
+def _sets_of(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """doc_id and shingles of the documents that ``rows`` (doc_id) name."""
     needed = stored(rows.select(F.col("doc_id").alias("_needed")).distinct(), "near-dedup-needed")
     texts = docs.join(broadcast_if_small(needed, SMALL_TABLE), F.col("doc_id") == F.col("_needed"), "left_semi")
     return stored(texts.mapInArrow(_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "near-dedup-sets")
 
 
-def _links_to_leaders(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a member and the leader of one of its buckets that reach the similarity."""
-    pairs = stored(members.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), "near-dedup-pairs")
-    sets = _with_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
+def _links_to_leaders(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of a member and a leader that reach the similarity."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a"))
     return both.select("a", "b", "set_a", "set_b").mapInArrow(_similar, "a long, b long")
@@ -158,7 +156,7 @@ def _links_of_cell(cell: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[linked], "b": ids[label[linked]]})
 
 
-def _links_across_groups(members: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+def _links_across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) between members of one bucket that their leaders left in different groups.
 
     A bucket is cut into blocks of bounded weight, and each two blocks meet in a cell of their own,
@@ -177,8 +175,7 @@ def _links_across_groups(members: DataFrame, groups: DataFrame, docs: DataFrame)
              .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
              .select("band", "doc_id", "group", "block", F.least("block", "_other").alias("low"),
                      F.greatest("block", "_other").alias("high")))
-    cells = stored(cells, "near-dedup-cells")
-    return (cells.join(_with_sets(cells, docs), "doc_id").groupBy("band", "low", "high")
+    return (cells.join(sets, "doc_id").groupBy("band", "low", "high")
             .applyInPandas(_links_of_cell, "a long, b long"))
 
 
@@ -201,8 +198,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = buckets.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("_last"))
     members = stored(buckets.join(leaders.where("leader <> _last").select("band", "leader"), "band")
                      .where("doc_id <> leader"), "near-dedup-members")
-    groups = components(_links_to_leaders(members, docs))
-    more = _links_across_groups(members, groups, docs)
+    pairs = stored(members.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), "near-dedup-pairs")
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
+    groups = components(_links_to_leaders(pairs, sets))
+    more = _links_across_groups(members, groups, sets)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     classes = stored(same.join(groups, F.col("first") == F.col("node"), "left")

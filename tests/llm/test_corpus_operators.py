@@ -93,7 +93,7 @@ def test_links_that_leaders_miss(spark, monkeypatch):
     members = spark.createDataFrame([(7, i, len(t.split()) - 4) for i, t in texts.items()],
                                     "band long, doc_id long, n_shingles long")
     none = spark.createDataFrame([], "node long, component long")
-    links = near_dedup._links_across_groups(members, none, docs)
+    links = near_dedup._links_across_groups(members, none, near_dedup._sets_of(members, docs))
     got = {r.node: r.component for r in near_dedup.components(links).collect()}
     assert got == {i: 3 if i % 2 else 2 for i in range(2, 14)}
 
