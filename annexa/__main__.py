@@ -12,6 +12,7 @@ import argparse
 import inspect
 import sys
 
+from annexa.operators.sheets import LayoutRules
 from annexa.plans import audit, dashboard, exports, files, sheets, streams
 from annexa.session import build_session
 
@@ -42,6 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master for local runs")
+    parser.add_argument("--work-dir", help="folder for the tables a build or refresh writes, overwritten by the next run")
+    parser.add_argument("--strict", action="store_true", help="stop a build when a sheet fails its layout check")
+    parser.add_argument("--year-labels", choices=["strict", "leading_digits"], help="how a build reads year labels")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list:
@@ -52,8 +56,13 @@ def main(argv: list[str] | None = None) -> int:
     job = find_job(args.job)
     if job is None:
         parser.error(f"unknown job {args.job!r}; see --list")
+    options = {"out": args.work_dir, "strict": args.strict,
+               "rules": args.year_labels and LayoutRules(year_labels=args.year_labels)}
+    options = {name: value for name, value in options.items() if value}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} doesn't take the options for {', '.join(sorted(unknown))}")
     spark = build_session(args.master)
-    job(spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
+    job(spark, args.tables_dir, **options).write.mode("overwrite").parquet(args.out_dir)
     return 0
 
 

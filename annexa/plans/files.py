@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annexa.operators import files as FO
 from annexa.operators import quality as Q
+from annexa.operators.sheets import RULES, LayoutRules
 from annexa.plans.audit import write_duplicate_report
 from annexa.plans.sheets import run_build
 from annexa.session import run_folder
@@ -83,7 +84,7 @@ def expected_sheet_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh(files: DataFrame, specs: DataFrame, out: str, strict: bool = False,
-            ingested_at: str | None = None) -> DataFrame:
+            ingested_at: str | None = None, rules: LayoutRules = RULES) -> DataFrame:
     """The whole run over a landing folder, each stage reading what the previous one wrote:
     manifest (CSV), decoded workbooks (Parquet), tidy build (Parquet and CSV), duplicate
     report (CSV) and quality report (text).  Returns the quality checks of the tidy table."""
@@ -91,7 +92,7 @@ def refresh(files: DataFrame, specs: DataFrame, out: str, strict: bool = False,
     manifest = write_manifest(files, f"{out}/manifest", ingested_at).select("path")
     workbooks = files.join(manifest, "path", "left_semi")
     decoded = WB.write_decoded(workbooks, f"{out}/decoded")
-    built = run_build(WB.sheet_rows_of(decoded), specs, f"{out}/build", strict=strict)
+    built = run_build(WB.sheet_rows_of(decoded), specs, f"{out}/build", strict, rules)
     write_duplicate_report(built.tidy, f"{out}/duplicates")
     report = Q.quality_report(built.tidy)
     report.write.mode("overwrite").parquet(f"{out}/quality")
@@ -102,10 +103,11 @@ def refresh(files: DataFrame, specs: DataFrame, out: str, strict: bool = False,
     return quality
 
 
-def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh(
-        tables.workbook_files(spark, tables_dir), tables.series_specs(spark, tables_dir), run_folder(spark, "refresh")
-    )
+def end_to_end_refresh(spark: SparkSession, tables_dir: str, out: str | None = None, strict: bool = False,
+                       rules: LayoutRules = RULES) -> DataFrame:
+    """The whole run over the stored raw files, into ``out`` or a folder of its own (see :func:`refresh`)."""
+    return refresh(tables.workbook_files(spark, tables_dir), tables.series_specs(spark, tables_dir),
+                   out or run_folder(spark, "refresh"), strict, rules=rules)
 
 
 def file_changes_with_content(files: DataFrame, prior: DataFrame) -> DataFrame:

@@ -32,10 +32,10 @@ class SpecSheets:
     located: DataFrame
 
 
-def spec_sheets(rows: DataFrame, specs: DataFrame) -> SpecSheets:
+def spec_sheets(rows: DataFrame, specs: DataFrame, rules: SH.LayoutRules = SH.RULES) -> SpecSheets:
     limited = X.spec_rows(rows, specs)
-    targets = X.sheet_targets(limited, specs)
-    return SpecSheets(limited, specs, targets, X.locate_wide(limited, targets))
+    targets = X.sheet_targets(limited, specs, rules)
+    return SpecSheets(limited, specs, targets, X.locate_wide(limited, targets, rules))
 
 
 def load_spec_sheets(spark: SparkSession, tables_dir: str) -> SpecSheets:
@@ -115,9 +115,9 @@ def extract_quarterly_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.extract_quarterly_long(s.rows, s.targets)
 
 
-def build_tidy(rows: DataFrame, specs: DataFrame) -> DataFrame:
+def build_tidy(rows: DataFrame, specs: DataFrame, rules: SH.LayoutRules = SH.RULES) -> DataFrame:
     """The tidy table built from sheet rows and specs (not written)."""
-    return X.build_indicators(X.spec_rows(rows, specs), specs)
+    return X.build_indicators(X.spec_rows(rows, specs), specs, rules)
 
 
 @dataclass
@@ -127,17 +127,18 @@ class BuildResult:
     summary: DataFrame
 
 
-def run_build(rows: DataFrame, specs: DataFrame, out: str, strict: bool = False) -> BuildResult:
+def run_build(rows: DataFrame, specs: DataFrame, out: str, strict: bool = False,
+              rules: SH.LayoutRules = SH.RULES) -> BuildResult:
     """The build job: check layouts, build, write Parquet and CSV under ``out``, summarise.
 
     Every spec'd sheet failing its layout check is written to ``out``/layout_failures.  In
     strict mode a failure raises before any table is written; otherwise failing sheets
-    just contribute nothing.  Returns the tidy table read back from its Parquet copy.
+    just contribute nothing.  ``rules`` say how headers and year labels are read.  Returns the tidy table read back from its Parquet copy.
     """
     spark = rows.sparkSession
-    s = spec_sheets(rows, specs)
+    s = spec_sheets(rows, specs, rules)
     if strict:
-        bad = X.layout_check(s.targets, s.located).where(F.col("status") != "ok").limit(20).collect()
+        bad = X.layout_check(s.targets, s.located, rules).where(F.col("status") != "ok").limit(20).collect()
         if bad:
             listed = ", ".join(f"{r.path}!{r.sheet} (spec {r.spec_id}: {r.status})" for r in bad)
             raise LayoutError(f"spec'd sheets failing the layout check: {listed}")
@@ -145,11 +146,11 @@ def run_build(rows: DataFrame, specs: DataFrame, out: str, strict: bool = False)
     # cuts the lineage so the failure report and the build do not rescan the sheet rows.
     s.targets.write.mode("overwrite").parquet(f"{out}/targets")
     targets = spark.read.parquet(f"{out}/targets")
-    s.located.write.mode("overwrite").parquet(f"{out}/located")
+    X.locate_wide(s.rows, targets, rules).write.mode("overwrite").parquet(f"{out}/located")
     located = spark.read.parquet(f"{out}/located")
-    failures = X.layout_check(targets, located).where(F.col("status") != "ok")
+    failures = X.layout_check(targets, located, rules).where(F.col("status") != "ok")
     failures.write.mode("overwrite").parquet(f"{out}/layout_failures")
-    built = X.build_from(s.rows, targets, located)
+    built = X.build_from(s.rows, targets, located, rules)
     built.write.mode("overwrite").parquet(f"{out}/tidy_parquet")
     tidy = spark.read.parquet(f"{out}/tidy_parquet")
     write_tidy_csv(tidy, f"{out}/tidy_csv")
@@ -158,11 +159,14 @@ def run_build(rows: DataFrame, specs: DataFrame, out: str, strict: bool = False)
     return BuildResult(tidy, spark.read.parquet(f"{out}/layout_failures"), spark.read.parquet(f"{out}/summary"))
 
 
-def build_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the tidy indicator table from all spec'd sheets and write it (report mode)."""
-    result = run_build(
-        tables.sheet_rows(spark, tables_dir), tables.series_specs(spark, tables_dir), run_folder(spark, "build")
-    )
+def build_indicators(spark: SparkSession, tables_dir: str, out: str | None = None, strict: bool = False,
+                     rules: SH.LayoutRules = SH.RULES) -> DataFrame:
+    """Build the tidy indicator table from all spec'd sheets and write it.
+
+    ``out`` is the folder that the next run overwrites; without it each run has its own.  A
+    failing layout check is reported, or stops the job before it writes if ``strict``."""
+    result = run_build(tables.sheet_rows(spark, tables_dir), tables.series_specs(spark, tables_dir),
+                       out or run_folder(spark, "build"), strict, rules)
     return result.tidy
 
 

@@ -308,6 +308,15 @@ def test_leading_digit_year_labels(spark):
     ]
 
 
+def test_build_reads_year_labels_by_its_rules(spark, tmp_path):
+    from annexa.operators.sheets import LayoutRules
+    from annexa.plans.sheets import run_build
+
+    rules = LayoutRules(year_labels="leading_digits")
+    result = run_build(sheet(spark, G1, name="Cuadro 5"), specs_df(spark, [Q_SPEC]), str(tmp_path / "build"), rules=rules)
+    assert {"2024-03-31", "2024-06-30"} <= {str(r["date"]) for r in result.tidy.collect()}
+
+
 def test_year_label_variants(spark):
     s = located(spark, G1, Q_SPEC, "Cuadro 5")
     got = sorted((r["position"], r["year_label"], r["strict_date"], r["leading_digits_date"])
