@@ -27,6 +27,10 @@ _SIZE = "__size"
 _OFFSET = "__offset"
 
 
+# Rows of a table of keys that may be broadcast.
+SMALL_TABLE = 500_000
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged
     (Spark then picks the join strategy from measured sizes)."""

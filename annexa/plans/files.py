@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annexa.operators import files as FO
 from annexa.operators import quality as Q
+from annexa.operators.ranking import SMALL_TABLE, broadcast_if_small
 from annexa.operators.sheets import RULES, LayoutRules
 from annexa.plans.audit import write_duplicate_report
 from annexa.plans.sheets import run_build
@@ -79,7 +80,7 @@ def scan_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expected_sheet_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     expected = tables.expected_sheets(spark, tables_dir)
     files = tables.workbook_files(spark, tables_dir)
-    wanted = files.join(expected.select("path").distinct(), "path", "left_semi")
+    wanted = files.join(broadcast_if_small(expected.select("path").distinct(), SMALL_TABLE), "path", "left_semi")
     return FO.expected_sheet_audit(expected, files, WB.sheet_inventory(wanted))
 
 
@@ -89,9 +90,9 @@ def refresh(files: DataFrame, specs: DataFrame, out: str, strict: bool = False,
     manifest (CSV), decoded workbooks (Parquet), tidy build (Parquet and CSV), duplicate
     report (CSV) and quality report (text).  Returns the quality checks of the tidy table."""
     spark = files.sparkSession
-    manifest = write_manifest(files, f"{out}/manifest", ingested_at).select("path")
-    workbooks = files.join(manifest, "path", "left_semi")
-    decoded = WB.write_decoded(workbooks, f"{out}/decoded")
+    write_manifest(files, f"{out}/manifest", ingested_at)
+    # The manifest lists the files whose names match; the same filter keeps their contents out of a join.
+    decoded = WB.write_decoded(WB.matching_files(files), f"{out}/decoded")
     built = run_build(WB.sheet_rows_of(decoded), specs, f"{out}/build", strict, rules)
     write_duplicate_report(built.tidy, f"{out}/duplicates")
     report = Q.quality_report(built.tidy)
@@ -108,10 +109,3 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, out: str | None = N
     """The whole run over the stored raw files, into ``out`` or a folder of its own (see :func:`refresh`)."""
     return refresh(tables.workbook_files(spark, tables_dir), tables.series_specs(spark, tables_dir),
                    out or run_folder(spark, "refresh"), strict, rules=rules)
-
-
-def file_changes_with_content(files: DataFrame, prior: DataFrame) -> DataFrame:
-    """Manifest changes of the matching files, with their contents attached (removed files have none)."""
-    matching = WB.matching_files(files)
-    changes = FO.manifest_changes(FO.fingerprints(matching), prior)
-    return changes.join(matching.select("path", "content"), "path", "left")

@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annexa.functions.files import base_name
 from annexa.operators import extract as X
 from annexa.operators import files as FO
+from annexa.operators.ranking import SMALL_TABLE, broadcast_if_small
 from annexa.sources import workbooks as WB
 from annexa.sources.versions import commit, latest_version
 
@@ -42,7 +44,7 @@ def incremental_refresh(files: DataFrame, specs: DataFrame, root: str, scratch:
                         ingested_at: str | None = None) -> DataFrame:
     """Refresh the versioned tidy table at ``root`` from the current landing folder.
 
-    ``scratch`` receives the decoded sheet rows of the rebuilt files.  Returns the new
+    ``scratch`` receives the file changes and the decoded sheet rows of the rebuilt files.  Returns the new
     current tidy table.
     """
     spark = files.sparkSession
@@ -54,8 +56,10 @@ def incremental_refresh(files: DataFrame, specs: DataFrame, root: str, scratch:
 
     matching = WB.matching_files(files)
     current = FO.fingerprints(matching)
-    changes = FO.manifest_changes(current, prior_manifest)
-    rebuild = changes.where(F.col("status").isin("new", "changed")).select("path")
+    # Written once, so that every later step sees the same hashes and no file is hashed again.
+    FO.manifest_changes(current, prior_manifest).write.mode("overwrite").parquet(f"{scratch.rstrip('/')}/changes")
+    changes = spark.read.parquet(f"{scratch.rstrip('/')}/changes")
+    rebuild = broadcast_if_small(changes.where(F.col("status").isin("new", "changed")).select("path"), SMALL_TABLE)
     keep = changes.where(F.col("status") == "unchanged").select("path")
 
     decoded = WB.write_decoded(matching.join(rebuild, "path", "left_semi"), f"{scratch.rstrip('/')}/decoded")
@@ -63,6 +67,8 @@ def incremental_refresh(files: DataFrame, specs: DataFrame, root: str, scratch:
     kept = prior_tidy.join(keep, "path", "left_semi")
     new_tidy = kept.select(*X.BUILD_COLUMNS).unionByName(rebuilt.select(*X.BUILD_COLUMNS))
 
-    manifest = FO.file_manifest(matching, WB.WORKBOOK_GLOB, ingested_at or FO.run_time_text())
+    manifest = changes.where(F.col("status") != "removed").select(
+        base_name("path").alias("file"), "path", F.col("current_sha256").alias("sha256"),
+        F.col("current_size").alias("size_bytes"), F.lit(ingested_at or FO.run_time_text()).alias("ingested_at")).distinct()
     write_version(new_tidy, manifest, root, previous + 1)
     return read_current(spark, root)

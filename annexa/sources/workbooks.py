@@ -122,10 +122,6 @@ def sheet_rows_of(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("kind") == "row").select("path", "sheet", "row_idx", "cells")
 
 
-def file_status_of(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("kind") == "file").select("path", "status")
-
-
 def _inventory_batches(batches, schema: pa.Schema):
     for batch in batches:
         cols = {n: [] for n in schema.names}
