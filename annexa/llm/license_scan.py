@@ -1,16 +1,19 @@
 """License notices found by conditional compression.
 
-A block of text is compressed alone and with each license template as a raw dictionary.  The
-template that saves the most bytes is the likeliest source of the block, and the words that
-differ from the template's confirm or refuse it.
+Around each word that license notices have, the words of a text are laid against those of every
+license template; few differences confirm a notice, wherever its lines break.  The block that it
+fills is compressed alone and with the template as a raw dictionary.  Where several templates
+claim the same words, the one that saves the most bytes is the source of the block.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -19,96 +22,239 @@ from pyspark.sql import functions as F
 
 from annexa.llm.common import documents, whole_text
 
-# Usual notices of common licenses, by SPDX identifier.
+_GPL = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+        "option) any later version.")
+_GPL_ONLY = ("This program is free software; you can redistribute it and/or modify it under the terms of {} as published "
+             "by the Free Software Foundation{}.")
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+_CC_LINK = "This work is licensed under the Creative Commons {} 4.0 International License. To view a copy of this license, visit"
+
+
+def _gpl(version: int) -> list[str]:
+    return [_GPL.format(version), _GPL_ONLY.format(f"the GNU General Public License version {version}", ""),
+            _GPL_ONLY.format(f"version {version} of the GNU General Public License", ""),
+            _GPL_ONLY.format("the GNU General Public License", f", version {version} of the License"),
+            f"This work is licensed under the GNU General Public License, version {version}."]
+
+
+# Usual notices and file headers of common licenses, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License.",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS '
+        "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License.",
     ],
     "BSD-3-Clause": [
-        "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "CC-BY-4.0": [_CC.format("Attribution"), _CC_LINK.format("Attribution")],
+    "CC-BY-SA-4.0": [_CC.format("Attribution-ShareAlike"), _CC_LINK.format("Attribution-ShareAlike")],
+    "CC-BY-NC-4.0": [_CC.format("Attribution-NonCommercial"), _CC_LINK.format("Attribution-NonCommercial")],
+    "GPL-2.0": _gpl(2),
+    "GPL-3.0": _gpl(3),
     "MIT": [
-        "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
         "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
         "conditions:",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
+}
+# What the licenses are called.  A name is a notice after one of LEADS, after another notice and one
+# of JOINTS, or alone on its lines, as a heading.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License Version 2.0, January 2004"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "CC-BY-4.0": ["CC BY 4.0", "CC-BY-4.0", "CC-BY 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "CC-BY-SA-4.0", "CC-BY-SA 4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC-BY-NC-4.0", "CC-BY-NC 4.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0",
+                "GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0",
+                "GNU General Public License Version 3, 29 June 2007"],
+    "MIT": ["MIT License", "MIT License (MIT)"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0"],
 }
-# Words of which every template has one, so that other lines need no compression.
-CANDIDATE = r"(?i)licen[sc]e|permission is hereby|redistribution and use"
+LEADS = ["licensed under", "released under", "distributed under", "available under", "under the terms of",
+         "licensed under either of"]
+JOINTS = ["or", "and", "or under", "and under"]
+# Names that may not differ inside a notice: a word more or less names another license.
+_FIXED = ["gnu general public license", "mozilla public license", "apache license", "mit license"]
+# Every template has one of these words, so that other texts need no search.
+CANDIDATE = r"(?i)licen[sc]e|hereby|redistribution|\bcc\b"
 MAX_DIFFERENCE = 0.15
-_WORDS = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+_WORDS = re.compile(r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*")
+_ANCHOR = re.compile(r"licen[sc]e|hereby|redistribution|^cc\b")
+
+
+class Template(NamedTuple):
+    license: str
+    words: list[str]
+    distinct: frozenset[str]
+    kind: str  # notice, joined or heading
+    slack: int  # words that may differ
+    anchors: list[int]
+    fixed: list[tuple[int, int]]
+    compressor: zstandard.ZstdCompressor
+
+
+class Notice(NamedTuple):
+    start: int  # words of the text
+    end: int
+    template: Template
+    differences: list[str]
+    bytes_saved: int
+    saved: float
+    block: str
+
+
+def _words(text: str) -> list[str]:
+    return [w.lower() for w in _WORDS.findall(text)]
 
 
 @lru_cache(1)
-def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-    made = []
+def _templates() -> list[Template]:
+    made = {}
     for name, notices in TEMPLATES.items():
-        for text in notices:
+        short = [("notice", f"{lead} {the}{n}") for n in NAMES[name] for lead in LEADS for the in ("", "the ")]
+        short += [("joined", f"{joint} {the}{n}") for n in NAMES[name] for joint in JOINTS for the in ("", "the ")]
+        short += [("heading", f"{the}{n}") for n in NAMES[name] for the in ("", "the ")]
+        for kind, text in [*(("notice", t) for t in notices), *short]:
+            words = _words(text)
+            fixed = [(i, i + len(f)) for f in map(str.split, _FIXED) for i in range(len(words)) if words[i:i + len(f)] == f]
             raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            made.append((name, _WORDS.findall(text.lower()), zstandard.ZstdCompressor(level=19, dict_data=raw)))
-    return made
+            made.setdefault((kind, *words), Template(
+                name, words, frozenset(words), kind, int(MAX_DIFFERENCE * len(words)) if kind == "notice" else 0,
+                [i for i, w in enumerate(words) if _ANCHOR.search(w)], fixed,
+                zstandard.ZstdCompressor(level=19, dict_data=raw)))
+    return list(made.values())
+
+
+def _differences(template: Template, words: list[str]) -> tuple[int, int, list[str]] | None:
+    """Where in ``words`` the template's wording starts and ends, and the words that differ, or
+    None if they are too many, change a number or change a license's name."""
+    if len(template.distinct.difference(words)) > template.slack:
+        return None
+    steps = [list(s) for s in SequenceMatcher(None, template.words, words, autojunk=False).get_opcodes()]
+    # Words before and after the notice belong to the text around it.
+    steps[0][3] = max(steps[0][3], steps[0][4] - (steps[0][2] - steps[0][1]))
+    steps[-1][4] = min(steps[-1][4], steps[-1][3] + (steps[-1][2] - steps[-1][1]))
+    changed = []
+    for kind, a, b, c, d in steps:
+        if kind != "equal" and (a < b or c < d):
+            changed += [*(f"-{x}" for x in template.words[a:b]), *(f"+{x}" for x in words[c:d])]
+            if any((a < end and b > start) if a < b else start < a < end for start, end in template.fixed):
+                return None
+    if len(changed) > template.slack or any(ch.isdigit() for w in changed for ch in w):
+        return None
+    return steps[0][3], steps[-1][4], changed
+
+
+@lru_cache(1)
+def _plain() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=19)
 
 
 @lru_cache(20_000)
-def best_template(block: str) -> tuple[str, float, list[str]] | None:
-    """License, share of bytes saved and differing words of the template nearest to ``block``, or
-    None if no template's wording is confirmed.  Templates are tried from the largest saving on."""
+def _saving(block: str, template: int) -> tuple[int, float]:
+    """Bytes of ``block`` that the template saves, and their share."""
     data = block.lower().encode()
-    words = _WORDS.findall(block.lower())
-    alone = len(zstandard.ZstdCompressor(level=19).compress(data))
-    ranked = sorted(((alone - len(c.compress(data))) / alone, -i) for i, (_, _, c) in enumerate(_compressors()))
-    for saved, i in reversed(ranked):
-        if saved <= 0:
-            break
-        name, wording, _ = _compressors()[-i]
-        steps = SequenceMatcher(None, wording, words, autojunk=False).get_opcodes()
-        # Words before and after the notice belong to the text around it.
-        if steps[0][0] == "insert":
-            steps = steps[1:]
-        if steps and steps[-1][0] == "insert":
-            steps = steps[:-1]
-        changed = [w for kind, a, b, c, d in steps if kind != "equal" for w in
-                   [*(f"-{x}" for x in wording[a:b]), *(f"+{x}" for x in words[c:d])]]
-        numbers = any(any(ch.isdigit() for ch in w) for w in changed)
-        if not numbers and len(changed) <= MAX_DIFFERENCE * len(wording):
-            return name, round(saved, 4), changed
-    return None
+    alone = len(_plain().compress(data))
+    saved = alone - len(_templates()[template].compressor.compress(data))
+    return saved, round(saved / alone, 4)
+
+
+def _confirmed(text: str, words: list[str], starts: array) -> Iterator[Notice]:
+    """Every template's notices in ``text``, whose words start at ``starts``."""
+    templates = _templates()
+    reach = max(len(t.words) + t.slack for t in templates)
+    done = [0] * len(templates)  # the end of each template's last notice
+    for at in (i for i, w in enumerate(words) if _ANCHOR.search(w)):
+        near = set(words[max(0, at - reach):at + reach])
+        for k, t in enumerate(templates):
+            if at < done[k] or len(t.distinct - near) > t.slack:
+                continue
+            for anchor in t.anchors:
+                first, found = at - anchor, None
+                if first >= 0 and words[first:first + len(t.words)] == t.words:
+                    found = 0, len(t.words), []
+                elif t.slack:
+                    first = max(0, first - t.slack)
+                    found = _differences(t, words[first:at - anchor + len(t.words) + t.slack])
+                if found:
+                    start, end = first + found[0], first + found[1]
+                    done[k] = end
+                    stop = starts[end - 1] + len(words[end - 1])
+                    stop += len(re.match(r"\S*", text[stop:stop + 3])[0])  # closing punctuation
+                    block = text[starts[start]:stop]
+                    yield Notice(start, end, t, found[2], *_saving(block, k), block)
+                    break
+
+
+def _alone(text: str, begin: int, end: int) -> bool:
+    """Whether no other word stands on the lines from ``begin`` to ``end``."""
+    after = text.find("\n", end)
+    return not (_WORDS.search(text, text.rfind("\n", 0, begin) + 1, begin)
+                or _WORDS.search(text, end, len(text) if after < 0 else after))
+
+
+def notices(text: str) -> list[tuple[int, str, str, float, list[str]]]:
+    """line, block, license, saved and differences of the notices in ``text``, in order."""
+    words, starts = _words(text), array("q", (m.start() for m in _WORDS.finditer(text)))
+    kept: list[Notice] = []
+    joined: list[Notice] = []
+    taken = bytearray(len(words))
+    for n in sorted(_confirmed(text, words, starts), key=lambda n: (-n.bytes_saved, n.start - n.end, n.start)):
+        if n.template.kind == "joined":
+            joined.append(n)
+        elif not any(taken[n.start:n.end]) and (
+                n.template.kind == "notice" or _alone(text, starts[n.start], starts[n.end - 1] + len(words[n.end - 1]))):
+            kept.append(n)
+            taken[n.start:n.end] = b"\1" * (n.end - n.start)
+    for n in sorted(joined, key=lambda n: (n.start, -n.end)):
+        if n.start and taken[n.start - 1] and not any(taken[n.start:n.end]):
+            kept.append(n)
+            taken[n.start:n.end] = b"\1" * (n.end - n.start)
+    return [(text.count("\n", 0, starts[n.start]), n.block, n.template.license, n.saved, n.differences)
+            for n in sorted(kept)]
+
+
+_FOUND = pa.list_(pa.struct([("line", pa.int32()), ("block", pa.string()), ("license", pa.string()),
+                             ("saved", pa.float64()), ("differences", pa.list_(pa.string()))]))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [best_template(x) for x in batch.column("block").to_pylist()]
-        columns = [pa.array([f and f[i] for f in found], kind)
-                   for i, kind in enumerate((pa.string(), pa.float64(), pa.list_(pa.string())))]
-        yield pa.RecordBatch.from_arrays([*batch.columns, *columns],
-                                         names=[*batch.schema.names, "license", "saved", "differences"])
+        found = [[dict(zip(("line", "block", "license", "saved", "differences"), (i, *n[1:])))
+                  for i, line in enumerate(text.as_py().split("\n")) for n in notices(line)[:1]]
+                 for text in batch.column("_text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _FOUND)], names=["doc_id", "found"])
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
     """License notices in ``docs`` (doc_id, text): doc_id, line (from 0), block, license, saved and
     differences.
 
-    A block is a line of the text.  Lines with wording of no known license give no row, nor do
-    empty and missing texts.  A document has a row for each of its notices, and repeated rows give
-    repeated notices.  Other columns don't matter."""
-    lines = docs.select("doc_id", F.posexplode(F.split(whole_text(), "\n")).alias("line", "block"))
-    fields = "doc_id long, line int, block string, license string, saved double, differences array<string>"
-    return (lines.where(F.col("block").rlike(CANDIDATE)).select(F.col("doc_id").cast("long").alias("doc_id"), "line", "block")
-            .mapInArrow(_scan, fields).where("license is not null"))
+    A block is the text of one notice in a line.
+    Wording of no known license gives no row, nor do empty and missing texts.  A document has a row
+    for each of its notices, and repeated rows give repeated notices.  Other columns don't matter."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("_text"))
+    fields = "line:int,block:string,license:string,saved:double,differences:array<string>"
+    return (texts.where(F.col("_text").rlike(CANDIDATE)).mapInArrow(_scan, f"doc_id long, found array<struct<{fields}>>")
+            .select("doc_id", F.inline("found")))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

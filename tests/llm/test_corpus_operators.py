@@ -227,6 +227,13 @@ def test_license_notices(spark, none):
     assert license_scan.license_notices(none).count() == 0
 
 
+def test_license_notice_inside_a_long_line():
+    for name in ("MIT", "Apache-2.0"):
+        notice = license_scan.TEMPLATES[name][0]
+        found = license_scan.notices(f"{prose(1500)} {notice} {prose(1500)}")
+        assert [(f[0], f[1], f[2]) for f in found] == [(0, notice, name)]
+
+
 def test_main_text(spark):
     menu = "<div class='x1'>Home and news</div>"
     page = lambda i: f"<body>{menu}<div class='x2'><p>Story {i} &amp;\n more<p>{prose(9)} {i}</div></body>"
