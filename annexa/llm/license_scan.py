@@ -239,7 +239,7 @@ _FOUND = pa.list_(pa.struct([("line", pa.int32()), ("block", pa.string()), ("lic
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [[dict(zip(("line", "block", "license", "saved", "differences"), (i, *n[1:])))
-                  for i, line in enumerate(text.as_py().split("\n")) for n in notices(line)[:1]]
+                  for i, line in enumerate(text.as_py().split("\n")) for n in notices(line)]
                  for text in batch.column("_text")]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _FOUND)], names=["doc_id", "found"])
 

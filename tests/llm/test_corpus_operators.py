@@ -234,6 +234,13 @@ def test_license_notice_inside_a_long_line():
         assert [(f[0], f[1], f[2]) for f in found] == [(0, notice, name)]
 
 
+def test_several_license_notices_on_a_line():
+    text = "Released under the MIT License. Licensed under CC BY 4.0. Released under the MIT License."
+    assert [f[2] for f in license_scan.notices(text)] == ["MIT", "CC-BY-4.0", "MIT"]
+    text = "Licensed under either of Apache License, Version 2.0 or MIT license at your option."
+    assert [f[2] for f in license_scan.notices(text)] == ["Apache-2.0", "MIT"]
+
+
 def test_main_text(spark):
     menu = "<div class='x1'>Home and news</div>"
     page = lambda i: f"<body>{menu}<div class='x2'><p>Story {i} &amp;\n more<p>{prose(9)} {i}</div></body>"
