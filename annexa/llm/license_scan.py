@@ -238,8 +238,7 @@ _FOUND = pa.list_(pa.struct([("line", pa.int32()), ("block", pa.string()), ("lic
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [[dict(zip(("line", "block", "license", "saved", "differences"), (i, *n[1:])))
-                  for i, line in enumerate(text.as_py().split("\n")) for n in notices(line)]
+        found = [[dict(zip(("line", "block", "license", "saved", "differences"), n)) for n in notices(text.as_py())]
                  for text in batch.column("_text")]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _FOUND)], names=["doc_id", "found"])
 
@@ -248,7 +247,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     """License notices in ``docs`` (doc_id, text): doc_id, line (from 0), block, license, saved and
     differences.
 
-    A block is the text of one notice in a line.
+    A block is the text of one notice, which may run over several lines; line is its first.
     Wording of no known license gives no row, nor do empty and missing texts.  A document has a row
     for each of its notices, and repeated rows give repeated notices.  Other columns don't matter."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("_text"))

@@ -7,6 +7,7 @@ import hashlib
 import os
 import re
 import struct
+import textwrap
 
 import numpy as np
 import pytest
@@ -241,6 +242,19 @@ def test_several_license_notices_on_a_line():
     assert [f[2] for f in license_scan.notices(text)] == ["Apache-2.0", "MIT"]
 
 
+def test_license_notices_over_several_lines():
+    wrapped = lambda text, before="": "\n".join(before + x for x in textwrap.wrap(text, 70))
+    mit = "MIT License\n\nCopyright (c) A. Writer\n\n" + wrapped(license_scan.TEMPLATES["MIT"][0])
+    assert [(f[0], f[2]) for f in license_scan.notices(mit)] == [(0, "MIT"), (4, "MIT")]
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+              "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+              "option) any later version.")
+    assert [f[2] for f in license_scan.notices(wrapped(header, " * "))] == ["GPL-3.0"]
+    assert not license_scan.notices(wrapped(header.replace("General", "Lesser General"), " * "))
+    assert [f[2] for f in license_scan.notices(wrapped(license_scan.TEMPLATES["BSD-3-Clause"][0], "# "))] == ["BSD-3-Clause"]
+    assert not license_scan.notices("Many people like the MIT License.")
+
+
 def test_main_text(spark):
     menu = "<div class='x1'>Home and news</div>"
     page = lambda i: f"<body>{menu}<div class='x2'><p>Story {i} &amp;\n more<p>{prose(9)} {i}</div></body>"
