@@ -3,10 +3,9 @@
 Pages of one host are merged into one tree of nodes: tags with their classes under their parents.
 For each node the entropy of how it is built (how many blocks it holds) and of what it says, over
 the host's pages, gives its importance.  A menu or notice that looks and reads the same on every
-page has almost none, and is removed from each page.  Nodes that markup names as menus, footers,
-forms, adverts or comments are removed everywhere, and the nodes of an article element are kept:
-entropy can't tell a menu that changes with each page from text, nor an article that a host
-repeats from a notice.
+page has almost none, and is removed from each page.  Standing in an article or main element raises
+a node's importance.  Nodes that markup names as menus, footers, forms, adverts or comments are
+removed everywhere, as entropy can't tell a menu that changes with each page from text.
 """
 
 from __future__ import annotations
@@ -107,46 +106,54 @@ def page_blocks(html: str) -> list[tuple[str, bool, str]]:
     return page.blocks
 
 
-_FIELDS = ("article string, blocks array<struct<node:string,text:string>>, "
-           "nodes array<struct<node:string,blocks:int,content:long>>")
+_FIELDS = ("content long, blocks array<struct<node:string,text:string>>, "
+           "nodes array<struct<node:string,article:boolean,blocks:int,content:long>>")
+
+
+def _hash(texts: list[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(texts)) - (1 << 63)
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = pa.list_(pa.struct([("node", pa.string()), ("text", pa.string())]))
-    stat = pa.list_(pa.struct([("node", pa.string()), ("blocks", pa.int32()), ("content", pa.int64())]))
+    stat = pa.list_(pa.struct([("node", pa.string()), ("article", pa.bool_()), ("blocks", pa.int32()),
+                               ("content", pa.int64())]))
     for batch in batches:
         for start in range(0, batch.num_rows, 200):
             part = batch.slice(start, 200)
-            articles, blocks, nodes = [], [], []
+            contents, blocks, nodes = [], [], []
             for html in pc.fill_null(part.column("html"), "").to_pylist():
                 found = page_blocks(html)
-                inside = [t for _, article, t in found if article]
-                articles.append("\n".join(inside) if inside else None)
-                blocks.append([] if inside else [{"node": n, "text": t} for n, _, t in found])
-                texts: dict[str, list[str]] = {}
-                for node, _, text in found:
-                    texts.setdefault(node, []).append(text)
-                nodes.append([{"node": n, "blocks": len(t), "content": xxhash.xxh64_intdigest("\n".join(t)) - (1 << 63)}
-                              for n, t in texts.items()])
+                contents.append(_hash([t for _, _, t in found]))
+                blocks.append([{"node": n, "text": t} for n, _, t in found])
+                texts: dict[tuple[str, bool], list[str]] = {}
+                for node, article, text in found:
+                    texts.setdefault((node, article), []).append(text)
+                nodes.append([{"node": n, "article": a, "blocks": len(t), "content": _hash(t)}
+                              for (n, a), t in texts.items()])
             yield pa.RecordBatch.from_arrays(
-                [part.column("page_id"), part.column("url"), part.column("host"), pa.array(articles, pa.string()),
+                [part.column("page_id"), part.column("url"), part.column("host"), pa.array(contents, pa.int64()),
                  pa.array(blocks, block), pa.array(nodes, stat)],
-                names=["page_id", "url", "host", "article", "blocks", "nodes"])
+                names=["page_id", "url", "host", "content", "blocks", "nodes"])
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
     """host, node, pages and importance, from 0 to 1, of every node in the style trees of ``pages``
-    (host, nodes).  It is the larger of two entropies, of the node's number of blocks and of its
-    content, as shares of the most that so many pages can have."""
+    (host, content, nodes).  It is the larger of two entropies, of the node's number of blocks and of
+    its content, as shares of the most that so many pages can have; inside an article or main element
+    its square root, which is higher.  Pages of the same content count once, as copies of a page say
+    nothing about its parts."""
     c = F.col("_c")
-    by_content = (pages.select("host", F.explode("nodes").alias("_n")).groupBy("host", "_n.node", "_n.blocks", "_n.content")
-                  .agg(F.count("*").alias("_c")))
-    by_shape = by_content.groupBy("host", "node", "blocks").agg(F.sum(c).alias("_c"), F.sum(c * F.log(c)).alias("_content"))
+    by_content = (pages.dropDuplicates(["host", "content"]).select("host", F.explode("nodes").alias("_n"))
+                  .groupBy("host", "_n.node", "_n.article", "_n.blocks", "_n.content").agg(F.count("*").alias("_c")))
+    by_shape = (by_content.groupBy("host", "node", "article", "blocks")
+                .agg(F.sum(c).alias("_c"), F.sum(c * F.log(c)).alias("_content")))
     entropy = lambda total: F.log("pages") - F.col(total) / F.col("pages")
-    return (by_shape.groupBy("host", "node").agg(F.sum(c).alias("pages"), F.sum("_content").alias("_content"),
-                                                 F.sum(c * F.log(c)).alias("_shape"))
-            .select("host", "node", "pages", F.coalesce(F.try_divide(
-                F.greatest(entropy("_content"), entropy("_shape")), F.log("pages")), F.lit(1.0)).alias("importance")))
+    share = F.greatest(F.lit(0.0), F.coalesce(F.try_divide(F.greatest(entropy("_content"), entropy("_shape")), F.log("pages")),
+                                              F.lit(1.0)))
+    return (by_shape.groupBy("host", "node", "article").agg(F.sum(c).alias("pages"), F.sum("_content").alias("_content"),
+                                                            F.sum(c * F.log(c)).alias("_shape"))
+            .select("host", "node", "pages", F.when(F.col("article"), F.sqrt(share)).otherwise(share).alias("importance")))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -158,12 +165,12 @@ def main_texts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html")
     parsed = stored(rows.mapInArrow(_parsed, f"page_id long, url string, host string, {_FIELDS}"), "main-text-blocks")
-    removed = (node_importance(parsed.select("host", "nodes"))
+    removed = (node_importance(parsed.select("host", "content", "nodes"))
                .where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
                .groupBy(F.col("host").alias("_host")).agg(F.collect_list("node").alias("_removed")))
     removed = stored(removed, "main-text-removed")
     left = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("_removed", b["node"]), F.lit(False)))
-    text = F.coalesce("article", F.array_join(F.transform(left, lambda b: b["text"]), "\n"))
+    text = F.array_join(F.transform(left, lambda b: b["text"]), "\n")
     return (parsed.drop("nodes").join(broadcast_if_small(removed, SMALL_TABLE), F.col("host") == F.col("_host"), "left")
             .select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")))
 

@@ -267,3 +267,15 @@ def test_main_text(spark):
     assert got[90].text == "T\na b c\nd" and got[90].n_chars == 9
     assert got[91].text == got[92].text == ""
     assert main_text.main_texts(pages.limit(0)).count() == 0
+
+
+def test_main_text_beside_a_small_article(spark):
+    page = lambda i: (f"<body><div class='x1'>Home and news</div><div class='x2'>{prose(60)} {i}</div>"
+                      f"<article><p class='t'>Teaser {i}</p><p class='u'>Read more here</p></article></body>")
+    rows = [(i, f"https://h.example/{i}", page(i)) for i in range(12)]
+    # Copies of one page: what they share is no menu.
+    rows += [(i, "https://copies.example/", rows[0][2]) for i in range(20, 32)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text.split("\n") for r in main_text.main_texts(pages).collect()}
+    assert all(len(got[i]) == 2 and got[i][0].endswith(f" {i}") and got[i][1] == f"Teaser {i}" for i in range(12))
+    assert all(len(got[i]) == 4 for i in range(20, 32))
