@@ -5,7 +5,8 @@ For each node the entropy of how it is built (how many blocks it holds) and of w
 the host's pages, gives its importance.  A menu or notice that looks and reads the same on every
 page has almost none, and is removed from each page.  Standing in an article or main element raises
 a node's importance.  Nodes that markup names as menus, footers, forms, adverts or comments are
-removed everywhere, as entropy can't tell a menu that changes with each page from text.
+removed everywhere, as entropy can't tell a menu that changes with each page from text; but not
+those around the article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,70 +33,128 @@ SMALL_TABLE = 100_000
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
-SKIPPED = set("aside button dialog footer form head iframe menu nav noscript object script select style svg template "
+SKIPPED = set("aside button dialog footer head iframe menu nav noscript object script select style svg template "
               "textarea title".split())
 # Words in a class, id or role that name a part of the page that isn't its article.
 BOILERPLATE = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
                   "consent contentinfo cookie cookies disqus footer header masthead menu nav navbar navigation "
                   "newsletter notice notices popup promo related respond share sharing sidebar social sponsor sponsored "
                   "subscribe toolbar widget".split())
+# Those whose text can be longer than the page's own.
+ASIDES = set("ad ads advert advertisement adverts comment comments consent cookie cookies disqus newsletter popup promo "
+             "respond sponsor sponsored".split())
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as has-sidebar, noFooter or ad-free tell what stands beside or inside a node, not what it is.
+_BESIDES = re.compile(r"(?<![\w-])(?:has|no|with|without)(?:[-_]|(?=[A-Z]))[\w-]*|\w+[-_]free\b")
+
+
+class _Open(NamedTuple):
+    tag: str
+    node: str = ""
+    skipped: bool = False
+    article: bool = False  # in an article or main element
+    linked: bool = False
+    named: int = 0  # innermost node that looks like boilerplate, 0 for none
+    articles: tuple[int, ...] = ()
 
 
 class _Page(HTMLParser):
-    """Collects (node, in an article, text) of every block outside boilerplate."""
+    """Collects the pieces of every block, and the nodes that look like boilerplate.
+
+    Which of these are boilerplate is known only at the end: not those around the article or most
+    of the page's text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, node, skipped, in an article
-        self.blocks: list[tuple[str, bool, str]] = []
-        self.pieces: list[str] = []
+        self.open = [_Open("")]
+        self.blocks: list[tuple[_Open, list[tuple[int, str]]]] = []
+        self.pieces: list[tuple[int, str]] = []
+        self.outer, self.aside, self.length = [0], [False], [0]  # of each named node; length without links
+        self.articles: list[list] = []  # in main, is main, length, named node around it
 
     def flush(self) -> None:
-        text = " ".join("".join(self.pieces).split())
-        if text:
-            self.blocks.append((self.at[1], self.at[3], text))
-        self.pieces.clear()
+        if self.pieces:
+            self.blocks.append((self.at, self.pieces))
+            self.pieces = []
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.flush()
             if tag == "p" or tag == "li":  # these end an open one of their kind
                 for i in range(len(self.open) - 1, 0, -1):
-                    if self.open[i][0] == tag:
+                    if self.open[i].tag == tag:
                         del self.open[i:]
                         break
-                    if self.open[i][0] not in INLINE:
+                    if self.open[i].tag not in INLINE:
                         break
-        elif tag == "br":
-            self.pieces.append(" ")
+        elif tag == "br" and self.pieces:
+            self.pieces.append((self.open[-1].named, " "))
         if tag in VOID:
             return
-        _, node, skipped, article = self.open[-1]
+        _, node, skipped, article, linked, named, articles = self.open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        article = article or tag in ("article", "main")
+        words = {w.lower() for w in _NAMES.findall(_BESIDES.sub(" ", names))} if names else set()
+        if tag in ("article", "main"):
+            article = True
+            if not skipped and ASIDES.isdisjoint(words):
+                inside = tag == "main" or any(self.articles[i][0] for i in articles)
+                articles = (*articles, len(self.articles))
+                self.articles.append([inside, tag == "main", 0, named])
         skipped = (skipped or tag in SKIPPED or (tag == "header" and not article)
-                   or (tag not in ("html", "body", "article", "main")
-                       and not BOILERPLATE.isdisjoint(w.lower() for w in _NAMES.findall(names))))
+                   or (tag == "label" and any(x.tag == "form" for x in self.open)))
+        if not skipped and (tag == "form" or (tag not in ("html", "body", "article", "main")
+                                              and not BOILERPLATE.isdisjoint(words))):
+            self.outer.append(named)
+            self.aside.append(not ASIDES.isdisjoint(words))
+            self.length.append(0)
+            named = len(self.outer) - 1
         if tag not in INLINE:
             node = f"{node}/{tag}" + (f".{names}" if names else "")
-        self.open.append((tag, node, skipped, article))
+        self.open.append(_Open(tag, node, skipped, article, linked or tag == "a", named, articles))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.flush()
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
-            if tag in INLINE and self.open[i][0] not in INLINE:
+            if tag in INLINE and self.open[i].tag not in INLINE:
                 break
 
     def handle_data(self, data):
-        if not self.open[-1][2]:
+        at = self.open[-1]
+        if not at.skipped:
             if not self.pieces:
-                self.at = self.open[-1]
-            self.pieces.append(data)
+                self.at = at
+            self.pieces.append((at.named, data))
+            if not at.linked:
+                length = len(data.strip())
+                self.length[at.named] += length
+                for i in at.articles:
+                    if self.articles[i][3] == at.named:
+                        self.articles[i][2] += length
+
+    def kept(self) -> list[bool]:
+        """Whether the text right inside each named node belongs to the page, 0 being the page."""
+        around = set()
+        mains = [a for a in self.articles if a[1]]
+        articles = [a for a in self.articles if not a[1] and (a[0] or not mains)]
+        for group in (mains, articles):
+            if group:
+                at = max(group, key=lambda a: a[2])[3]
+                while at:
+                    around.add(at)
+                    at = self.outer[at]
+        total, own, whole = sum(self.length), self.length.copy(), self.length.copy()
+        keeps = [True] * len(own)
+        for i in range(len(own) - 1, 0, -1):
+            keeps[i] = i in around or (not self.aside[i] and own[i] > total - whole[i])
+            whole[self.outer[i]] += whole[i]
+            own[self.outer[i]] += own[i] if keeps[i] else 0
+        for i in range(1, len(own)):
+            keeps[i] = keeps[i] and keeps[self.outer[i]]
+        return keeps
 
 
 def page_blocks(html: str) -> list[tuple[str, bool, str]]:
@@ -103,7 +163,9 @@ def page_blocks(html: str) -> list[tuple[str, bool, str]]:
     page.feed(html)
     page.close()
     page.flush()
-    return page.blocks
+    kept = page.kept()
+    texts = ((at, " ".join("".join(t for named, t in pieces if kept[named]).split())) for at, pieces in page.blocks)
+    return [(at.node, at.article, text) for at, text in texts if text]
 
 
 _FIELDS = ("content long, blocks array<struct<node:string,text:string>>, "

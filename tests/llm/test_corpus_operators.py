@@ -279,3 +279,16 @@ def test_main_text_beside_a_small_article(spark):
     got = {r.page_id: r.text.split("\n") for r in main_text.main_texts(pages).collect()}
     assert all(len(got[i]) == 2 and got[i][0].endswith(f" {i}") and got[i][1] == f"Teaser {i}" for i in range(12))
     assert all(len(got[i]) == 4 for i in range(20, 32))
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<div class='content has-sidebar'><article><p>The text</article></div><div class='sidebar'>side</div>", ["The text"]),
+    ("<div class='sidebar-left'><article>The text</article><div class='share'>Share</div></div><p>A longer notice", ["The text", "A longer notice"]),
+    ("<form><p>The text of the page</p><label>Find</label><select><option>a</select><button>Go</button>"
+     "<div class='menu'><a>Home</a></div></form>", ["The text of the page"]),
+    ("<form>Find</form><p>The text</p>", ["The text"]),
+    ("<article>The text</article><div id='comments'><article class='comment-body'>A longer comment</article></div>", ["The text"]),
+    ("<div class='menu'><a>Home</a></div>", []),
+])
+def test_wrappers_that_look_like_boilerplate(html, text):
+    assert [t for _, _, t in main_text.page_blocks(html)] == text
