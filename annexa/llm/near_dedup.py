@@ -3,7 +3,9 @@
 Every distinct five-word shingle of a text is a Poisson process whose rate is its count.  Its
 arrivals hit random registers, and each register keeps the shingle that arrived first.  A
 shingle stops as soon as its next arrival comes after every register's first.  Two texts then
-agree in a register with the probability Jaccard similarity of their weighted shingles.
+agree in a register with the probability Jaccard similarity of their weighted shingles.  A text
+with repeated shingles has a second signature, with all rates 1: one line repeated many times
+changes the weighted similarity a lot, but hardly that of the sets.
 
 Texts that agree in a whole band of registers are candidates.  In each band's bucket all are
 compared with a leader, the smallest doc_id; only buckets whose other members are in different
@@ -68,6 +70,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[
                 yield batch.column("doc_id").slice(a, b - a), texts.slice(a, b - a).to_pylist()
 
 
+def _bands(signed: np.ndarray) -> np.ndarray:
+    """Names of the bands of registers of each signature."""
+    signed = signed.reshape(len(signed), BANDS, ROWS)
+    bands = np.arange(BANDS, dtype=np.uint64)[None, :]
+    for i in range(ROWS):
+        bands = mixed(bands + signed[:, :, i] + np.uint64(i + 1))
+    return bands
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, texts in _blocks(batches):
         owner, shingles, counts = shingle_sets(texts)
@@ -75,12 +86,17 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = np.split(shingles, np.cumsum(sizes)[:-1])
         keys = [int.from_bytes(hashlib.blake2b(p.tobytes(), digest_size=8).digest(), "little", signed=True)
                 for p in parts]
-        signed = signatures(owner, shingles, counts, len(texts), BANDS * ROWS).reshape(len(texts), BANDS, ROWS)
-        bands = np.arange(BANDS, dtype=np.uint64)[None, :]
-        for i in range(ROWS):
-            bands = mixed(bands + signed[:, :, i] + np.uint64(i + 1))
-        lists = pa.ListArray.from_arrays(np.arange(0, len(texts) * BANDS + 1, BANDS, dtype=np.int32),
-                                         pa.array(bands.ravel().view(np.int64)))
+        bands = _bands(signatures(owner, shingles, counts, len(texts), BANDS * ROWS))
+        # Without repeated shingles, the bands of weights 1 are the same.
+        repeats = np.zeros(len(texts), bool)
+        repeats[owner[counts > 1]] = True
+        inside, plain = repeats[owner], bands.copy()
+        number = np.cumsum(repeats) - 1
+        plain[repeats] = _bands(signatures(number[owner[inside]], shingles[inside], np.ones(inside.sum()),
+                                           int(repeats.sum()), BANDS * ROWS))
+        kept = np.concatenate([np.ones_like(bands, bool), plain != bands], axis=1)
+        ends = np.concatenate([[0], np.cumsum(kept.sum(axis=1))]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([bands, plain], axis=1)[kept].view(np.int64)))
         yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists],
                                          names=["doc_id", "n_shingles", "set_key", "bands"])
 

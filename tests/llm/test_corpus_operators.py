@@ -112,6 +112,16 @@ def test_near_duplicates(docs, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_with_a_line_repeated_many_times(spark):
+    texts = []
+    for i in range(8):
+        text = " ".join(f"t{i}w{j}" for j in range(200))
+        texts += [text, text + f" {' '.join(f't{i}x{j}' for j in range(10))}" * 60]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(16)}
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = np.arange(1, 101, dtype=np.uint64), np.arange(21, 121, dtype=np.uint64)
     owner = np.repeat([0, 1], 100)
