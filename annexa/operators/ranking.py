@@ -58,8 +58,8 @@ def _offsets(sizes: DataFrame) -> DataFrame:
 
 
 def with_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
-              num_partitions: int | None = None) -> DataFrame:
-    """Add a 1-based ``name`` column numbering rows in ``order``.
+              num_partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """Add a 1-based ``name`` column of type ``kind`` numbering rows in ``order``.
 
     The order should be total (break ties with a key); otherwise tied rows are numbered
     in an arbitrary order, as ``row_number`` would.
@@ -74,7 +74,7 @@ def with_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     )
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     ranked = ranged.join(F.broadcast(_offsets(sizes)), _PART)
-    return ranked.withColumn(name, (F.col(_OFFSET) + F.col(_ROW) + 1).cast("int")).drop(
+    return ranked.withColumn(name, (F.col(_OFFSET) + F.col(_ROW) + 1).cast(kind)).drop(
         _PART, _ROW, _SIZE, _OFFSET
     )
 
