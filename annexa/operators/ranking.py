@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from annexa.session import checkpoint_root
 
-_PART = "__part"
+PART = "__part"
 _ROW = "__row"
 _SIZE = "__size"
 _OFFSET = "__offset"
@@ -45,15 +45,23 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame) -> DataFrame:
     """``df`` written once to the checkpoint folder and read back, partitions unchanged."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def range_partitioned(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
+    """``df`` split into ranges of ``order``, each row with its range's number in ``PART``; written
+    once, so that every use sees the same ranges.  A key with many rows spreads over several
+    ranges when ``order`` goes on behind it."""
+    n = _partitions(df, num_partitions)
+    return materialized(df.repartitionByRange(n, *order).withColumn(PART, F.spark_partition_id()))
+
+
 def _offsets(sizes: DataFrame) -> DataFrame:
     # One row per partition: a proven, configuration-bounded size, safe to broadcast.
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     return sizes.withColumn(_OFFSET, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)))
 
 
@@ -65,17 +73,17 @@ def with_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     in an arbitrary order, as ``row_number`` would.
     """
     n = _partitions(df, num_partitions)
-    ranged = _materialized(
+    ranged = materialized(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(PART, F.spark_partition_id())
         # monotonically_increasing_id is (partition << 33) + index within the partition.
-        .withColumn(_ROW, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
+        .withColumn(_ROW, F.monotonically_increasing_id() - F.shiftleft(F.col(PART).cast("long"), 33))
     )
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
-    ranked = ranged.join(F.broadcast(_offsets(sizes)), _PART)
+    sizes = ranged.groupBy(PART).agg(F.count(F.lit(1)).alias(_SIZE))
+    ranked = ranged.join(F.broadcast(_offsets(sizes)), PART)
     return ranked.withColumn(name, (F.col(_OFFSET) + F.col(_ROW) + 1).cast(kind)).drop(
-        _PART, _ROW, _SIZE, _OFFSET
+        PART, _ROW, _SIZE, _OFFSET
     )
 
 
@@ -89,13 +97,12 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, name
     row also carries the grand total, taken from the same per-partition table.  The order
     should be total (rows tied in it receive sums in an arbitrary order).
     """
-    n = _partitions(df, num_partitions)
-    ranged = _materialized(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()))
-    sizes = ranged.groupBy(_PART).agg(F.sum(weight).cast("long").alias(_SIZE))
-    upto_here = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = range_partitioned(df, order, num_partitions)
+    sizes = ranged.groupBy(PART).agg(F.sum(weight).cast("long").alias(_SIZE))
+    upto_here = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn(name, F.sum(weight).over(upto_here).cast("long"))
     offsets = _offsets(sizes)
     if total_name:
         offsets = offsets.withColumn(total_name, F.sum(_SIZE).over(Window.partitionBy()))
-    result = local.join(F.broadcast(offsets), _PART)
-    return result.withColumn(name, F.col(name) + F.col(_OFFSET)).drop(_PART, _SIZE, _OFFSET)
+    result = local.join(F.broadcast(offsets), PART)
+    return result.withColumn(name, F.col(name) + F.col(_OFFSET)).drop(PART, _SIZE, _OFFSET)
