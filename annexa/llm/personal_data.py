@@ -162,14 +162,18 @@ def plain_uses(docs: DataFrame, patterns: DataFrame) -> DataFrame:
         wanted = spark.sparkContext.broadcast({r["context"] for r in part.collect()})
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ours, uses = wanted.value, Counter()
-            last = {c.rpartition(" ")[2] for c in ours}
+            wants, uses = wanted.value.__contains__, Counter()
             for batch in batches:
                 for text in batch.column("_text"):
-                    words = text.as_py().lower().split()
-                    for i, word in enumerate(words[:-1]):
-                        if word in last and not _MARK.search(words[i + 1]):
-                            uses.update(c for c in (word, " ".join(words[max(0, i - 1):i + 1])) if c in ours)
+                    text = text.as_py().lower()
+                    words = text.split()
+                    pairs = [" ".join(p) for p in zip(words, words[1:-1])]
+                    uses.update(filter(wants, words[:-1]))
+                    uses.update(filter(wants, pairs))
+                    if _MARK.search(text):
+                        before_marks = [i for i, word in enumerate(words[1:]) if _MARK.search(word)]
+                        uses.subtract(filter(wants, [words[i] for i in before_marks]))
+                        uses.subtract(filter(wants, [pairs[i - 1] for i in before_marks if i]))
             yield pa.RecordBatch.from_arrays([pa.array(uses.keys(), pa.string()), pa.array(uses.values(), pa.int64())],
                                              names=["context", "plain"])
 
