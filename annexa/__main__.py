@@ -13,10 +13,10 @@ import inspect
 import sys
 
 from annexa.operators.sheets import LayoutRules
-from annexa.plans import audit, dashboard, exports, files, sheets, streams
+from annexa.plans import audit, dashboard, exports, files, series, sheets, streams
 from annexa.session import build_session
 
-JOB_MODULES = (audit, dashboard, sheets, files, exports, streams)
+JOB_MODULES = (audit, dashboard, sheets, files, exports, series, streams)
 
 
 def find_job(name: str):

@@ -13,9 +13,10 @@ from annexa.operators import summaries as S
 from annexa.operators import tidy as T
 from annexa.operators.quality import with_clean_values
 from annexa.plans.sql_common import NAN_SAFE_OBS, strip_sql
-from annexa.session import run_folder
+from annexa.session import job_folder
 from annexa.sources import tables
 from annexa.sources.csv_files import TIDY_HEADER, write_tidy_csv
+from annexa.sources.versions import latest_version, publish, read_published
 
 YEARLY_MEAN_SQL = f"""
 SELECT CAST(year(date) AS INTEGER) AS year, indicator, avg(value) AS value
@@ -131,9 +132,10 @@ def publish_dashboard(tidy: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/yearly_mean")
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard job over the landed tidy table; returns the yearly trend."""
-    return publish_dashboard(tables.observations(spark, tables_dir), run_folder(spark, "dashboard"))
+def dashboard_refresh(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The dashboard job over the landed tidy table, replacing what the last run wrote; returns the
+    yearly trend."""
+    return publish_dashboard(tables.observations(spark, tables_dir), job_folder(spark, "dashboard", tables_dir, out))
 
 
 def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,9 +147,11 @@ def dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.dedupe_first(obs).select(*obs.columns)
 
 
-def upsert_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every landed row into an empty current table (one batch)."""
-    return T.merge_latest(None, tables.observations(spark, tables_dir))
+def upsert_observations(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Merge every landed row into the current table at ``out``, which begins empty; returns the new table."""
+    place = job_folder(spark, "current-observations", tables_dir, out)
+    target = None if latest_version(spark, place) is None else read_published(spark, place)
+    return publish(T.merge_latest(target, tables.observations(spark, tables_dir)), place, csv=False)
 
 
 def export_tidy_table(tidy: DataFrame, out: str) -> DataFrame:
@@ -160,7 +164,7 @@ def export_tidy_table(tidy: DataFrame, out: str) -> DataFrame:
     return written
 
 
-def export_tidy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the landed tidy table and export it as Parquet and as CSV with header."""
+def export_tidy(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Clean the landed tidy table and export it as Parquet and as CSV with header, replacing the last export."""
     tidy = with_clean_values(T.clean_observations(tables.observations(spark, tables_dir)))
-    return export_tidy_table(tidy, run_folder(spark, "export_tidy"))
+    return export_tidy_table(tidy, job_folder(spark, "export_tidy", tables_dir, out))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annexa.operators import all_series as A
 from annexa.operators import extract as X
 from annexa.operators import quality as Q
 from annexa.operators import sheets as SH
@@ -115,6 +116,11 @@ def extract_quarterly_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.extract_quarterly_long(s.rows, s.targets)
 
 
+def extract_all_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table of every sheet as tidy rows, whether or not a spec names the series."""
+    return A.extract_all_series(tables.sheet_rows(spark, tables_dir))
+
+
 def build_tidy(rows: DataFrame, specs: DataFrame, rules: SH.LayoutRules = SH.RULES) -> DataFrame:
     """The tidy table built from sheet rows and specs (not written)."""
     return X.build_indicators(X.spec_rows(rows, specs), specs, rules)

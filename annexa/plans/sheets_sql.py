@@ -288,3 +288,34 @@ SELECT c.path, c.sheet, c.layout, c.row_idx,
          AS block_end
 FROM c JOIN e ON c.path = e.path AND c.sheet = e.sheet
 """
+
+EXTRACT_ALL_SERIES_SQL = f"""WITH {DISTINCT_ROWS},
+hs AS (SELECT path, sheet, 'quarters_across' AS layout, row_idx AS h, cells AS hc FROM dr WHERE {TEST_Q.replace(' AND row_idx < 80', '')}
+  UNION ALL SELECT path, sheet, 'months_across', row_idx, cells FROM dr WHERE {TEST_M}
+  UNION ALL SELECT path, sheet, 'periods_down', row_idx, cells FROM dr WHERE {TEST_P}),
+hp AS (SELECT hs.*, p.cells AS pc, lead(h) OVER (PARTITION BY hs.path, hs.sheet, layout ORDER BY h) AS next_h
+       FROM hs LEFT JOIN dr p ON p.path = hs.path AND p.sheet = hs.sheet AND p.row_idx = h + 1),
+px AS (SELECT hp.*, p FROM hp, LATERAL (SELECT unnest(generate_series(CASE WHEN layout = 'quarters_across' THEN 2 ELSE 1 END,
+         greatest(coalesce(len(hc), 0), coalesce(len(pc), 0)) - 1)) AS p) WHERE layout <> 'periods_down'),
+py AS (SELECT *, last_value({_int('hc[p + 1]')} IGNORE NULLS) OVER (PARTITION BY path, sheet, layout, h ORDER BY p
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y,
+         CASE WHEN layout = 'quarters_across' THEN 3 * {_quarter('pc[p + 1]')} ELSE {_month('pc[p + 1]')} END AS m FROM px),
+dates AS (SELECT path, sheet, layout, h, p, CASE WHEN layout = 'quarters_across' THEN last_day(make_date(y, m, 1)) ELSE make_date(y, m, 1) END AS date
+          FROM py WHERE y BETWEEN 1 AND 9999 AND m IS NOT NULL),
+data AS (SELECT d.*, layout, h, hc, pc, len(list_filter(d.cells, lambda x: x IS NOT NULL)) = 1 AS alone, {_int('d.cells[2]')} AS yn
+         FROM dr d JOIN hp ON hp.path = d.path AND hp.sheet = d.sheet AND d.row_idx >= h + 2 AND (next_h IS NULL OR d.row_idx < next_h)),
+carried AS (SELECT *,
+    last_value(CASE WHEN alone THEN {_s('list_filter(cells, lambda x: x IS NOT NULL)[1]')} END IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS section,
+    last_value(yn IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS yr
+  FROM data WINDOW w AS (PARTITION BY path, sheet, layout, h ORDER BY row_idx)),
+cell AS (SELECT *, unnest(generate_series(1, len(cells))) AS i FROM carried),
+val AS (SELECT *, CAST(i - 1 AS INTEGER) AS position, {_value('cells[i]')} AS value FROM cell)
+SELECT v.path, v.sheet, v.layout, v.h AS header_row, row_idx, position, section,
+       CASE WHEN v.layout = 'quarters_across' THEN {_s('cells[1]')} END AS code,
+       CASE v.layout WHEN 'quarters_across' THEN {_s('cells[2]')} WHEN 'months_across' THEN {_s('cells[1]')}
+            ELSE coalesce(nullif({_s('pc[i]')}, ''), nullif({_s('hc[i]')}, '')) END AS label,
+       CASE WHEN v.layout = 'periods_down' THEN last_day(make_date(yr, 3 * {_quarter('cells[3]')}, 1)) ELSE d.date END AS date, value
+FROM val v LEFT JOIN dates d ON d.path = v.path AND d.sheet = v.sheet AND d.layout = v.layout AND d.h = v.h AND d.p = position
+WHERE value IS NOT NULL AND CASE WHEN v.layout = 'periods_down' THEN position >= 3 AND yr IS NOT NULL AND {_quarter('cells[3]')} IS NOT NULL
+      ELSE d.date IS NOT NULL AND coalesce({_s("cells[CASE WHEN v.layout = 'quarters_across' THEN 2 ELSE 1 END]")}, '') <> '' END
+"""

@@ -1,17 +1,19 @@
 """Streaming jobs run over the tables folder: each reads one table as a file stream,
-processes every file available, and returns its output table read back."""
+processes every file available, and returns its output table read back.  Output and progress
+stand in one folder, ``out`` or one that all runs over the same tables share, so a later run goes on
+where the last one stopped."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annexa.session import run_folder
+from annexa.session import job_folder
 from annexa.sources import tables
 from annexa.streaming import jobs as J
 
 
-def _paths(spark: SparkSession, job: str) -> J.StreamPaths:
-    base = run_folder(spark, job)
+def _paths(spark: SparkSession, job: str, tables_dir: str, out: str | None) -> J.StreamPaths:
+    base = job_folder(spark, job, tables_dir, out)
     return J.StreamPaths(out=f"{base}/out", checkpoint=f"{base}/checkpoint")
 
 
@@ -26,25 +28,25 @@ def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return J.stream_table(spark, tables_dir, schema, glob=f"{name}.parquet", files_per_batch=1)
 
 
-def stream_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = _paths(spark, "stream_file_manifest")
+def stream_file_manifest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    paths = _paths(spark, "stream_file_manifest", tables_dir, out)
     J.run_file_manifest(_table_stream(spark, tables_dir, tables.WORKBOOK_FILES), paths)
     return J.read_batches(spark, paths.out)
 
 
-def stream_read_tidy_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = _paths(spark, "stream_read_tidy_csv")
+def stream_read_tidy_csv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    paths = _paths(spark, "stream_read_tidy_csv", tables_dir, out)
     J.run_read_tidy_csv(_table_stream(spark, tables_dir, tables.CSV_EXPORTS), paths)
     return J.read_batches(spark, f"{paths.out}/rows")
 
 
-def stream_upsert_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = _paths(spark, "stream_upsert_observations")
+def stream_upsert_observations(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    paths = _paths(spark, "stream_upsert_observations", tables_dir, out)
     J.run_upsert(_table_stream(spark, tables_dir, tables.OBSERVATIONS), paths)
     return J.read_upserted(spark, paths.out)
 
 
-def stream_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = _paths(spark, "stream_quality_report")
+def stream_quality_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    paths = _paths(spark, "stream_quality_report", tables_dir, out)
     J.run_quality_report(_table_stream(spark, tables_dir, tables.OBSERVATIONS), paths)
     return J.read_latest_report(spark, paths.out)

@@ -7,6 +7,7 @@ session has none (a laptop or a test) is a private folder created and registered
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -69,8 +70,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def _work_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.annexa.outputDir", None) or f"{checkpoint_root(spark).rstrip('/')}/annexa-runs"
+    return root.rstrip("/")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
-    root = spark.conf.get("spark.annexa.outputDir", None) or f"{checkpoint_root(spark).rstrip('/')}/annexa-runs"
-    return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    return f"{_work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, job: str, tables_dir: str, out: str | None = None) -> str:
+    """``out`` or else the folder that all runs of ``job`` over the same tables share, so that the next
+    run replaces what the last one wrote, or goes on from it."""
+    return out or f"{_work_root(spark)}/{job}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
 

@@ -28,6 +28,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 TIDY_HEADER = ("date", "value", "indicator", "source", "unit", "frequency")
@@ -106,13 +107,17 @@ def split_records(text: str):
     """
     if text.startswith("\ufeff"):
         text = text[1:]
-    text = text.replace("\r\n", "\n")
     n = len(text)
+
+    def record_end(i: int) -> int:
+        """Length of the line end at ``i``, 0 when there is none."""
+        return 1 if text.startswith("\n", i) else 2 if text.startswith("\r\n", i) else 0
+
     i = 0
     line = 1
     while i < n:
-        if text[i] == "\n":
-            i += 1
+        if record_end(i):
+            i += record_end(i)
             line += 1
             continue
         start, start_line = i, line
@@ -141,18 +146,20 @@ def split_records(text: str):
                 if not closed:
                     ok = False
                     break
-                if i < n and text[i] not in ",\n":
+                if i < n and text[i] != "," and not record_end(i):
                     ok = False
                     k = text.find("\n", i)
-                    i = n if k < 0 else k
+                    i = n if k < 0 else k - (text[k - 1] == "\r")
             else:
                 comma = text.find(",", i)
                 newline = text.find("\n", i)
                 ends = [e for e in (comma, newline) if e >= 0]
                 j = min(ends) if ends else n
+                if j == newline and text[j - 1:j] == "\r" and j > i:
+                    j -= 1
                 fields.append(text[i:j])
                 i = j
-            if i >= n or text[i] == "\n":
+            if i >= n or record_end(i):
                 break
             i += 1  # the comma; a comma at the very end opens one more empty field
             if i >= n:
@@ -162,7 +169,7 @@ def split_records(text: str):
         line = start_line + raw.count("\n")
         yield start_line, raw, fields, ok
         if i < n:
-            i += 1
+            i += record_end(i)
             line += 1
 
 

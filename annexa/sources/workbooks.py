@@ -1,7 +1,7 @@
 """The raw landing folder as a table, and workbook decoding as a Spark job.
 
-The landing folder is a table of files ``(path, modified_at, length, content)`` - what
-``spark.read.format("binaryFile")`` returns for a folder (:func:`read_landing_folder`).
+The landing folder is a table of files ``(path, modified_at, length, content)``, as
+:func:`scan_raw_files` reads it from a real folder.
 A workbook cannot be split, so parallelism comes from the number of files: each task
 decodes the files of its input split with :mod:`annexa.sources.xlsx` and streams Arrow
 batches of sheet rows out.  Spark cuts the Arrow batches handed to Python by bytes
@@ -11,6 +11,8 @@ only a few file contents at a time however many files its split has.
 
 from __future__ import annotations
 
+import hashlib
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from annexa.functions.files import name_matches
+from annexa.session import run_folder
 from annexa.sources import xlsx
+from annexa.sources.folders import NoInputFiles, read_folder
 
 WORKBOOK_GLOB = "*.xls*"
 
-# One decoded item: a file status (kind "file"), a sheet of a readable workbook
+# One decoded item: a file status and hash (kind "file"), a sheet of a readable workbook
 # (kind "sheet", status "ok" or "unreadable") or a sheet row (kind "row").
 DECODED_SCHEMA = T.StructType(
     [
@@ -33,6 +37,7 @@ DECODED_SCHEMA = T.StructType(
         T.StructField("sheet", T.StringType()),
         T.StructField("row_idx", T.IntegerType()),
         T.StructField("cells", T.ArrayType(T.StringType())),
+        T.StructField("sha256", T.StringType()),
     ]
 )
 
@@ -45,22 +50,10 @@ INVENTORY_SCHEMA = T.StructType(
     ]
 )
 
-def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """A folder of raw files as ``path, modified_at, length, content``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-    return files.load(folder).select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
-
-
-class NoInputFiles(RuntimeError):
-    """Raised when no raw file matches the workbook glob."""
-
-
 def scan_raw_files(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DataFrame:
-    """The files of a landing folder whose names match ``glob``, failing when there are none.
-
-    Spark's file listing skips empty files and names starting with ``_`` or ``.``.
-    """
-    files = read_landing_folder(spark, folder, glob)
+    """The files of a landing folder whose names match ``glob``, hidden and empty ones included,
+    failing when there are none.  Paths are those below the folder."""
+    files = read_folder(spark, folder, glob, run_folder(spark, "hidden-files"))
     if files.select("path").isEmpty():
         raise NoInputFiles(f"no file under {folder} matches {glob!r}")
     return files
@@ -71,7 +64,7 @@ def matching_files(files: DataFrame, glob: str = WORKBOOK_GLOB) -> DataFrame:
     return files.where(name_matches("path", glob))
 
 
-def _emit(cols: dict, kind, path, status=None, pos=None, sheet=None, row_idx=None, cells=None):
+def _emit(cols: dict, kind, path, status=None, pos=None, sheet=None, row_idx=None, cells=None, sha256=None):
     cols["kind"].append(kind)
     cols["path"].append(path)
     cols["status"].append(status)
@@ -79,6 +72,7 @@ def _emit(cols: dict, kind, path, status=None, pos=None, sheet=None, row_idx=Non
     cols["sheet"].append(sheet)
     cols["row_idx"].append(row_idx)
     cols["cells"].append(cells)
+    cols["sha256"].append(sha256)
 
 
 def _decode_batches(batches, schema: pa.Schema, chunk: int = 20_000):
@@ -88,8 +82,8 @@ def _decode_batches(batches, schema: pa.Schema, chunk: int = 20_000):
         paths = batch.column(0).to_pylist()
         for i, path in enumerate(paths):
             content = batch.column(1)[i].as_py()
-            status, sheets = xlsx.decode_workbook(content)
-            _emit(cols, "file", path, status)
+            status, sheets = xlsx.decode_workbook(content, batch.column(2)[i].as_py() if batch.num_columns > 2 else None)
+            _emit(cols, "file", path, status, sha256=hashlib.sha256(content or b"").hexdigest())
             for pos, name, rows in sheets:
                 _emit(cols, "sheet", path, "ok" if rows is not None else "unreadable", pos, name)
                 for row_idx, cells in rows or ():
@@ -101,19 +95,21 @@ def _decode_batches(batches, schema: pa.Schema, chunk: int = 20_000):
         yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode every file into file statuses, sheets and sheet rows (see DECODED_SCHEMA).
+def decode_workbooks(files: DataFrame, names: str | None = None) -> DataFrame:
+    """Decode every file into file statuses, sheets and sheet rows (see DECODED_SCHEMA).  With
+    ``names``, a column of sheet names, only these sheets of the file have rows.
 
     Files are decoded in the tasks that read them: scans already split their input by
     bytes (``spark.sql.files.maxPartitionBytes``), so file contents are never shuffled.
     """
     schema = to_arrow_schema(DECODED_SCHEMA)
-    return files.select("path", "content").mapInArrow(lambda it: _decode_batches(it, schema), DECODED_SCHEMA)
+    columns = ["path", "content", *([names] if names else [])]
+    return files.select(*columns).mapInArrow(lambda it: _decode_batches(it, schema), DECODED_SCHEMA)
 
 
-def write_decoded(files: DataFrame, out: str) -> DataFrame:
+def write_decoded(files: DataFrame, out: str, names: str | None = None) -> DataFrame:
     """Decode ``files`` once into a Parquet table at ``out`` and return it read back."""
-    decode_workbooks(files).write.mode("overwrite").parquet(out)
+    decode_workbooks(files, names).write.mode("overwrite").parquet(out)
     return files.sparkSession.read.parquet(out)
 
 

@@ -50,7 +50,11 @@ def column_index(letters: str) -> int:
 
 
 # What damaged or encrypted parts of a workbook raise.
-READ_ERRORS = (zipfile.BadZipFile, ET.ParseError, KeyError, OSError, EOFError, ValueError, RuntimeError, zlib.error)
+READ_ERRORS = (zipfile.BadZipFile, ET.ParseError, KeyError, OSError, EOFError, ValueError, RuntimeError, ArithmeticError,
+               zlib.error)
+
+# The largest sheet a workbook can have; cells beyond it are damage.
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
 
 def open_workbook(content: bytes | None) -> zipfile.ZipFile | None:
@@ -182,10 +186,11 @@ def serial_date_text(text: str, epoch_1904: bool) -> str | None:
         days += 1  # day 60 is a 29 February 1900 that never was; the days before it count from 1
     try:
         moment = base + _dt.timedelta(days=days)
-    except OverflowError:
+        if moment.microsecond >= 500_000:
+            moment += _dt.timedelta(seconds=1)
+    except (OverflowError, ValueError):
         return None
-    moment = moment.replace(microsecond=0) if moment.microsecond < 500_000 else (
-        moment + _dt.timedelta(seconds=1)).replace(microsecond=0)
+    moment = moment.replace(microsecond=0)
     if moment.time() == _dt.time(0):
         return moment.date().isoformat()
     return moment.isoformat()
@@ -234,6 +239,8 @@ def sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str], dates: set[in
             r_attr = el.get("r")
             row_idx = int(r_attr) - 1 if r_attr and r_attr.isdigit() else next_row
             next_row = row_idx + 1
+            if row_idx >= MAX_ROWS:
+                raise ValueError(f"row {next_row} of a sheet")
             values: dict[int, str] = {}
             next_col = 0
             for c in el.findall(_q("c")):
@@ -241,6 +248,8 @@ def sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str], dates: set[in
                 m = _CELL_REF.match(ref) if ref else None
                 col = column_index(m.group(1)) if m else next_col
                 next_col = col + 1
+                if col >= MAX_COLUMNS:
+                    raise ValueError(f"column {next_col} of a sheet")
                 value = _cell_value(c, strings, dates, epoch_1904)
                 if value is not None:
                     values[col] = value
@@ -268,9 +277,11 @@ def workbook_parts(content: bytes | None):
         return None
 
 
-def decode_workbook(content: bytes | None) -> tuple[str, list[tuple[int, str, list | None]]]:
+def decode_workbook(content: bytes | None, names: list[str] | None = None) -> tuple[str, list[tuple[int, str, list | None]]]:
     """Status (``ok``/``unreadable``) and, per sheet, (position, name, rows).
 
+    With ``names`` only sheets so called are decoded; the others have no rows.
+
     ``rows`` is the sheet's list of (row_idx, cells), or None when the sheet part is
     missing or corrupt; a sheet is read whole before any of it is returned, so a broken
     sheet yields no rows rather than some.
@@ -282,7 +293,9 @@ def decode_workbook(content: bytes | None) -> tuple[str, list[tuple[int, str, li
     out = []
     for pos, name, part in sheets:
         rows = None
-        if part is not None and part in zf.namelist():
+        if names is not None and name not in names:
+            rows = []
+        elif part is not None and part in zf.namelist():
             try:
                 rows = list(sheet_rows(zf, part, strings, dates, epoch))
             except READ_ERRORS:

@@ -82,3 +82,21 @@ def test_export_law_on_tables(spark, sf001, tmp_path):
     assert C.csv_export_rejects(C.read_csv_folder_as_bodies(spark, str(tmp_path / "export" / "csv"))).count() == 0
     assert back.drop("path", "line_no").exceptAll(written).count() == 0
     assert written.exceptAll(back.drop("path", "line_no")).count() == 0
+
+
+def test_line_ends_inside_quotes_are_kept(spark, tmp_path):
+    body = HEADER + '\r\n2020-03-31,1,"a\r\nb",s,u,"f\r"\r\n\r\n2020-06-30,2,,s,u,\r\n2020-06-30,2,"x"y\r\n'
+    records = [(line, fields, ok) for line, _, fields, ok in C.split_records(body)]
+    assert records[1:] == [(2, ["2020-03-31", "1", "a\r\nb", "s", "u", "f\r"], True), (5, ["2020-06-30", "2", "", "s", "u", ""], True),
+                           (6, ["2020-06-30", "2", "x"], False)]
+    assert [raw for _, raw, _, _ in C.split_records(body)][3] == '2020-06-30,2,"x"y'
+    rows = C.read_tidy_csv(bodies(spark, body))
+    C.write_tidy_csv(rows.select(*C.TIDY_HEADER), str(tmp_path / "out"))
+    written = spark.read.text(str(tmp_path / "out"), wholetext=True).select(F.lit("f0.csv").alias("path"), F.col("value").alias("body"))
+    assert sorted(map(str, C.read_tidy_csv(written).drop("line_no").collect())) == sorted(map(str, rows.drop("line_no").collect()))
+
+
+def test_written_times_keep_microseconds(spark, tmp_path):
+    df = spark.sql("SELECT timestamp'2024-01-02 03:04:05.123456' AS loaded_at")
+    C.write_csv(df, str(tmp_path / "out"))
+    assert C.read_csv(spark, str(tmp_path / "out"), df.schema).collect() == df.collect()
