@@ -28,6 +28,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Lets the workbook source leave unread what a query doesn't ask for.
+    "spark.sql.python.filterPushdown.enabled": "true",
 }
 
 

@@ -21,6 +21,7 @@ import zipfile
 import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from typing import BinaryIO
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -57,12 +58,12 @@ READ_ERRORS = (zipfile.BadZipFile, ET.ParseError, KeyError, OSError, EOFError, V
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
 
-def open_workbook(content: bytes | None) -> zipfile.ZipFile | None:
-    """The zip archive when it holds a workbook part, else None."""
+def open_workbook(content: bytes | BinaryIO | None) -> zipfile.ZipFile | None:
+    """The zip archive, from its bytes or an open file, when it holds a workbook part, else None."""
     if not content:
         return None
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        zf = zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content)
         zf.getinfo("xl/workbook.xml")
         return zf
     except (zipfile.BadZipFile, KeyError, OSError, ValueError):
@@ -264,7 +265,7 @@ def sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str], dates: set[in
             pending_blank = row_idx + 1
 
 
-def workbook_parts(content: bytes | None):
+def workbook_parts(content: bytes | BinaryIO | None):
     """The open workbook, its sheets, shared strings, date styles and date epoch; None when any
     of them can't be read, so that every reader agrees on which files are workbooks."""
     zf = open_workbook(content)
