@@ -1,53 +1 @@
 """Column-level helpers: text cleaning, numeric coercion, period dates, file names."""
-
-from annexa.functions.files import base_name, content_sha256, glob_to_regex, iso_seconds, name_matches
-from annexa.functions.periods import (
-    MONTH_LABELS,
-    QUARTER_LABELS,
-    coerce_date,
-    is_month_start,
-    is_quarter_end,
-    month_number,
-    month_start,
-    period_date,
-    period_label,
-    quarter_end,
-    quarter_number,
-)
-from annexa.functions.text import (
-    NUMERIC_PATTERN,
-    WHITESPACE_CLASS,
-    contains_ignore_case,
-    integer_part,
-    is_numeric,
-    nan_to_null,
-    strip,
-    to_number,
-)
-
-__all__ = [
-    "MONTH_LABELS",
-    "NUMERIC_PATTERN",
-    "QUARTER_LABELS",
-    "WHITESPACE_CLASS",
-    "base_name",
-    "coerce_date",
-    "contains_ignore_case",
-    "content_sha256",
-    "glob_to_regex",
-    "integer_part",
-    "is_month_start",
-    "is_numeric",
-    "is_quarter_end",
-    "iso_seconds",
-    "month_number",
-    "month_start",
-    "name_matches",
-    "nan_to_null",
-    "period_date",
-    "period_label",
-    "quarter_end",
-    "quarter_number",
-    "strip",
-    "to_number",
-]

@@ -15,9 +15,10 @@ Operators taking ``rows`` expect the sheet rows already limited to the spec'd sh
 (:func:`spec_rows`).
 
 Plan shape: the specs table is small configuration; its sheet names filter the sheet rows
-at the Parquet scan.  One aggregate per (path, sheet) finds header rows and extents; an
-integer-only aggregate per (spec, path, sheet) finds the block end and the value row; a
-join then fetches just the header, period and value rows.  Only those rows are exploded
+at the Parquet scan.  A first pass over the sheets finds all row numbers (headers, extents,
+markers, rows that may hold a series) with one aggregate that carries no cells; a second one
+fetches just the header, period and value rows.  Both results are small and written once, so
+that nothing reads the sheets again for them.  Only the fetched rows are exploded
 to column positions, and the year fill runs inside each spec-sheet partition.  Years
 written down the rows are filled in blocks, so one very long sheet spreads over tasks.
 """
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from annexa.functions.periods import month_number, period_date, quarter_number
 from annexa.functions.text import contains_ignore_case, is_numeric, strip, to_number
-from annexa.operators.ranking import broadcast_if_small
+from annexa.operators.ranking import SMALL_TABLE, broadcast_if_small, materialized
 from annexa.operators.sheets import (
     LAYOUTS,
     MONTHS_ACROSS,
@@ -57,18 +58,34 @@ def spec_rows(rows: DataFrame, specs: DataFrame) -> DataFrame:
 
 def sheet_targets(rows: DataFrame, specs: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     """One row per spec and (path, sheet) it reads, with the sheet's header row for the spec's
-    layout (null when none), its last row index and its widest row."""
-    sheets = rows.groupBy("path", "sheet").agg(
+    layout (null when none), its last row index and widest row, and the row numbers of block
+    markers and of rows that may hold the series.
+
+    One pass over the sheets: every test runs in the scan, and only row numbers are grouped.
+    """
+    # Specs are configuration: broadcast them after checking that they are few.
+    few = broadcast_if_small(specs, SMALL_SPECS)
+    is_q = F.col("layout") == QUARTERS_ACROSS
+    sought = few.where(F.col("layout").isin(QUARTERS_ACROSS, MONTHS_ACROSS)).select(
+        "sheet", F.when(is_q, F.col("row_code")).otherwise(F.col("row_label")).alias("__c0"),
+        F.col("spec_id").alias("__spec"), F.col("row_label").alias("__text"))
+    row = F.col("row_idx")
+    tested = rows.select(
+        "path", "sheet", "row_idx", F.size("cells").alias("__width"), strip(cell(0)).alias("__c0"), strip(cell(1)).alias("__c1"),
+        *[F.when(header_test(lay, rules), row).alias(f"__h_{lay}") for lay in LAYOUTS])
+    hit = F.struct(F.col("__spec").alias("spec"), row.alias("row"), contains_ignore_case("__c1", "__text").alias("named"))
+    sheets = tested.join(F.broadcast(sought), ["sheet", "__c0"], "left").groupBy("path", "sheet").agg(
         F.max("row_idx").alias("last_row"),
-        F.max(F.size("cells")).alias("max_width"),
-        *[F.min(F.when(header_test(lay, rules), F.col("row_idx"))).alias(f"__h_{lay}") for lay in LAYOUTS],
+        F.max("__width").alias("max_width"),
+        *[F.min(f"__h_{lay}").alias(f"__h_{lay}") for lay in LAYOUTS],
+        F.collect_set(F.when(F.col("__c0") == rules.block_marker, row)).alias("markers"),
+        F.collect_set(F.when(F.col("__spec").isNotNull(), hit)).alias("__hits"),
     )
     header = F.coalesce(*[F.when(F.col("layout") == lay, F.col(f"__h_{lay}")) for lay in LAYOUTS])
-    # Specs are configuration: broadcast them after checking that they are few.
-    joined = sheets.join(broadcast_if_small(specs, SMALL_SPECS), "sheet")
-    return joined.select(
+    return sheets.join(few, "sheet").select(
         "spec_id", "layout", "path", "sheet", header.alias("header_row"), "last_row", "max_width",
-        "row_code", "row_label", "measure_pos", *META,
+        "row_code", "row_label", "measure_pos", *META, "markers",
+        F.filter("__hits", lambda x: x["spec"] == F.col("spec_id")).alias("hits"),
     )
 
 
@@ -79,45 +96,25 @@ def locate_wide(rows: DataFrame, targets: DataFrame, rules: LayoutRules = RULES)
     n_markers, value_row, match (``label``/``code``, null when no row qualifies), and the
     cells of the header, period and value rows.
 
-    Row positions are found with an integer-only aggregate (hash-aggregated, combined
-    map-side); only then are the two or three rows each spec-sheet needs fetched with a
-    join on (path, sheet, row_idx), so no cell arrays travel through the aggregation.
+    The targets know all row numbers; one more pass over the sheets fetches the two or three
+    rows that each spec-sheet needs.
     """
     wide = targets.where(F.col("layout").isin(QUARTERS_ACROSS, MONTHS_ACROSS) & F.col("header_row").isNotNull())
-    joined = rows.select("path", "sheet", "row_idx", "cells").join(wide, ["path", "sheet"])
-    h, r = F.col("header_row"), F.col("row_idx")
-    c0 = strip(cell(0))
-    is_q = F.col("layout") == QUARTERS_ACROSS
-    marker_after = is_q & (r > h + 2) & (c0 == rules.block_marker)
-    code_row = is_q & (r >= h + 2) & (c0 == F.col("row_code"))
-    label_row = code_row & contains_ignore_case(strip(cell(1)), F.col("row_label"))
-    month_row = ~is_q & (r > h + 1) & (c0 == F.col("row_label"))
-    keys = ["spec_id", "layout", "path", "sheet", "header_row", "last_row", "row_code", "row_label", *META]
-    positions = joined.groupBy(*keys).agg(
-        F.min(F.when(marker_after, r)).alias("__marker"),
-        F.count_distinct(F.when(marker_after, r)).alias("n_markers"),
-        F.min(F.when(label_row, r)).alias("__label"),
-        F.min(F.when(code_row, r)).alias("__code"),
-        F.min(F.when(month_row, r)).alias("__month"),
-    )
-    block_end = F.when(is_q, F.coalesce(F.col("__marker"), F.col("last_row") + 1))
+    h, is_q = F.col("header_row"), F.col("layout") == QUARTERS_ACROSS
+    markers = F.when(is_q, F.filter("markers", lambda r: r > h + 2))
+    block_end = F.when(is_q, F.coalesce(F.array_min(markers), F.col("last_row") + 1))
+    hits = F.filter("hits", lambda x: F.when(is_q, (x["row"] >= h + 2) & (x["row"] < F.col("block_end"))).otherwise(x["row"] > h + 1))
 
-    def in_block(candidate: str) -> Column:
-        return F.coalesce(F.col(candidate) < F.col("block_end"), F.lit(False))
+    def first(found: Column) -> Column:
+        return F.array_min(F.transform(found, lambda x: x["row"]))
 
-    value_row = (
-        F.when(~is_q, F.col("__month"))
-        .when(in_block("__label"), F.col("__label"))
-        .when(in_block("__code"), F.col("__code"))
-    )
-    match = (
-        F.when(~is_q & F.col("__month").isNotNull(), F.lit("label"))
-        .when(is_q & in_block("__label"), F.lit("label"))
-        .when(is_q & in_block("__code"), F.lit("code"))
-    )
-    found = positions.withColumn("block_end", block_end).select(
-        *keys, "block_end", "n_markers", value_row.alias("value_row"), match.alias("match")
-    )
+    named = F.when(is_q, first(F.filter("hits", lambda x: x["named"])))
+    value_row = F.coalesce(named, first(F.col("hits")))
+    match = F.when(value_row.isNotNull(), F.when(is_q & named.isNull(), F.lit("code")).otherwise(F.lit("label")))
+    keys = ["spec_id", "layout", "path", "sheet", "header_row", "last_row", "row_code", "row_label", *META]
+    found = (wide.withColumn("block_end", block_end).withColumn("hits", hits)
+             .select(*keys, "block_end", F.coalesce(F.size(markers), F.lit(0)).cast("long").alias("n_markers"),
+                     value_row.alias("value_row"), match.alias("match")))
     wanted = found.select(
         "spec_id",
         "path",
@@ -131,7 +128,8 @@ def locate_wide(rows: DataFrame, targets: DataFrame, rules: LayoutRules = RULES)
         ).alias("__pick"),
     ).select("spec_id", "path", "sheet", "__pick.role", "__pick.row_idx").where(F.col("row_idx").isNotNull())
     fetched = (
-        wanted.join(rows.select("path", "sheet", "row_idx", "cells"), ["path", "sheet", "row_idx"])
+        rows.select("path", "sheet", "row_idx", "cells")
+        .join(broadcast_if_small(wanted, SMALL_TABLE), ["path", "sheet", "row_idx"])
         .groupBy("spec_id", "path", "sheet")
         .agg(
             *[
@@ -336,8 +334,8 @@ def build_indicators(rows: DataFrame, specs: DataFrame, rules: LayoutRules = RUL
     Runs the three layout extractors, appends their rows (repeats kept), strips indicator
     names and drops null values.  Sheets failing the layout check contribute nothing.
     """
-    targets = sheet_targets(rows, specs, rules)
-    return build_from(rows, targets, locate_wide(rows, targets, rules), rules)
+    targets = materialized(sheet_targets(rows, specs, rules))
+    return build_from(rows, targets, materialized(locate_wide(rows, targets, rules)), rules)
 
 
 def build_from(rows: DataFrame, targets: DataFrame, located: DataFrame, rules: LayoutRules = RULES) -> DataFrame:

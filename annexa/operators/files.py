@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annexa.functions.files import base_name, content_sha256, name_matches
+from annexa.operators.ranking import materialized
 
 MANIFEST_COLUMNS = ("file", "path", "sha256", "size_bytes", "ingested_at")
 
@@ -70,9 +71,10 @@ def duplicate_contents(files: DataFrame) -> DataFrame:
     """Non-empty files whose exact bytes occur in at least two files, with the group size.
 
     Groups are counted by hash first (map-side combined) and matched back with a join, so
-    a content copied thousands of times is not gathered into one window partition.
+    a content copied thousands of times is not gathered into one window partition.  The hashes
+    are written once, so no file is read twice.
     """
-    prints = fingerprints(files).where(F.col("size_bytes") > 0)
+    prints = materialized(fingerprints(files).where(F.col("size_bytes") > 0))
     groups = prints.groupBy("sha256").agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
     return prints.join(groups, "sha256").select("sha256", "path", "size_bytes", "n_copies")
 

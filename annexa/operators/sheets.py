@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annexa.functions.text import integer_part, is_numeric, strip
+from annexa.operators.ranking import SMALL_TABLE, broadcast_if_small, materialized
 
 SHEET_KEY = ("path", "sheet")
 
@@ -89,16 +90,6 @@ def name_columns(rows: DataFrame, positions: dict[str, int], keep=("path", "shee
     return rows.select(*keep, *[cell(i).alias(name) for name, i in positions.items()])
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Exact repeated rows counted once.
-
-    Deduplicating on every column (copies of a row are identical) needs no aggregation
-    buffer, so Spark hash-aggregates it; keeping one ``cells`` per key instead would force
-    a sort-based aggregate over the whole table.
-    """
-    return rows.select("path", "sheet", "row_idx", "cells").distinct()
-
-
 def header_rows(rows: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     """Per sheet and layout: the first row passing the layout's header test and how many pass.
 
@@ -125,14 +116,16 @@ def header_rows(rows: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
 
 
 def row_density(rows: DataFrame) -> DataFrame:
-    """Cells and non-null cells of every distinct spreadsheet row."""
-    return distinct_rows(rows).select(
+    """Cells and non-null cells of every distinct spreadsheet row.
+
+    Rows are reduced to their counts in the scan, so removing copies shuffles no cells."""
+    return rows.select(
         "path",
         "sheet",
         "row_idx",
         F.size("cells").alias("n_cells"),
         F.size(F.array_compact("cells")).alias("n_nonnull"),
-    )
+    ).distinct()
 
 
 def sheet_preview(rows: DataFrame, max_rows: int = 120, min_cells: int = 3, show: int = 25,
@@ -159,14 +152,14 @@ def sheet_preview(rows: DataFrame, max_rows: int = 120, min_cells: int = 3, show
 
 def sheet_shape_profile(rows: DataFrame) -> DataFrame:
     """Size and density of every sheet: rows, last row, width, blank and dense rows, numeric cells."""
-    per_row = distinct_rows(rows).select(
+    per_row = rows.select(
         "path",
         "sheet",
         "row_idx",
         F.size("cells").alias("width"),
         F.size(F.array_compact("cells")).alias("nonnull"),
         F.size(F.filter("cells", lambda x: is_numeric(x))).alias("numeric"),
-    )
+    ).distinct()
     return per_row.groupBy(*SHEET_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max("row_idx").alias("last_row"),
@@ -181,35 +174,32 @@ def sheet_shape_profile(rows: DataFrame) -> DataFrame:
 def repeated_sheet_rows(rows: DataFrame) -> DataFrame:
     """Row keys present more than once, with their number of copies and whether all are equal.
 
-    Copies are compared through their cells serialised as JSON (which keeps order, length
-    and nulls): they are all equal exactly when the smallest and largest texts agree.
-    The grouping is combined map-side.
+    Repeated keys are found first, from row numbers alone.  Only their rows are then compared,
+    through the cells serialised as JSON (which keeps order, length and nulls): copies are all
+    equal exactly when the smallest and largest texts agree.
     """
+    key = ["path", "sheet", "row_idx"]
+    repeated = materialized(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1))
     text = F.coalesce(F.to_json(F.col("cells")), F.lit("<null>"))
     return (
-        rows.groupBy("path", "sheet", "row_idx")
-        .agg(
-            F.count(F.lit(1)).alias("n_copies"),
-            F.min(text).alias("__lo"),
-            F.max(text).alias("__hi"),
-        )
-        .where(F.col("n_copies") > 1)
-        .select("path", "sheet", "row_idx", "n_copies", (F.col("__lo") == F.col("__hi")).alias("identical"))
+        rows.join(broadcast_if_small(repeated, SMALL_TABLE), key)
+        .groupBy(*key, "n_copies")
+        .agg(F.min(text).alias("__lo"), F.max(text).alias("__hi"))
+        .select(*key, "n_copies", (F.col("__lo") == F.col("__hi")).alias("identical"))
     )
 
 
 def cell_text_vocabulary(rows: DataFrame) -> DataFrame:
     """Frequency of every non-numeric, non-empty stripped cell text across all sheets.
 
+    Numbers, most of all cells, are dropped in the scan, before copies of rows are removed.
     Texts are first counted per sheet (map-side combined), so a text repeated across a
     large sheet costs one row per sheet in the final grouping.
     """
-    cells = distinct_rows(rows).select("path", "sheet", F.explode("cells").alias("raw")).where(
-        F.col("raw").isNotNull()
-    )
-    tokens = cells.select(
-        "path", "sheet", "raw", strip("raw").alias("token"), is_numeric("raw").alias("numeric")
-    ).where(~F.col("numeric") & (F.col("token") != ""))
+    words = F.filter("cells", lambda x: x.isNotNull() & ~is_numeric(x))
+    kept = rows.select("path", "sheet", "row_idx", words.alias("words")).where(F.size("words") > 0).distinct()
+    tokens = kept.select("path", "sheet", F.explode("words").alias("raw")).select(
+        "path", "sheet", "raw", strip("raw").alias("token")).where(F.col("token") != "")
     per_sheet = tokens.groupBy("token", "path", "sheet").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("raw") != F.col("token")).alias("padded")
     )

@@ -7,8 +7,6 @@ millions of times is reduced before the shuffle instead of landing whole in one
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,11 +78,6 @@ def clean_observations(df: DataFrame) -> DataFrame:
     )
 
 
-def union_tidy(frames: list[DataFrame]) -> DataFrame:
-    """Append tidy tables by column name, keeping every repeat."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def dedupe_first(df: DataFrame, keys=("date", "indicator"), order: str = "line_no") -> DataFrame:
     """Keep, per key, the row with the smallest ``order``; NaN values become null.
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from annexa.operators import quality as Q
+from annexa.operators.ranking import materialized
 from annexa.operators.tidy import sort_rows
 from annexa.plans.sql_common import NAN_SAFE_OBS, strip_sql
-from annexa.session import run_folder
+from annexa.session import job_folder
 from annexa.sources import tables
 from annexa.sources.csv_files import write_csv
 
@@ -167,10 +168,14 @@ WHERE (epoch(o.loaded_at) - epoch(f.first_loaded_at)) / 86400.0 >= 30
 """
 
 
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The quality job: seven checks over the tidy table, also written as ``check: value`` lines."""
-    report = Q.quality_report(tables.observations(spark, tables_dir))
-    out = run_folder(spark, "quality_report")
+    return write_quality_report(tables.observations(spark, tables_dir), job_folder(spark, "quality_report", tables_dir, out))
+
+
+def write_quality_report(tidy: DataFrame, out: str) -> DataFrame:
+    """Compute the checks once, write them as text to ``out`` and return them."""
+    report = materialized(Q.quality_report(tidy))
     Q.report_lines(report).coalesce(1).orderBy("line_no").select("line").write.mode("overwrite").text(out)
     return report
 
@@ -185,23 +190,23 @@ def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.duplicate_rows(Q.with_clean_values(tables.observations(spark, tables_dir)))
 
 
-def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The duplicates job: writes the member rows (sorted, with header), their count per
     indicator and the conflicting pairs, and returns the member rows."""
     obs = tables.observations(spark, tables_dir)
-    out = run_folder(spark, "duplicate_report")
-    return write_duplicate_report(Q.with_clean_values(obs), out)
+    return write_duplicate_report(Q.with_clean_values(obs), job_folder(spark, "duplicate_report", tables_dir, out))
 
 
 def write_duplicate_report(tidy: DataFrame, out: str) -> DataFrame:
-    """Write the duplicates job's three outputs under ``out`` and return the member rows."""
+    """Write the duplicates job's three outputs under ``out`` and return the member rows, from which
+    the other two follow."""
     spark = tidy.sparkSession
     members = Q.duplicate_rows(tidy)
     members.write.mode("overwrite").parquet(f"{out}/duplicates")
     members = spark.read.schema(members.schema).parquet(f"{out}/duplicates")
     write_csv(sort_rows(members, ["indicator", "date"]), f"{out}/duplicates_rows")
-    Q.duplicates_by_indicator(tidy).write.mode("overwrite").parquet(f"{out}/duplicates_by_indicator")
-    Q.duplicate_conflicts(tidy).write.mode("overwrite").parquet(f"{out}/duplicate_conflicts")
+    Q.duplicates_by_indicator(members).write.mode("overwrite").parquet(f"{out}/duplicates_by_indicator")
+    Q.duplicate_conflicts(members).write.mode("overwrite").parquet(f"{out}/duplicate_conflicts")
     return members
 
 

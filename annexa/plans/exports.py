@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annexa.operators import quality as Q
-from annexa.plans.audit import write_duplicate_report
-from annexa.session import run_folder
+from annexa.operators.ranking import materialized
+from annexa.plans.audit import write_duplicate_report, write_quality_report
+from annexa.session import job_folder
 from annexa.sources import csv_files as C
 from annexa.sources import tables
 
@@ -25,16 +25,12 @@ def csv_export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.csv_export_rejects(tables.csv_exports(spark, tables_dir))
 
 
-def csv_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_quality_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The quality job over the tidy rows read back from the export files; also written as text."""
-    rows = C.read_tidy_csv(tables.csv_exports(spark, tables_dir))
-    report = Q.quality_report(rows)
-    out = run_folder(spark, "csv_quality_report")
-    Q.report_lines(report).coalesce(1).orderBy("line_no").select("line").write.mode("overwrite").text(out)
-    return report
+    return write_quality_report(read_tidy_csv(spark, tables_dir), job_folder(spark, "csv_quality_report", tables_dir, out))
 
 
-def csv_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The duplicates job over the tidy rows read back from the export files."""
-    rows = C.read_tidy_csv(tables.csv_exports(spark, tables_dir))
-    return write_duplicate_report(rows, run_folder(spark, "csv_duplicate_report"))
+def csv_duplicate_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The duplicates job over the tidy rows read back from the export files, each parsed once."""
+    rows = materialized(read_tidy_csv(spark, tables_dir))
+    return write_duplicate_report(rows, job_folder(spark, "csv_duplicate_report", tables_dir, out))

@@ -5,6 +5,7 @@ layout inspection, extraction and the tidy build.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from annexa.operators import extract as X
 from annexa.operators import quality as Q
 from annexa.operators import sheets as SH
 from annexa.operators import summaries as S
+from annexa.operators.ranking import materialized
 from annexa.session import run_folder
 from annexa.sources import tables
 from annexa.sources.csv_files import write_tidy_csv
@@ -23,20 +25,25 @@ class LayoutError(RuntimeError):
     """Raised in strict mode when a spec'd sheet fails its layout check."""
 
 
-@dataclass
 class SpecSheets:
-    """The spec'd part of the sheet-row table and what the layout operators derive from it."""
+    """The spec'd part of the sheet-row table and what the layout operators derive from it, each
+    written once when first asked for."""
+
+    def __init__(self, rows: DataFrame, specs: DataFrame, rules: SH.LayoutRules = SH.RULES):
+        self.specs, self.rules = specs, rules
+        self.rows = X.spec_rows(rows, specs)
+
+    @cached_property
+    def targets(self) -> DataFrame:
+        return materialized(X.sheet_targets(self.rows, self.specs, self.rules))
 
-    rows: DataFrame
-    specs: DataFrame
-    targets: DataFrame
-    located: DataFrame
+    @cached_property
+    def located(self) -> DataFrame:
+        return materialized(X.locate_wide(self.rows, self.targets, self.rules))
 
 
 def spec_sheets(rows: DataFrame, specs: DataFrame, rules: SH.LayoutRules = SH.RULES) -> SpecSheets:
-    limited = X.spec_rows(rows, specs)
-    targets = X.sheet_targets(limited, specs, rules)
-    return SpecSheets(limited, specs, targets, X.locate_wide(limited, targets, rules))
+    return SpecSheets(rows, specs, rules)
 
 
 def load_spec_sheets(spark: SparkSession, tables_dir: str) -> SpecSheets:
@@ -148,15 +155,9 @@ def run_build(rows: DataFrame, specs: DataFrame, out: str, strict: bool = False,
         if bad:
             listed = ", ".join(f"{r.path}!{r.sheet} (spec {r.spec_id}: {r.status})" for r in bad)
             raise LayoutError(f"spec'd sheets failing the layout check: {listed}")
-    # Targets and located rows are small (a few rows per spec'd sheet); writing them once
-    # cuts the lineage so the failure report and the build do not rescan the sheet rows.
-    s.targets.write.mode("overwrite").parquet(f"{out}/targets")
-    targets = spark.read.parquet(f"{out}/targets")
-    X.locate_wide(s.rows, targets, rules).write.mode("overwrite").parquet(f"{out}/located")
-    located = spark.read.parquet(f"{out}/located")
-    failures = X.layout_check(targets, located, rules).where(F.col("status") != "ok")
+    failures = X.layout_check(s.targets, s.located, rules).where(F.col("status") != "ok")
     failures.write.mode("overwrite").parquet(f"{out}/layout_failures")
-    built = X.build_from(s.rows, targets, located, rules)
+    built = X.build_from(s.rows, s.targets, s.located, rules)
     built.write.mode("overwrite").parquet(f"{out}/tidy_parquet")
     tidy = spark.read.parquet(f"{out}/tidy_parquet")
     write_tidy_csv(tidy, f"{out}/tidy_csv")

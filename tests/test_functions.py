@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 
-from annexa import functions as AF
+from annexa.functions import files as FN
+from annexa.functions import periods as PD
+from annexa.functions import text as TX
 from annexa.operators import quality as Q
 from annexa.operators import tidy as TD
 from annexa.operators.sheets import name_columns
@@ -18,7 +20,7 @@ def one_column(spark, values, kind="string"):
 def test_strip_numeric_and_numbers(spark):
     texts = [" 12.5 ", " 12　", "1,5", "-", "n.d.", "NaN", "12.5 (p)", "1.0E7", ".5", "-3.", None, "", "1_000"]
     df = one_column(spark, texts)
-    got = df.select(AF.strip("x"), AF.is_numeric("x"), AF.to_number("x"), AF.integer_part("x")).collect()
+    got = df.select(TX.strip("x"), TX.is_numeric("x"), TX.to_number("x"), TX.integer_part("x")).collect()
     assert [r[0] for r in got][:2] == ["12.5", "12"]
     assert [r[1] for r in got] == [True, True, False, False, False, False, False, True, True, True, False, False,
                                    False]
@@ -32,8 +34,8 @@ def test_period_helpers(spark):
         "q string, m string, y int, n int",
     )
     got = df.select(
-        AF.quarter_number("q"), AF.month_number("m"), AF.quarter_end("y", "n"), AF.month_start("y", "n"),
-        AF.period_label("y", "n"),
+        PD.quarter_number("q"), PD.month_number("m"), PD.quarter_end("y", "n"), PD.month_start("y", "n"),
+        PD.period_label("y", "n"),
     ).collect()
     assert [tuple(r)[:2] for r in got] == [(1, 1), (4, 12), (None, None), (None, None)]
     assert got[0][2] == dt.date(2005, 3, 31) and got[1][2] == dt.date(2023, 12, 31)
@@ -43,7 +45,7 @@ def test_period_helpers(spark):
 
 def test_coerce_date(spark):
     got = [r[0] for r in one_column(spark, ["2020-03-31", "2020-03-31 00:00:00", "31/03/2020", "x", None])
-           .select(AF.coerce_date("x")).collect()]
+           .select(PD.coerce_date("x")).collect()]
     assert got == [dt.date(2020, 3, 31), dt.date(2020, 3, 31), None, None, None]
 
 
@@ -71,9 +73,9 @@ def test_name_columns_and_file_helpers(spark):
         [("landing/x/a.xlsx",), ("landing/x/~$a.xlsx",), ("landing/x/a.xlsx.bak",), ("landing/x/b.csv",),
          ("landing/x/A.XLSX",)], "path string",
     )
-    got = [r[0] for r in files.where(AF.name_matches("path", "*.xls*")).select(AF.base_name("path")).collect()]
+    got = [r[0] for r in files.where(FN.name_matches("path", "*.xls*")).select(FN.base_name("path")).collect()]
     assert got == ["a.xlsx", "~$a.xlsx", "a.xlsx.bak"]
     stamp = spark.createDataFrame([(dt.datetime(2024, 5, 2, 10, 15, 2),)], "t timestamp")
-    assert stamp.select(AF.iso_seconds("t")).collect()[0][0] == "2024-05-02T10:15:02"
-    sha = spark.createDataFrame([(b"abc",)], "c binary").select(AF.content_sha256("c")).collect()[0][0]
+    assert stamp.select(FN.iso_seconds("t")).collect()[0][0] == "2024-05-02T10:15:02"
+    sha = spark.createDataFrame([(b"abc",)], "c binary").select(FN.content_sha256("c")).collect()[0][0]
     assert sha == "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"
