@@ -24,12 +24,16 @@ def _digest(parts: Column) -> Column:
 
 def merkle_levels(records: DataFrame) -> list[DataFrame]:
     """The tree of every file in ``records`` (file, offset, record), from the records' hashes (file,
-    at, hash) up to the level with one node per file.  A missing record hashes as an empty one."""
+    at, hash) up to the level with one node per file.  A missing record hashes as an empty one.
+
+    Records are hashed where they are read; only hashes travel.  Where different records claim one
+    offset, their hashes stand together, joined by +."""
     content = F.coalesce("record", F.lit(b""))
-    level = stored(records.select("file", F.col("offset").alias("at"), F.sha2(content, 256).alias("hash"),
-                                  F.regexp_extract(F.decode(F.substring(content, 1, 4096), "ISO-8859-1"),
-                                                   r"(?im)^WARC-Target-URI:[ \t]*(\S+)", 1).alias("target_uri")),
-                   "fixity-records")
+    hashed = records.select("file", F.col("offset").alias("at"), F.sha2(content, 256).alias("hash"),
+                            F.regexp_extract(F.decode(F.substring(content, 1, 4096), "ISO-8859-1"),
+                                             r"(?im)^WARC-Target-URI:[ \t]*(\S+)", 1).alias("target_uri"))
+    level = stored(hashed.groupBy("file", "at").agg(F.array_join(F.sort_array(F.collect_set("hash")), "+").alias("hash"),
+                                                    F.min("target_uri").alias("target_uri")), "fixity-records")
     levels, span = [level], RANGE_BYTES
     furthest = level.agg(F.max("at")).first()[0] or 0
     while True:
@@ -57,11 +61,11 @@ def fixity_audit(left: DataFrame, right: DataFrame) -> DataFrame:
     left_hash, right_hash and target_uri.
 
     status is ``changed``, ``only_left`` or ``only_right``.  Equal replicas, empty ones included,
-    give no rows.  A replica holds one record at an offset; exact repeats count once.  Rows
+    give no rows.  Exact repeats count once.  Different records at one offset of a replica are
+    compared together, so they differ from a replica that has only one of them.  Rows
     without file or offset have no place in a tree and are left out.  Other columns don't matter."""
     placed = F.col("file").isNotNull() & F.col("offset").isNotNull()
-    trees = [merkle_levels(x.where(placed).select("file", "offset", "record").dropDuplicates(["file", "offset"]))
-             for x in (left, right)]
+    trees = [merkle_levels(x.where(placed)) for x in (left, right)]
     while len(trees[0]) != len(trees[1]):  # the shorter tree gets roots above its root
         short = min(trees, key=len)
         short.append(short[-1].withColumn("hash", _digest(F.array(F.struct("at", "hash")))))

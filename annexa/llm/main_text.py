@@ -43,6 +43,16 @@ BOILERPLATE = set("ad ads advert advertisement adverts banner breadcrumb breadcr
 # Those whose text can be longer than the page's own.
 ASIDES = set("ad ads advert advertisement adverts comment comments consent cookie cookies disqus newsletter popup promo "
              "respond sponsor sponsored".split())
+# End tags that authors may leave out: what a start tag ends, and where the search for it stops.
+_TABLE = {"table"}
+_CELLS = ({"td", "th"}, _TABLE)
+_PARTS = ({"tbody", "thead", "tfoot"}, _TABLE)
+_TERMS = ({"dt", "dd"}, {"dl"})
+_PARAGRAPH = ({"p"}, {"table", "td", "th", "caption", "button", "object", "template"})
+ENDS = {tag: _PARAGRAPH for tag in "address article aside blockquote center details div dl fieldset figure footer form h1 h2 h3 h4 "
+        "h5 h6 header hr main menu nav ol p pre section table ul".split()}
+ENDS |= {"li": ({"li"}, {"ol", "ul", "menu"}), "td": _CELLS, "th": _CELLS, "tr": ({"tr"}, _TABLE), "dt": _TERMS, "dd": _TERMS,
+         "tbody": _PARTS, "thead": _PARTS, "tfoot": _PARTS, "option": ({"option"}, {"select"})}
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as has-sidebar, noFooter or ad-free tell what stands beside or inside a node, not what it is.
 _BESIDES = re.compile(r"(?<![\w-])(?:has|no|with|without)(?:[-_]|(?=[A-Z]))[\w-]*|\w+[-_]free\b")
@@ -77,16 +87,22 @@ class _Page(HTMLParser):
             self.blocks.append((self.at, self.pieces))
             self.pieces = []
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown section, which browsers take for a comment
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.flush()
-            if tag == "p" or tag == "li":  # these end an open one of their kind
-                for i in range(len(self.open) - 1, 0, -1):
-                    if self.open[i].tag == tag:
-                        del self.open[i:]
-                        break
-                    if self.open[i].tag not in INLINE:
-                        break
+            ended, within = ENDS.get(tag, ((), ()))
+            for i in range(len(self.open) - 1, 0, -1) if ended else ():
+                if self.open[i].tag in ended:
+                    del self.open[i:]
+                    break
+                if self.open[i].tag in within:
+                    break
         elif tag == "br" and self.pieces:
             self.pieces.append((self.open[-1].named, " "))
         if tag in VOID:
