@@ -25,6 +25,8 @@ written down the rows are filled in blocks, so one very long sheet spreads over
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,13 +43,14 @@ from annexa.operators.sheets import (
     cell,
     fill_down,
     header_test,
-    year_of_label,
+    marked_year,
 )
 
 EXTRACT_COLUMNS = (
     "spec_id", "path", "sheet", "position", "date", "value", "indicator", "source", "unit", "frequency",
 )
 META = ("indicator", "source", "unit", "frequency")
+MARK = "year_mark"
 SMALL_SPECS = 10_000
 
 
@@ -147,6 +150,7 @@ def header_positions(df: DataFrame, keys: list[str], rules: LayoutRules = RULES)
     Positions start after the label columns (2 for quarters, 1 for months) and run to the
     last position present in either row.  ``year`` is the integer part of the year label,
     or the last numeric label to its left (merged year cells are written once per group);
+    ``year_mark`` what the label that gave it adds, such as ``p``;
     ``period`` is the quarter or month number of the period label; ``date`` the period's
     quarter end or month start.  The year fill is a window inside each key, whose rows
     are the columns of one sheet row.
@@ -164,10 +168,11 @@ def header_positions(df: DataFrame, keys: list[str], rules: LayoutRules = RULES)
         "*",
         year_label.alias("year_label"),
         period_label.alias("period_label"),
-        year_of_label(year_label, rules).alias("year_number"),
+        marked_year(year_label, rules).alias("marked"),
         period.alias("period"),
     )
-    with_year = labelled.withColumn("year", F.last("year_number", ignorenulls=True).over(carried))
+    with_year = labelled.withColumn("marked", F.last("marked", ignorenulls=True).over(carried)).select(
+        "*", "marked.year", F.col("marked.mark").alias("year_mark"))
     return with_year.withColumn("date", period_date(F.col("layout"), F.col("year"), F.col("period")))
 
 
@@ -177,8 +182,9 @@ def _spec_positions(located: DataFrame, rules: LayoutRules = RULES) -> DataFrame
     return keyed.withColumn("value", to_number(F.get(F.col("value_cells"), F.col("position"))))
 
 
-def extract_quarterly_wide(located: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
-    """Quarterly series from quarters-across sheets: one row per kept column position.
+def extract_quarterly_wide(located: DataFrame, rules: LayoutRules = RULES, more: Sequence[str] = ()) -> DataFrame:
+    """Quarterly series from quarters-across sheets: one row per kept column position, with the
+    columns of ``header_positions`` that ``more`` names.
 
     Positions need a year, a quarter and a numeric value; when a (year, quarter) repeats
     (a provisional year label inherits the previous year) the leftmost position wins.
@@ -188,16 +194,16 @@ def extract_quarterly_wide(located: DataFrame, rules: LayoutRules = RULES) -> Da
     )
     first = Window.partitionBy("spec_id", "path", "sheet", "year", "period").orderBy("position")
     kept = rows.withColumn("__rank", F.row_number().over(first)).where(F.col("__rank") == 1)
-    return kept.select(*EXTRACT_COLUMNS)
+    return kept.select(*EXTRACT_COLUMNS, *more)
 
 
-def extract_monthly_wide(located: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
+def extract_monthly_wide(located: DataFrame, rules: LayoutRules = RULES, more: Sequence[str] = ()) -> DataFrame:
     """Monthly series from months-across sheets: one row per position with a year and a month,
     the value null when the cell is not a number; repeated dates are all kept."""
     rows = _spec_positions(located.where(F.col("layout") == MONTHS_ACROSS), rules).where(
         F.col("year").isNotNull() & F.col("period").isNotNull()
     )
-    return rows.select(*EXTRACT_COLUMNS)
+    return rows.select(*EXTRACT_COLUMNS, *more)
 
 
 def long_targets(targets: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
@@ -209,7 +215,8 @@ def long_targets(targets: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
     )
 
 
-def extract_quarterly_long(rows: DataFrame, targets: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
+def extract_quarterly_long(rows: DataFrame, targets: DataFrame, rules: LayoutRules = RULES,
+                           more: Sequence[str] = ()) -> DataFrame:
     """Quarterly series from periods-down sheets: per spec, one row per data row with a year
     and a quarter, the value taken from column ``measure_pos`` (null when not a number).
 
@@ -223,9 +230,10 @@ def extract_quarterly_long(rows: DataFrame, targets: DataFrame, rules: LayoutRul
         .where(F.col("row_idx") >= F.col("header_row") + 2)
         .select("path", "sheet", "row_idx", "cells")
         .distinct()
-        .withColumn("year_number", year_of_label(cell(1), rules))
+        .withColumn("marked", marked_year(cell(1), rules))
     )
-    filled = fill_down(data, ["path", "sheet"], "row_idx", "year_number", "year")
+    filled = fill_down(data, ["path", "sheet"], "row_idx", "marked", "carried").select(
+        "*", "carried.year", F.col("carried.mark").alias(MARK))
     periods = filled.withColumn("quarter", quarter_number(cell(2))).where(
         F.col("year").isNotNull() & F.col("quarter").isNotNull()
     )
@@ -238,6 +246,7 @@ def extract_quarterly_long(rows: DataFrame, targets: DataFrame, rules: LayoutRul
         period_date(F.lit(PERIODS_DOWN), F.col("year"), F.col("quarter")).alias("date"),
         to_number(F.get(F.col("cells"), F.col("measure_pos"))).alias("value"),
         *META,
+        *more,
     )
 
 
@@ -338,16 +347,18 @@ def build_indicators(rows: DataFrame, specs: DataFrame, rules: LayoutRules = RUL
     return build_from(rows, targets, materialized(locate_wide(rows, targets, rules)), rules)
 
 
-def build_from(rows: DataFrame, targets: DataFrame, located: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
-    """The tidy build from already computed targets and located rows (see build_indicators)."""
+def build_from(rows: DataFrame, targets: DataFrame, located: DataFrame, rules: LayoutRules = RULES,
+               more: Sequence[str] = ()) -> DataFrame:
+    """The tidy build from already computed targets and located rows (see build_indicators); with
+    ``more=["year_mark"]`` also what marks each row's year."""
     parts = [
-        extract_quarterly_wide(located, rules),
-        extract_monthly_wide(located, rules),
-        extract_quarterly_long(rows, targets, rules),
+        extract_quarterly_wide(located, rules, more),
+        extract_monthly_wide(located, rules, more),
+        extract_quarterly_long(rows, targets, rules, more),
     ]
     combined = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return combined.withColumn("indicator", strip("indicator")).where(F.col("value").isNotNull()).select(
-        *BUILD_COLUMNS
+        *BUILD_COLUMNS, *more
     )
 
 
@@ -412,3 +423,32 @@ def year_label_variants(located: DataFrame) -> DataFrame:
     )
     both = strict.join(digits, [*keys, "position"])
     return both.where(~F.col("strict_date").eqNullSafe(F.col("leading_digits_date")))
+
+
+def layout_repair_hints(rows: DataFrame, targets: DataFrame, located: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
+    """For every spec-sheet without its header or its row: the row that comes closest to it.
+
+    ``distance`` counts the letters to change, case and outer white space aside.  For a header all
+    rows of the sheet with a number where the first year stands are compared; for a series the
+    rows of its block that have a label.  Ties go to the first row.  Only failing sheets are read."""
+    searched = located.select("spec_id", "path", "sheet", "block_end")
+    failed = (layout_check(targets, located, rules).where(F.col("status").isin("header_not_found", "row_not_found"))
+              .join(targets.select("spec_id", "path", "sheet", "header_row", "row_label"), ["spec_id", "path", "sheet"])
+              .join(searched, ["spec_id", "path", "sheet"], "left"))
+
+    def off(i: int, text: Column | str) -> Column:
+        wanted = F.lit(text) if isinstance(text, str) else text
+        return F.levenshtein(F.lower(F.coalesce(strip(cell(i)), F.lit(""))), F.lower(F.coalesce(strip(wanted), F.lit(""))))
+
+    lay, row = F.col("layout"), F.col("row_idx")
+    header = (F.when((lay == QUARTERS_ACROSS) & is_numeric(cell(2)), off(0, rules.block_marker) + off(1, rules.concept_label))
+              .when((lay == MONTHS_ACROSS) & is_numeric(cell(1)), off(0, rules.concept_label))
+              .when(lay == PERIODS_DOWN, off(1, rules.year_label) + off(2, rules.quarter_label)))
+    below = row >= F.col("header_row") + 2
+    label = (F.when((lay == QUARTERS_ACROSS) & below & (row < F.col("block_end")) & (strip(cell(1)) != ""), off(1, F.col("row_label")))
+             .when((lay == MONTHS_ACROSS) & below & (strip(cell(0)) != ""), off(0, F.col("row_label"))))
+    distance = F.when(F.col("status") == "header_not_found", header).otherwise(label)
+    near = (rows.select("path", "sheet", "row_idx", "cells").join(broadcast_if_small(failed, SMALL_TABLE), ["path", "sheet"])
+            .withColumn("distance", distance).where(F.col("distance").isNotNull()))
+    best = near.groupBy("spec_id", "path", "sheet", "status").agg(F.min(F.struct("distance", "row_idx", "cells")).alias("best"))
+    return best.select("spec_id", "path", "sheet", "status", "best.row_idx", "best.distance", "best.cells")

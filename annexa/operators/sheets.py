@@ -57,10 +57,21 @@ def year_of_label(label: Column, rules: LayoutRules = RULES) -> Column:
         return numeric
     if rules.year_labels != "leading_digits":
         raise ValueError(f"unknown year_labels {rules.year_labels!r}")
-    digits = F.regexp_extract(strip(label), r"^([0-9]{4})", 1)
+    digits = F.regexp_extract(strip(label), MARKED_YEAR, 1)
     return F.coalesce(numeric, F.when(digits != "", digits.cast("int")))
 
 
+# Four digits and what marks the year: 2024p is provisional, 2023pr preliminary.
+MARKED_YEAR = r"(?s)^([0-9]{4})(?![0-9])(.*)$"
+
+
+def marked_year(label: Column, rules: LayoutRules = RULES) -> Column:
+    """The year that a label states together with its mark, null for a plain number; null without a year."""
+    year = year_of_label(label, rules)
+    mark = F.when(~is_numeric(label), strip(F.regexp_extract(strip(label), MARKED_YEAR, 2)))
+    return F.when(year.isNotNull(), F.struct(year.alias("year"), mark.alias("mark")))
+
+
 def cell(i: int) -> Column:
     """Cell ``i`` of the row, null when the row is shorter."""
     return F.get(F.col("cells"), i)

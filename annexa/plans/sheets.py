@@ -4,6 +4,7 @@ layout inspection, extraction and the tidy build.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +17,7 @@ from annexa.operators import quality as Q
 from annexa.operators import sheets as SH
 from annexa.operators import summaries as S
 from annexa.operators.ranking import materialized
-from annexa.session import run_folder
+from annexa.session import job_folder, run_folder
 from annexa.sources import tables
 from annexa.sources.csv_files import write_tidy_csv
 
@@ -141,7 +142,7 @@ class BuildResult:
 
 
 def run_build(rows: DataFrame, specs: DataFrame, out: str, strict: bool = False,
-              rules: SH.LayoutRules = SH.RULES) -> BuildResult:
+              rules: SH.LayoutRules = SH.RULES, more: Sequence[str] = ()) -> BuildResult:
     """The build job: check layouts, build, write Parquet and CSV under ``out``, summarise.
 
     Every spec'd sheet failing its layout check is written to ``out``/layout_failures.  In
@@ -157,7 +158,7 @@ def run_build(rows: DataFrame, specs: DataFrame, out: str, strict: bool = False,
             raise LayoutError(f"spec'd sheets failing the layout check: {listed}")
     failures = X.layout_check(s.targets, s.located, rules).where(F.col("status") != "ok")
     failures.write.mode("overwrite").parquet(f"{out}/layout_failures")
-    built = X.build_from(s.rows, s.targets, s.located, rules)
+    built = X.build_from(s.rows, s.targets, s.located, rules, more)
     built.write.mode("overwrite").parquet(f"{out}/tidy_parquet")
     tidy = spark.read.parquet(f"{out}/tidy_parquet")
     write_tidy_csv(tidy, f"{out}/tidy_csv")
@@ -177,6 +178,26 @@ def build_indicators(spark: SparkSession, tables_dir: str, out: str | None = Non
     return result.tidy
 
 
+def build_provisional_years(spark: SparkSession, tables_dir: str, out: str | None = None, strict: bool = False) -> DataFrame:
+    """The tidy build with provisional years read as they are written: 2024p is 2024, and year_mark
+    says what the label adds (``p``), null for a final figure."""
+    return run_build(tables.sheet_rows(spark, tables_dir), tables.series_specs(spark, tables_dir),
+                     job_folder(spark, "build-provisional", tables_dir, out), strict, SH.LayoutRules(year_labels="leading_digits"),
+                     [X.MARK]).tidy
+
+
+def layout_repair_hints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every sheet failing its layout check, the row closest to the header or label sought."""
+    s = load_spec_sheets(spark, tables_dir)
+    return X.layout_repair_hints(s.rows, s.targets, s.located)
+
+
+def propose_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Presets for all series that the sheets hold and no spec reads yet."""
+    rows = tables.sheet_rows(spark, tables_dir)
+    return A.propose_specs(A.extract_all_series(rows), SH.header_rows(rows), tables.series_specs(spark, tables_dir))
+
+
 def built_yearly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly mean of every indicator extracted from the sheets (build, then the yearly trend)."""
     built = build_tidy(tables.sheet_rows(spark, tables_dir), tables.series_specs(spark, tables_dir))

@@ -319,3 +319,23 @@ FROM val v LEFT JOIN dates d ON d.path = v.path AND d.sheet = v.sheet AND d.layo
 WHERE value IS NOT NULL AND CASE WHEN v.layout = 'periods_down' THEN position >= 3 AND yr IS NOT NULL AND {_quarter('cells[3]')} IS NOT NULL
       ELSE d.date IS NOT NULL AND coalesce({_s("cells[CASE WHEN v.layout = 'quarters_across' THEN 2 ELSE 1 END]")}, '') <> '' END
 """
+
+PROPOSE_SPECS_SQL = f"""
+WITH every AS ({EXTRACT_ALL_SERIES_SQL}), first_header AS ({HEADER_ROWS_SQL}),
+x AS (SELECT e.layout, e.sheet, CASE WHEN e.layout = 'quarters_across' THEN code END AS code,
+             CASE WHEN e.layout <> 'periods_down' THEN lower(label) END AS name,
+             CASE WHEN e.layout = 'periods_down' THEN position END AS measure_pos, label, e.path, date
+      FROM every e JOIN first_header USING (path, sheet, layout, header_row)
+      WHERE e.layout <> 'quarters_across' OR coalesce(code, '') <> ''),
+spelt AS (SELECT layout, sheet, code, name, measure_pos, label FROM x WHERE label IS NOT NULL
+          GROUP BY layout, sheet, code, name, measure_pos, label
+          QUALIFY row_number() OVER (PARTITION BY layout, sheet, code, name, measure_pos ORDER BY count(DISTINCT path) DESC, label) = 1),
+found AS (SELECT layout, sheet, code, name, measure_pos, count(DISTINCT path) AS n_paths, count(DISTINCT date) AS n_dates,
+                 min(date) AS first_date, max(date) AS last_date FROM x GROUP BY ALL)
+SELECT f.layout, f.sheet, f.code, s.label, f.measure_pos, n_paths, n_dates, first_date, last_date
+FROM found f LEFT JOIN spelt s ON s.layout = f.layout AND s.sheet = f.sheet AND s.code IS NOT DISTINCT FROM f.code
+  AND s.name IS NOT DISTINCT FROM f.name AND s.measure_pos IS NOT DISTINCT FROM f.measure_pos
+WHERE NOT EXISTS (SELECT 1 FROM series_specs p WHERE p.layout = f.layout AND p.sheet = f.sheet
+  AND (f.layout <> 'quarters_across' OR p.row_code = f.code) AND (f.layout = 'periods_down' OR lower(p.row_label) = f.name)
+  AND (f.layout <> 'periods_down' OR p.measure_pos = f.measure_pos))
+"""

@@ -53,6 +53,7 @@ CASES = [
     (sheets.extract_monthly_wide, sheets_sql.EXTRACT_MONTHLY_WIDE_SQL),
     (sheets.extract_quarterly_long, sheets_sql.EXTRACT_QUARTERLY_LONG_SQL),
     (sheets.extract_all_series, sheets_sql.EXTRACT_ALL_SERIES_SQL),
+    (sheets.propose_specs, sheets_sql.PROPOSE_SPECS_SQL),
     (sheets.build_indicators, sheets_sql.BUILD_INDICATORS_SQL),
     (sheets.built_yearly_mean, sheets_sql.BUILT_YEARLY_MEAN_SQL),
     (sheets.release_conflicts, sheets_sql.RELEASE_CONFLICTS_SQL),
