@@ -1,9 +1,11 @@
 """License notices found by conditional compression.
 
-Around each word that license notices have, the words of a text are laid against those of every
-license template; few differences confirm a notice, wherever its lines break.  The block that it
-fills is compressed alone and with the template as a raw dictionary.  Where several templates
-claim the same words, the one that saves the most bytes is the source of the block.
+Each license has a template, its usual notices, headers and names, which serves as a raw dictionary.
+The text around every word that notices have is a candidate block: compressed alone and with each
+template, it is ranked by the bytes that the template saves.  The licenses that save any are then
+confirmed by wording: their notices are laid against the words of the text, wherever its lines
+break, and only few differences are allowed.  Where several confirmed licenses claim the same
+words, the one that saves the most bytes is the source of the block.
 """
 
 from __future__ import annotations
@@ -22,20 +24,29 @@ from pyspark.sql import functions as F
 
 from annexa.llm.common import documents, whole_text
 
-_GPL = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
-        "option) any later version.")
+_GPL = ("This program is free software; you can redistribute it and/or modify it under the terms of the {} as published "
+        "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
 _GPL_ONLY = ("This program is free software; you can redistribute it and/or modify it under the terms of {} as published "
              "by the Free Software Foundation{}.")
 _CC = "This work is licensed under a Creative Commons {} 4.0 International License."
 _CC_LINK = "This work is licensed under the Creative Commons {} 4.0 International License. To view a copy of this license, visit"
 
 
-def _gpl(version: int) -> list[str]:
-    return [_GPL.format(version), _GPL_ONLY.format(f"the GNU General Public License version {version}", ""),
-            _GPL_ONLY.format(f"version {version} of the GNU General Public License", ""),
-            _GPL_ONLY.format("the GNU General Public License", f", version {version} of the License"),
-            f"This work is licensed under the GNU General Public License, version {version}."]
+def _gpl(version: str, name: str = "GNU General Public License") -> list[str]:
+    return [_GPL.format(name, version), _GPL_ONLY.format(f"the {name} version {version}", ""),
+            _GPL_ONLY.format(f"version {version} of the {name}", ""),
+            _GPL_ONLY.format(f"the {name}", f", version {version} of the License"),
+            f"This work is licensed under the {name}, version {version}."]
+
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:")
+_BSD_TWO = (_BSD + " {}Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer. {}Redistributions in binary form must reproduce the above copyright notice, this list of "
+            "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_NAMES = (" {}Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission.")
+_BSD_END = " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
 
 
 # Usual notices and file headers of common licenses, by SPDX identifier.
@@ -50,16 +61,30 @@ TEMPLATES = {
         "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
         "limitations under the License.",
     ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:",
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-    ],
+    # The first sentence of both licenses, and headers that leave open which one is meant.
+    "BSD-2-Clause OR BSD-3-Clause": [
+        _BSD, "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+    "BSD-2-Clause": [_BSD_TWO.format("1. ", "2. ") + _BSD_END, _BSD_TWO.format("", "") + _BSD_END],
+    "BSD-3-Clause": [_BSD_TWO.format("1. ", "2. ") + _BSD_NAMES.format("3. "), _BSD_TWO.format("", "") + _BSD_NAMES.format("")],
     "CC-BY-4.0": [_CC.format("Attribution"), _CC_LINK.format("Attribution")],
     "CC-BY-SA-4.0": [_CC.format("Attribution-ShareAlike"), _CC_LINK.format("Attribution-ShareAlike")],
     "CC-BY-NC-4.0": [_CC.format("Attribution-NonCommercial"), _CC_LINK.format("Attribution-NonCommercial")],
-    "GPL-2.0": _gpl(2),
-    "GPL-3.0": _gpl(3),
+    "CC-BY-ND-4.0": [_CC.format("Attribution-NoDerivatives"), _CC_LINK.format("Attribution-NoDerivatives")],
+    "CC-BY-NC-SA-4.0": [_CC.format("Attribution-NonCommercial-ShareAlike"), _CC_LINK.format("Attribution-NonCommercial-ShareAlike")],
+    "CC-BY-NC-ND-4.0": [_CC.format("Attribution-NonCommercial-NoDerivatives"),
+                        _CC_LINK.format("Attribution-NonCommercial-NoDerivatives")],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0"],
+    "GPL-2.0": _gpl("2"),
+    "GPL-3.0": _gpl("3"),
+    "LGPL-2.1": _gpl("2.1", "GNU Lesser General Public License"),
+    "LGPL-3.0": _gpl("3", "GNU Lesser General Public License"),
+    "AGPL-3.0": _gpl("3", "GNU Affero General Public License"),
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
@@ -77,10 +102,20 @@ TEMPLATES = {
 # of JOINTS, or alone on its lines, as a heading.
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License Version 2.0, January 2004"],
+    "BSD-2-Clause OR BSD-3-Clause": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
     "CC-BY-4.0": ["CC BY 4.0", "CC-BY-4.0", "CC-BY 4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "CC-BY-SA-4.0", "CC-BY-SA 4.0"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC-BY-NC-4.0", "CC-BY-NC 4.0"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "CC-BY-ND-4.0", "CC-BY-ND 4.0"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-SA 4.0"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "CC-BY-NC-ND-4.0", "CC-BY-NC-ND 4.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "Eclipse Public License v2.0"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0"],
+    "ISC": ["ISC License"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0",
                 "GNU General Public License Version 2, June 1991"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0",
@@ -92,10 +127,16 @@ LEADS = ["licensed under", "released under", "distributed under", "available und
          "licensed under either of"]
 JOINTS = ["or", "and", "or under", "and under"]
 # Names that may not differ inside a notice: a word more or less names another license.
-_FIXED = ["gnu general public license", "mozilla public license", "apache license", "mit license"]
+_FIXED = ["gnu general public license", "gnu lesser general public license", "gnu affero general public license",
+          "eclipse public license", "mozilla public license", "apache license", "mit license", "isc license", "bsd license"]
+_KINDS = re.compile("attribution|(2|3)-clause")  # nor may these words
+# Before a notice in the same sentence they turn it around.
+_DENIED = re.compile(r"(?i)\b(?:not|never|neither|nor|no longer|cannot)\b|n['\u2019]t\b")
 # Every template has one of these words, so that other texts need no search.
 CANDIDATE = r"(?i)licen[sc]e|hereby|redistribution|\bcc\b"
 MAX_DIFFERENCE = 0.15
+RANKING_LEVEL = 3
+NEAR_WORDS = (4, 12)  # on either side, of the shorter candidate blocks
 _WORDS = re.compile(r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*")
 _ANCHOR = re.compile(r"licen[sc]e|hereby|redistribution|^cc\b")
 
@@ -108,7 +149,6 @@ class Template(NamedTuple):
     slack: int  # words that may differ
     anchors: list[int]
     fixed: list[tuple[int, int]]
-    compressor: zstandard.ZstdCompressor
 
 
 class Notice(NamedTuple):
@@ -135,14 +175,34 @@ def _templates() -> list[Template]:
         for kind, text in [*(("notice", t) for t in notices), *short]:
             words = _words(text)
             fixed = [(i, i + len(f)) for f in map(str.split, _FIXED) for i in range(len(words)) if words[i:i + len(f)] == f]
-            raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            fixed += [(i, i + 1) for i, w in enumerate(words) if _KINDS.match(w)]
             made.setdefault((kind, *words), Template(
                 name, words, frozenset(words), kind, int(MAX_DIFFERENCE * len(words)) if kind == "notice" else 0,
-                [i for i, w in enumerate(words) if _ANCHOR.search(w)], fixed,
-                zstandard.ZstdCompressor(level=19, dict_data=raw)))
+                [i for i, w in enumerate(words) if _ANCHOR.search(w)], fixed))
     return list(made.values())
 
 
+@lru_cache(1)
+def _compressors() -> dict[str, zstandard.ZstdCompressor]:
+    """For each license a compressor that knows its template; one without a template under the empty name."""
+    made = {"": zstandard.ZstdCompressor(level=RANKING_LEVEL)}
+    for name, notices in TEMPLATES.items():
+        text = "\n".join([*(f"{lead} the {n}" for n in NAMES[name] for lead in LEADS[:1]), *NAMES[name], *notices]).lower()
+        raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(level=RANKING_LEVEL)
+        made[name] = zstandard.ZstdCompressor(level=RANKING_LEVEL, dict_data=raw)
+    return made
+
+
+@lru_cache(20_000)
+def savings(block: str) -> dict[str, tuple[int, float]]:
+    """Bytes of ``block`` that each license's template saves, and their share, for those that save any."""
+    data = block.lower().encode()
+    sizes = {name: len(c.compress(data)) for name, c in _compressors().items()}
+    alone = sizes.pop("")
+    return {name: (alone - n, round((alone - n) / alone, 4)) for name, n in sizes.items() if n < alone}
+
+
 def _differences(template: Template, words: list[str]) -> tuple[int, int, list[str]] | None:
     """Where in ``words`` the template's wording starts and ends, and the words that differ, or
     None if they are too many, change a number or change a license's name."""
@@ -163,29 +223,23 @@ def _differences(template: Template, words: list[str]) -> tuple[int, int, list[s
     return steps[0][3], steps[-1][4], changed
 
 
-@lru_cache(1)
-def _plain() -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(level=19)
-
-
-@lru_cache(20_000)
-def _saving(block: str, template: int) -> tuple[int, float]:
-    """Bytes of ``block`` that the template saves, and their share."""
-    data = block.lower().encode()
-    alone = len(_plain().compress(data))
-    saved = alone - len(_templates()[template].compressor.compress(data))
-    return saved, round(saved / alone, 4)
+def _sized(words: list[str], starts: array, text: str, first: int, end: int) -> str:
+    first, end = max(0, first), min(end, len(words))
+    return text[starts[first]:starts[end - 1] + len(words[end - 1])]
 
 
 def _confirmed(text: str, words: list[str], starts: array) -> Iterator[Notice]:
-    """Every template's notices in ``text``, whose words start at ``starts``."""
+    """The notices in ``text``, whose words start at ``starts``, of all licenses whose templates save
+    bytes around them."""
     templates = _templates()
     reach = max(len(t.words) + t.slack for t in templates)
     done = [0] * len(templates)  # the end of each template's last notice
     for at in (i for i, w in enumerate(words) if _ANCHOR.search(w)):
+        # A short name would drown in a long block, a long notice be cut by a short one.
+        ranked = set().union(*(savings(_sized(words, starts, text, at - n, at + n)) for n in (*NEAR_WORDS, reach)))
         near = set(words[max(0, at - reach):at + reach])
         for k, t in enumerate(templates):
-            if at < done[k] or len(t.distinct - near) > t.slack:
+            if t.license not in ranked or at < done[k] or len(t.distinct - near) > t.slack:
                 continue
             for anchor in t.anchors:
                 first, found = at - anchor, None
@@ -200,10 +254,16 @@ def _confirmed(text: str, words: list[str], starts: array) -> Iterator[Notice]:
                     stop = starts[end - 1] + len(words[end - 1])
                     stop += len(re.match(r"\S*", text[stop:stop + 3])[0])  # closing punctuation
                     block = text[starts[start]:stop]
-                    yield Notice(start, end, t, found[2], *_saving(block, k), block)
+                    yield Notice(start, end, t, found[2], *savings(block).get(t.license, (0, 0.0)), block)
                     break
 
 
+def _denied(text: str, begin: int) -> bool:
+    """Whether the few words before ``begin`` in its sentence say that the notice does not hold."""
+    before = re.split(r"[.;:!?\n]", text[max(0, begin - 40):begin])[-1]
+    return bool(_DENIED.search(before))
+
+
 def _alone(text: str, begin: int, end: int) -> bool:
     """Whether no other word stands on the lines from ``begin`` to ``end``."""
     after = text.find("\n", end)
@@ -217,7 +277,9 @@ def notices(text: str) -> list[tuple[int, str, str, float, list[str]]]:
     kept: list[Notice] = []
     joined: list[Notice] = []
     taken = bytearray(len(words))
-    for n in sorted(_confirmed(text, words, starts), key=lambda n: (-n.bytes_saved, n.start - n.end, n.start)):
+    for n in sorted(_confirmed(text, words, starts), key=lambda n: (-n.bytes_saved, len(n.differences), n.start - n.end, n.start)):
+        if _denied(text, starts[n.start]):
+            continue
         if n.template.kind == "joined":
             joined.append(n)
         elif not any(taken[n.start:n.end]) and (

@@ -260,7 +260,8 @@ def test_license_notices_over_several_lines():
               "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
               "option) any later version.")
     assert [f[2] for f in license_scan.notices(wrapped(header, " * "))] == ["GPL-3.0"]
-    assert not license_scan.notices(wrapped(header.replace("General", "Lesser General"), " * "))
+    assert [f[2] for f in license_scan.notices(wrapped(header.replace("General", "Lesser General"), " * "))] == ["LGPL-3.0"]
+    assert not license_scan.notices(wrapped(header.replace("General", "Library General"), " * "))
     assert [f[2] for f in license_scan.notices(wrapped(license_scan.TEMPLATES["BSD-3-Clause"][0], "# "))] == ["BSD-3-Clause"]
     assert not license_scan.notices("Many people like the MIT License.")
 
