@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from annexa.operators import all_series as A
 from annexa.operators import extract as X
 from annexa.operators import quality as Q
+from annexa.operators import releases as R
 from annexa.operators import sheets as SH
 from annexa.operators import summaries as S
 from annexa.operators.ranking import materialized
@@ -214,3 +215,9 @@ def extraction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     built = build_tidy(tables.sheet_rows(spark, tables_dir), tables.series_specs(spark, tables_dir))
     return X.release_conflicts(built)
+
+
+def splice_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All releases of each indicator joined into long series without level breaks."""
+    built = build_tidy(tables.sheet_rows(spark, tables_dir), tables.series_specs(spark, tables_dir))
+    return R.splice_releases(built, run_folder(spark, "splice"))
