@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annexa.llm.common import documents, whole_text
+from annexa.llm.common import documents, remembered, whole_text
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 REMEMBERED_WORDS = 100_000
@@ -50,7 +50,7 @@ class BytePairs:
         self.letters = byte_letters()
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
                                         + ")") if self.special else None
-        self.word = lru_cache(REMEMBERED_WORDS)(self._word)
+        self.word = remembered(self._word, REMEMBERED_WORDS)
 
     def _word(self, word: str) -> tuple[bytes, str]:
         """A word's ids as little-endian 32-bit integers, and its pieces joined by spaces."""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from annexa.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_GAP = r"[\x20\x09-\x0D]+"
+LONGEST_REMEMBERED = 64
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,3 +36,11 @@ def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     path = run_folder(spark, job)
     df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remembered(task: Callable[[str], Any], words: int) -> Callable[[str], Any]:
+    """``task`` with a memory for its last ``words`` words.
+
+    Long words hardly ever return, and many of them would fill a worker's memory, so they are not kept."""
+    known = lru_cache(words)(task)
+    return lambda word: known(word) if len(word) <= LONGEST_REMEMBERED else task(word)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annexa.llm.byte_pairs import byte_letters
-from annexa.llm.common import WORD, documents, whole_text
+from annexa.llm.common import WORD, documents, remembered, whole_text
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 200_000
@@ -58,7 +58,7 @@ class PieceCounter:
                     count += self.popped[at]
                     at = self.link[at]
                 self.link[node], self.popped[node] = self.next[at][b], count
-        self.count = lru_cache(REMEMBERED_WORDS)(self._count)
+        self.count = remembered(self._count, REMEMBERED_WORDS)
 
     def _count(self, word: str) -> int:
         """Pieces of a word with the space before it."""

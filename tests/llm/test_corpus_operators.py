@@ -24,6 +24,7 @@ from annexa.llm import (
     repeated_passages,
     token_counts,
 )
+from annexa.llm.common import remembered
 
 rng = np.random.default_rng(7)
 WORDS = [f"w{i}" for i in range(400)]
@@ -145,6 +146,19 @@ def test_repeated_passages(docs, none):
     assert repeated_passages.without_repeats(none).count() == 0
 
 
+def test_refined_buckets_hold_equal_strings_only():
+    parts = rng.integers(97, 99, (6, 15)).astype(np.uint8)
+    around = parts[rng.integers(0, 6, (300, 5))].reshape(300, 75)
+    ids = rng.integers(0, 50, 300)
+    least: dict[bytes, int] = {}
+    for row, i in zip(around, ids):
+        for p in range(26):
+            string = row[p:p + 50].tobytes()
+            least[string] = min(least.get(string, i), i)
+    want = [[least[row[p:p + 50].tobytes()] for p in range(26)] for row in around]
+    assert repeated_passages.refined(around, ids).tolist() == want
+
+
 def test_quality_counts(docs, none, spark):
     labels = spark.createDataFrame([(16, 1, 0), (16, 1, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
     got = {r.doc_id: r for r in quality_rules.judged(docs, labels).collect()}
@@ -303,3 +317,10 @@ def test_main_text_beside_a_small_article(spark):
 ])
 def test_wrappers_that_look_like_boilerplate(html, text):
     assert [t for _, _, t in main_text.page_blocks(html)] == text
+
+
+def test_only_short_words_are_remembered():
+    seen = []
+    task = remembered(lambda word: seen.append(word) or len(word), 10)
+    assert [task(w) for w in ("a" * 64, "a" * 64, "b" * 65, "b" * 65)] == [64, 64, 65, 65]
+    assert seen == ["a" * 64, "b" * 65, "b" * 65]
