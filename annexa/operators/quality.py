@@ -36,11 +36,14 @@ def with_clean_values(df: DataFrame, column: str = "value") -> DataFrame:
     return df.withColumn(column, nan_to_null(column))
 
 
-def key_counts(df: DataFrame) -> DataFrame:
-    """One row per (indicator, date): its rows and its rows with a null value."""
+def key_counts(df: DataFrame, counted: Column | None = None, *more: Column) -> DataFrame:
+    """One row per (indicator, date): its rows, its rows with a null value and the aggregates in
+    ``more``.  With ``counted``, only rows that meet it are counted."""
+    counted = F.lit(True) if counted is None else counted
     return df.groupBy("indicator", "date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(nan_to_null("value").isNull()).alias("n_null_value"),
+        F.count_if(counted).alias("n"),
+        F.count_if(counted & nan_to_null("value").isNull()).alias("n_null_value"),
+        *more,
     )
 
 

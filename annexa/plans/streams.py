@@ -11,6 +11,9 @@ from annexa.session import job_folder
 from annexa.sources import tables
 from annexa.streaming import jobs as J
 
+# Bytes of a batch.  Every batch has a fixed cost, so many small files are worked off together.
+BATCH = 64 << 20
+
 
 def _paths(spark: SparkSession, job: str, tables_dir: str, out: str | None) -> J.StreamPaths:
     base = job_folder(spark, job, tables_dir, out)
@@ -24,8 +27,8 @@ def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables.table_path(tables_dir, name))
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.getFileStatus(path).isDirectory():
-        return J.stream_table(spark, tables.table_path(tables_dir, name), schema, files_per_batch=1)
-    return J.stream_table(spark, tables_dir, schema, glob=f"{name}.parquet", files_per_batch=1)
+        return J.stream_table(spark, tables.table_path(tables_dir, name), schema, bytes_per_batch=BATCH)
+    return J.stream_table(spark, tables_dir, schema, glob=f"{name}.parquet", bytes_per_batch=BATCH)
 
 
 def stream_file_manifest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -47,6 +50,6 @@ def stream_upsert_observations(spark: SparkSession, tables_dir: str, out: str |
 
 
 def stream_quality_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    paths = _paths(spark, "stream_quality_report", tables_dir, out)
+    paths = _paths(spark, "stream_quality_totals", tables_dir, out)
     J.run_quality_report(_table_stream(spark, tables_dir, tables.OBSERVATIONS), paths)
     return J.read_latest_report(spark, paths.out)

@@ -6,16 +6,17 @@ the query's checkpoint, and writes each micro-batch under ``<out>/batch_id=N`` w
 lost or counted twice across stops and restarts.  Readers of the outputs use the
 functions at the end of this module.
 
-Jobs with running counts keep their per-key state in Spark's state store (checkpointed with the
-query); for very many keys configure the RocksDB state store provider.
+The quality report remembers the keys it has seen in Spark's state store, checkpointed with the query.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,11 +36,14 @@ class StreamPaths:
 
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
-                 files_per_batch: int | None = None) -> DataFrame:
-    """A folder of Parquet files as a stream; new files are picked up as they land."""
+                 files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
+    """A folder of Parquet files as a stream; new files are picked up as they land.  A batch takes
+    ``files_per_batch`` files or as many as fit ``bytes_per_batch``, one at least."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)
 
 
@@ -147,55 +151,86 @@ def run_upsert(observations: DataFrame, paths: StreamPaths, available_now: bool
 
 # -- quality report ------------------------------------------------------------------------
 
+# What an entry of the quality stream stands for: a landed row, or the first sight of a key or indicator.
+ROW, KEY, INDICATOR = "row", "key", "indicator"
+
+
 def run_quality_report(observations: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Keep the seven quality checks current as rows stream in.
 
-    Running counts per (indicator, date) live in the state store; each batch appends the
-    keys it changed to ``out/counts`` and writes the report recomputed from the latest
-    count of every key to ``out/report``.
+    The state store remembers every indicator and (indicator, date) key, so a batch knows which of its
+    keys are new.  Each batch appends its counts per key to ``out/counts`` and adds them to the report
+    of the batch before, in ``out/report``: what a batch costs depends on its own rows, not on all
+    rows landed so far.
     """
-    counts = Q.key_counts(observations)
+    landed = observations.select("indicator", "date", "value", F.lit(ROW).alias("entry"))
+    keys = observations.select("indicator", "date", F.explode(F.array(F.lit(KEY), F.lit(INDICATOR))).alias("entry"))
+    first_seen = keys.select(
+        "indicator", F.when(F.col("entry") == KEY, F.col("date")).alias("date"),
+        F.lit(None).cast("double").alias("value"), "entry").dropDuplicates(["indicator", "date", "entry"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(_batch_folder(f"{paths.out}/counts", batch_id))
-        current = latest_counts(spark.read.parquet(f"{paths.out}/counts"))
-        report = report_from_counts(current)
+        is_a = F.col("entry").eqNullSafe
+        counts = Q.key_counts(batch, is_a(ROW), F.count_if(is_a(KEY)).alias("new_keys"),
+                              F.count_if(is_a(INDICATOR)).alias("new_indicators"))
+        counts.write.mode("overwrite").parquet(_batch_folder(f"{paths.out}/counts", batch_id))
+        report = report_from_counts(spark.read.parquet(_batch_folder(f"{paths.out}/counts", batch_id)))
+        if batch_id:
+            before = spark.read.parquet(_batch_folder(f"{paths.out}/report", batch_id - 1))
+            report = add_reports(before.unionByName(report))
         report.write.mode("overwrite").parquet(_batch_folder(f"{paths.out}/report", batch_id))
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(write_batch), paths, available_now)
+    with _keys_on_disk(observations.sparkSession):
+        writer = landed.unionByName(first_seen).writeStream.outputMode("append").foreachBatch(write_batch)
+        return _run(writer, paths, available_now)
+
+
+@contextmanager
+def _keys_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, unless the session names a state store:
+    the default one holds every key in memory and copies them all for each batch."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(name, None):
+        yield
+        return
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
 
 
 def latest_counts(counts: DataFrame) -> DataFrame:
-    """The latest running count of every (indicator, date) in a change log of counts."""
-    latest = counts.groupBy("indicator", "date").agg(
-        F.max_by(F.struct("n", "n_null_value"), F.col("batch_id")).alias("__c")
-    )
-    return latest.select("indicator", "date", "__c.n", "__c.n_null_value")
+    """The count of every (indicator, date) so far, from the counts of all batches."""
+    return counts.groupBy("indicator", "date").agg(
+        F.sum("n").alias("n"), F.sum("n_null_value").alias("n_null_value")).where("n > 0")
 
 
 def report_from_counts(counts: DataFrame) -> DataFrame:
-    """The seven quality checks from per-(indicator, date) counts."""
-    per_indicator = counts.groupBy("indicator").agg(
-        F.coalesce(F.sum(F.when(F.col("date").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("no_null_date"),
-        F.coalesce(F.sum("n_null_value"), F.lit(0)).cast("long").alias("no_null_value"),
-        (F.sum("n") - F.count(F.lit(1))).cast("long").alias("duplicate_date_indicator"),
+    """What one batch adds to the seven quality checks, from its counts per key."""
+    zero = F.lit(0).cast("long")
+
+    def total(c: Column) -> Column:
+        return F.coalesce(F.sum(c), zero).cast("long")
+
+    return counts.agg(
+        total(F.when(F.col("date").isNull(), F.col("n"))).alias("no_null_date"),
+        total(F.col("n_null_value")).alias("no_null_value"),
+        total(F.col("n") - F.col("new_keys")).alias("duplicate_date_indicator"),
+        total(F.when(F.col("indicator").isNotNull(), F.col("new_indicators"))).alias("n_indicators"),
         F.min("date").alias("min_date"),
         F.max("date").alias("max_date"),
-        F.sum("n").cast("long").alias("rows"),
-    )
-    zero = F.lit(0).cast("long")
-    return per_indicator.agg(
-        F.coalesce(F.sum("no_null_date"), zero).cast("long").alias("no_null_date"),
-        F.coalesce(F.sum("no_null_value"), zero).cast("long").alias("no_null_value"),
-        F.coalesce(F.sum("duplicate_date_indicator"), zero).cast("long").alias("duplicate_date_indicator"),
-        F.count("indicator").cast("long").alias("n_indicators"),
-        F.min("min_date").alias("min_date"),
-        F.max("max_date").alias("max_date"),
-        F.coalesce(F.sum("rows"), zero).cast("long").alias("rows"),
+        total(F.col("n")).alias("rows"),
     )
 
 
+def add_reports(reports: DataFrame) -> DataFrame:
+    """One report from those of separate batches."""
+    merge = {"min_date": F.min, "max_date": F.max}
+    return reports.agg(*[merge.get(c, F.sum)(c).alias(c) for c in Q.QUALITY_COLUMNS])
+
+
 # -- readers of the outputs ----------------------------------------------------------------
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,13 @@ between rounds, end with the batch result, each row counted once."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from annexa.operators import quality as Q
 from annexa.operators import tidy as TD
+from annexa.plans import streams
 from annexa.sources import csv_files as C
 from annexa.sources import tables
 from annexa.streaming import jobs as J
@@ -101,3 +104,42 @@ def test_folder_streams(spark, sf001, tmp_path):
     assert listed == expected
     got = J.read_batches(spark, f"{ingest.out}/rows").count()
     assert got == C.read_tidy_csv(tables.csv_exports(spark, sf001)).count()
+
+
+def _observations(spark, rows):
+    return spark.createDataFrame(rows, "line_no long, date date, value double, indicator string, source string, "
+                                       "unit string, frequency string, loaded_at timestamp")
+
+
+def _landing(line_no, date, value, indicator):
+    day = dt.date.fromisoformat(date) if date else None
+    return line_no, day, value, indicator, "s", None, "Mensual", dt.datetime(2025, 1, 1)
+
+
+def test_quality_report_counts_each_batch_once(spark, tmp_path):
+    """A batch counts its own rows only, and the report is right after each of them."""
+    rounds = [
+        [_landing(1, "2024-01-01", 1.0, "a"), _landing(2, "2024-01-01", None, "a"), _landing(3, None, 2.0, "b")],
+        [_landing(4, "2024-01-01", float("nan"), "a"), _landing(5, "1999-01-01", 3.0, "b")],
+        [_landing(6, None, 2.0, "b"), _landing(7, None, 2.0, None), _landing(8, "2025-01-01", 2.0, None)],
+    ]
+    paths = J.StreamPaths(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    so_far = []
+    for i, rows in enumerate(rounds):
+        so_far += rows
+        landed = _observations(spark, rows)
+        landed.coalesce(1).write.parquet(f"{tmp_path}/landing/round={i}")
+        J.run_quality_report(J.stream_table(spark, f"{tmp_path}/landing", landed.schema), paths)
+        assert _rows(J.read_latest_report(spark, paths.out)) == _rows(Q.quality_report(_observations(spark, so_far)))
+        counted = spark.read.parquet(f"{paths.out}/counts/batch_id={i}").agg(F.sum("n")).first()[0]
+        assert counted == len(rows)
+    totals = J.latest_counts(spark.read.parquet(f"{paths.out}/counts"))
+    assert _rows(totals) == _rows(Q.key_counts(_observations(spark, so_far)))
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    rows = _observations(spark, [_landing(i, "2024-01-01", 1.0, f"i{i}") for i in range(6)])
+    rows.repartition(3).write.parquet(f"{tmp_path}/tables/observations.parquet")
+    report = streams.stream_quality_report(spark, f"{tmp_path}/tables", f"{tmp_path}/job")
+    assert _rows(report) == _rows(Q.quality_report(rows))
+    assert len(list((tmp_path / "job/out/report").glob("batch_id=*"))) == 1
