@@ -32,100 +32,110 @@ from annexa.operators.sheets import (
 )
 
 BLOCK_ROWS = 4096
+# Rows that one task sorts; longer inputs are dealt over more tasks than the session's setting.
+TASK_ROWS = 100_000
 BLOCK = ("path", "sheet", "block")
-# What a row takes from the rows above: headers of each layout, the last title and the last year.
-CARRIED = (*LAYOUTS, "title", "years")
+# What a row takes from the rows above: the last title and the last year.
+CARRIED = ("title", "years")
 
 
-def marks(rows: DataFrame, rules: LayoutRules = RULES, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``rows`` with their block and, where they have it, what rows below take from them."""
+def marks(rows: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
+    """``rows`` with what rows below take from them: the tables they open, their title and year."""
     anywhere = replace(rules, header_search_rows=2 ** 31 - 1)
     filled = F.array_compact("cells")
-    row = F.col("row_idx")
+    year = year_of_label(cell(1), rules)
+    layouts = F.array_compact(F.array(*[F.when(header_test(layout, anywhere), F.lit(layout)) for layout in LAYOUTS]))
     return rows.select(
-        "path", "sheet", "row_idx", "cells", F.floor(row / block_rows).cast("int").alias("block"),
-        *[F.when(header_test(layout, anywhere), row).alias(layout) for layout in LAYOUTS],
+        "path", "sheet", "row_idx", "cells", "block",
+        F.when(F.size(layouts) > 0, F.struct("row_idx", layouts.alias("layouts"), "cells")).alias("opens"),
         F.when(F.size(filled) == 1, F.struct("row_idx", strip(F.get(filled, F.lit(0))).alias("text"))).alias("title"),
-        F.when(year_of_label(cell(1), rules).isNotNull(),
-               F.struct("row_idx", year_of_label(cell(1), rules).alias("year"))).alias("years"))
+        F.when(year.isNotNull(), F.struct("row_idx", year.alias("year"))).alias("years"))
 
 
 def headers(rows: DataFrame, blocks: DataFrame, rules: LayoutRules = RULES) -> DataFrame:
-    """path, sheet, layout, header_row, dates and labels of every header row: the date of each
-    column in the wide layouts, the column names where periods run down."""
-    found = blocks.select("path", "sheet", F.explode("headers").alias("h")).select("path", "sheet", "h.*")
-    wanted = found.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("below")).withColumn(
-        "row_idx", F.col("header_row") + F.col("below"))
+    """path, sheet, layout, header_row, next_header, dates and labels of every header row: the date
+    of each column in the wide layouts, the column names where periods run down."""
+    opened = blocks.select("path", "sheet", F.explode("headers").alias("h")).select(
+        "path", "sheet", F.explode("h.layouts").alias("layout"), F.col("h.row_idx").alias("header_row"), F.col("h.cells").alias("header_cells"))
+    in_layout = Window.partitionBy("path", "sheet", "layout").orderBy("header_row")
+    found = opened.withColumn("next_header", F.lead("header_row").over(in_layout))
     # Header rows are few: where they can be broadcast, the sheets' rows stay where they are.
-    fetched = rows.select("path", "sheet", "row_idx", "cells").join(
-        broadcast_if_small(wanted, SMALL_TABLE), ["path", "sheet", "row_idx"])
-    pairs = materialized(fetched.groupBy("path", "sheet", "layout", "header_row").agg(
-        *[F.first(F.when(F.col("below") == i, F.col("cells")), ignorenulls=True).alias(name)
-          for i, name in enumerate(("header_cells", "period_cells"))]))
-    keys = ["path", "sheet", "layout", "header_row"]
+    wanted = found.select("path", "sheet", (F.col("header_row") + 1).alias("row_idx")).distinct()
+    below = (rows.select("path", "sheet", "row_idx", "cells").join(broadcast_if_small(wanted, SMALL_TABLE), ["path", "sheet", "row_idx"])
+             .groupBy("path", "sheet", (F.col("row_idx") - 1).alias("header_row")).agg(F.first("cells").alias("period_cells")))
+    pairs = materialized(found.join(below, ["path", "sheet", "header_row"], "left"))
+    keys = ["path", "sheet", "layout", "header_row", "next_header"]
+    by_position = F.map_from_entries(F.collect_list(F.struct("position", "date")))
     dated = (header_positions(pairs.where(F.col("layout") != PERIODS_DOWN), keys, rules).where(F.col("date").isNotNull())
-             .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("position", "date"))).alias("dates")))
+             .groupBy(*keys).agg(by_position.alias("dates"), F.max("position").alias("last"))
+             .select(*keys, F.transform(F.sequence(F.lit(0), "last"), lambda i: F.try_element_at("dates", i)).alias("dates")))
 
     def text(cells: str, i: Column) -> Column:
         return F.nullif(strip(F.get(F.col(cells), i)), F.lit(""))
 
     width = F.greatest(F.coalesce(F.size("header_cells"), F.lit(0)), F.coalesce(F.size("period_cells"), F.lit(0)))
     labels = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.coalesce(text("period_cells", i), text("header_cells", i)))
-    named = pairs.where(F.col("layout") == PERIODS_DOWN).select(*keys, F.lit(None).cast("map<int,date>").alias("dates"), labels.alias("labels"))
+    named = pairs.where(F.col("layout") == PERIODS_DOWN).select(*keys, F.lit(None).cast("array<date>").alias("dates"), labels.alias("labels"))
     return named.unionByName(dated.withColumn("labels", F.lit(None).cast("array<string>")))
 
 
-def extract_all_series(rows: DataFrame, rules: LayoutRules = RULES, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def extract_all_series(rows: DataFrame, rules: LayoutRules = RULES, block_rows: int = BLOCK_ROWS,
+                       only: DataFrame | None = None) -> DataFrame:
     """One row per numeric cell that has a date, in every table of ``rows``.
 
     For each layout a row belongs to the nearest header row above it, and data begins two rows
     below the header.  ``label`` names the series: the row's concept, or the column's name where
     periods run down; wide rows without a label give nothing.  ``section`` is the last single
-    filled cell above, as long as it stands in the same table.  Copies of a row count once."""
-    marked = marks(rows, rules, block_rows)
-    found = F.filter(F.array(*[F.struct(F.lit(layout).alias("layout"), F.col(layout).alias("header_row")) for layout in LAYOUTS]),
-                     lambda h: h["header_row"].isNotNull())
-    # Few rows for each block, so both uses below read them from one written copy.
-    blocks = materialized(marked.groupBy(*BLOCK).agg(
-        *[F.max(c).alias(c) for c in CARRIED],
-        F.array_distinct(F.flatten(F.collect_list(F.when(F.size(found) > 0, found)))).alias("headers")))
+    filled cell above, as long as it stands in the same table.  Copies of a row count once.
+    ``only`` (path, sheet, layout, header_row) limits the result to some of the tables."""
+    placed = rows.select("path", "sheet", "row_idx", "cells", F.floor(F.col("row_idx") / block_rows).cast("int").alias("block"))
+    # Few rows for each block, so all uses below read them from one written copy.
+    blocks = materialized(marks(placed, rules).groupBy(*BLOCK).agg(
+        *[F.max(c).alias(c) for c in CARRIED], F.array_distinct(F.collect_list("opens")).alias("headers"),
+        F.count(F.lit(1)).alias("n_rows")))
     earlier = Window.partitionBy("path", "sheet").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select(*BLOCK, *[F.max(c).over(earlier).alias(f"{c}_before") for c in CARRIED])
-
+    found = headers(rows, blocks, rules)
+    if only is not None:
+        found = found.join(only.select("path", "sheet", "layout", "header_row"), ["path", "sheet", "layout", "header_row"], "left_semi")
+    # A table with its dates and names for each block that it reaches into.
+    tables = found.join(carry, ["path", "sheet"]).where(
+        (F.col("block") >= F.floor((F.col("header_row") + 2) / block_rows))
+        & (F.col("next_header").isNull() | (F.col("block") <= F.floor((F.col("next_header") - 1) / block_rows))))
+
+    # The one shuffle of cells: windows and the join below need rows by block.
+    tasks = (blocks.agg(F.sum("n_rows")).first()[0] or 0) // TASK_ROWS
+    more = [tasks] if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    here = marks(placed.repartition(*more, *BLOCK), rules)
     in_block = Window.partitionBy(*BLOCK).orderBy("row_idx")
     above = in_block.rangeBetween(Window.unboundedPreceding, -1)
     to_here = in_block.rangeBetween(Window.unboundedPreceding, 0)
-    here = (marked.withColumn("copy", F.row_number().over(Window.partitionBy(*BLOCK, "row_idx").orderBy("row_idx")))
-            .where("copy = 1"))
     # Row numbers come first in every mark, so the largest is the nearest.
-    known = here.join(carry, list(BLOCK)).select(
-        "path", "sheet", "row_idx", "cells", *[F.col(layout).isNotNull().alias(f"is_{layout}") for layout in LAYOUTS],
-        *[F.coalesce(F.max(c).over(to_here if c == "years" else above), F.col(f"{c}_before")).alias(c) for c in CARRIED])
-    tables = F.filter(
-        F.array(*[F.struct(F.lit(layout).alias("layout"), F.col(layout).alias("header_row"), F.col(f"is_{layout}").alias("header"))
-                  for layout in LAYOUTS]),
-        lambda t: ~t["header"] & (F.col("row_idx") >= t["header_row"] + 2))
-    data = known.select("*", F.explode(tables).alias("t")).select("*", "t.layout", "t.header_row").drop("t", *LAYOUTS)
-
+    known = here.select(*BLOCK, "row_idx", "cells", F.lag("row_idx").over(in_block).alias("previous"),
+                        F.max("title").over(above).alias("title"), F.max("years").over(to_here).alias("years")).where(
+        F.col("previous").isNull() | (F.col("previous") != F.col("row_idx")))
     in_table = F.col("header_row") + 2
+    data = known.join(tables, list(BLOCK)).where(
+        (F.col("row_idx") >= in_table) & (F.col("next_header").isNull() | (F.col("row_idx") < F.col("next_header")))).withColumns(
+        {c: F.coalesce(c, f"{c}_before") for c in CARRIED})
+
     down = F.col("layout") == PERIODS_DOWN
     row_date = F.when(down & (F.col("years.row_idx") >= in_table),
                       period_date(F.lit(PERIODS_DOWN), F.col("years.year"), quarter_number(cell(2))))
     concept = F.when(F.col("layout") == QUARTERS_ACROSS, strip(cell(1))).when(F.col("layout") == MONTHS_ACROSS, strip(cell(0)))
     first = F.when(down, 3).when(F.col("layout") == QUARTERS_ACROSS, 2).otherwise(1)
-    cells = (data.withColumns({
-        "row_date": row_date, "concept": F.nullif(concept, F.lit("")), "first": first,
-        "code": F.when(F.col("layout") == QUARTERS_ACROSS, strip(cell(0))),
-        "section": F.when(F.col("title.row_idx") >= in_table, F.col("title.text"))})
-        .where(F.when(down, F.col("row_date").isNotNull()).otherwise(F.col("concept").isNotNull()))
-        .select("path", "sheet", "layout", "header_row", "row_idx", "section", "code", "concept", "row_date", "first",
-                F.posexplode(F.transform("cells", to_number)).alias("position", "value"))
-        .where(F.col("value").isNotNull() & (F.col("position") >= F.col("first"))))
-    dated = cells.join(headers(rows, blocks, rules), ["path", "sheet", "layout", "header_row"], "left").withColumn(
-        "date", F.coalesce("row_date", F.try_element_at("dates", F.col("position"))))
-    return dated.where(F.col("date").isNotNull()).select(
-        "path", "sheet", "layout", "header_row", "row_idx", "position", "section", "code",
-        F.coalesce("concept", F.get("labels", F.col("position"))).alias("label"), "date", "value")
+    named = data.select(
+        "path", "sheet", "layout", "header_row", "row_idx", "cells", "dates", "labels",
+        row_date.alias("row_date"), F.nullif(concept, F.lit("")).alias("concept"), first.alias("first"),
+        F.when(F.col("layout") == QUARTERS_ACROSS, strip(cell(0))).alias("code"),
+        F.when(F.col("title.row_idx") >= in_table, F.col("title.text")).alias("section")).where(
+        F.when(down, F.col("row_date").isNotNull()).otherwise(F.col("concept").isNotNull()))
+    cells = F.transform("cells", lambda c, i: F.struct(
+        i.alias("position"), F.coalesce("concept", F.get("labels", i)).alias("label"),
+        F.coalesce("row_date", F.get("dates", i)).alias("date"), to_number(c).alias("value")))
+    kept = F.filter(cells, lambda c: c["value"].isNotNull() & c["date"].isNotNull() & (c["position"] >= F.col("first")))
+    return named.select("path", "sheet", "layout", "header_row", "row_idx", "section", "code", F.inline(kept)).select(
+        "path", "sheet", "layout", "header_row", "row_idx", "position", "section", "code", "label", "date", "value")
 
 
 def propose_specs(series: DataFrame, first_headers: DataFrame, specs: DataFrame) -> DataFrame:
