@@ -138,24 +138,25 @@ def extract_all_series(rows: DataFrame, rules: LayoutRules = RULES, block_rows:
         "path", "sheet", "layout", "header_row", "row_idx", "position", "section", "code", "label", "date", "value")
 
 
-def propose_specs(series: DataFrame, first_headers: DataFrame, specs: DataFrame) -> DataFrame:
-    """A preset for every series in ``series`` (from :func:`extract_all_series`) that no spec reads yet.
+def propose_specs(series: DataFrame, specs: DataFrame) -> DataFrame:
+    """A preset for every series in ``series`` that no spec reads yet.
 
-    Presets read below a sheet's first header (``first_headers``), so only series there count.  A
-    series is a code and label, a label, or a column position, by layout; case in labels doesn't
-    matter, and the spelling that most workbooks use is proposed."""
+    Presets read below a sheet's first header, so ``series`` should come from :func:`extract_all_series`
+    with ``only`` these tables.  A series is a code and label, a label, or a column position, by
+    layout; case in labels doesn't matter, and the spelling that most workbooks use is proposed."""
     by_code, by_place = F.col("layout") == QUARTERS_ACROSS, F.col("layout") == PERIODS_DOWN
     key = ["layout", "sheet", "code", "name", "measure_pos"]
-    rows = (series.join(first_headers.select("path", "sheet", "layout", "header_row"), ["path", "sheet", "layout", "header_row"])
-            .where(~by_code | (F.coalesce("code", F.lit("")) != ""))
+    rows = (series.where(~by_code | (F.coalesce("code", F.lit("")) != ""))
             .select("layout", "sheet", "code", F.when(~by_place, F.lower("label")).alias("name"),
                     F.when(by_place, F.col("position")).alias("measure_pos"), "label", "path", "date"))
-    # What is left of a sheet's cells is one row for each series, spelling, workbook and date.
-    seen = materialized(rows.distinct())
-    spelt = (seen.where(F.col("label").isNotNull()).groupBy(*key, "label").agg(F.count_distinct("path").alias("n"))
+    # Workbooks and dates of a series are told apart separately: together they are as many as the cells.
+    spelling = F.struct("label", "path", F.lit(None).cast("date").alias("date"))
+    period = F.struct(F.lit(None).cast("string").alias("label"), F.lit(None).cast("string").alias("path"), "date")
+    seen = materialized(rows.select(*key, F.inline(F.array(spelling, period))).distinct())
+    spelt = (seen.where(F.col("label").isNotNull()).groupBy(*key, "label").agg(F.count("path").alias("n"))
              .groupBy(*key).agg(F.min(F.struct(-F.col("n"), "label")).alias("best")).select(*key, "best.label"))
     covered = seen.groupBy(*key).agg(
-        F.count_distinct("path").alias("n_paths"), F.count_distinct("date").alias("n_dates"),
+        F.count_distinct("path").alias("n_paths"), F.count("date").alias("n_dates"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     read = specs.select(
         "layout", "sheet", F.when(by_code, F.col("row_code")).alias("code"), F.when(~by_place, F.lower("row_label")).alias("name"),

@@ -196,7 +196,7 @@ def layout_repair_hints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def propose_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Presets for all series that the sheets hold and no spec reads yet."""
     rows = tables.sheet_rows(spark, tables_dir)
-    return A.propose_specs(A.extract_all_series(rows), SH.header_rows(rows), tables.series_specs(spark, tables_dir))
+    return A.propose_specs(A.extract_all_series(rows, only=SH.header_rows(rows)), tables.series_specs(spark, tables_dir))
 
 
 def built_yearly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

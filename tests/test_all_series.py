@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from annexa.operators import all_series as A
+from annexa.operators import sheets as SH
 from tests.conftest import normalized
 
 MONTHS = ["Ene", "Feb", "Mar", "Abr", "May", "Jun", "Jul", "Ago", "Sep", "Oct", "Nov", "Dic"]
@@ -36,3 +37,16 @@ def test_long_inputs_use_more_tasks(spark, monkeypatch):
     series = A.extract_all_series(rows, block_rows=16)
     assert "REPARTITION_BY_NUM" in _plan(series)
     assert normalized(map(tuple, series.collect())) == expected
+
+
+def test_specs_keep_workbooks_and_dates_apart(spark, monkeypatch):
+    """A series in 3 workbooks with 24 dates leaves 27 rows to count, not 72."""
+    rows = _sheets(spark)
+    series = A.extract_all_series(rows, only=SH.header_rows(rows))
+    kept = []
+    written = A.materialized
+    monkeypatch.setattr(A, "materialized", lambda df: kept.append(written(df)) or kept[-1])
+    specs = spark.createDataFrame([], "layout string, sheet string, row_code string, row_label string, measure_pos int")
+    proposed = A.propose_specs(series, specs).collect()
+    assert {(r["n_paths"], r["n_dates"]) for r in proposed} == {(3, 24)} and len(proposed) == 40
+    assert [df.count() for df in kept] == [40 * (3 + 24)]
