@@ -2,9 +2,9 @@
 
 A sheet may hold several tables, each below a header row of its own.  Every row must therefore
 know the nearest header above it, the last section title and, where years run down the rows, the
-last year.  These are carried down in blocks of rows: one pass sums up what each block hands on,
-a window inside the block does the rest.  A long sheet so spreads over many tasks, and rows are
-shuffled once.
+last year.  Sheets are cut into blocks of rows, so a long one spreads over many tasks.  Titles and
+years are carried down: one pass sums up what each block hands on, a window inside the block does
+the rest.  Tables are joined to the rows of the blocks they reach into.  Rows are shuffled once.
 """
 
 from __future__ import annotations
